@@ -28,7 +28,7 @@ from starmart.functions.calendar import (
     week_of_year_sunday,
     weekday_name,
 )
-from starmart.operators.joins import DEFAULT_BROADCAST_MAX_ROWS, lookup_join
+from starmart.operators.joins import DEFAULT_BROADCAST_MAX_ROWS, DEFAULT_SALT_BUCKETS, lookup_join
 from starmart.schemas import FACT_SALES, MART_COLUMNS, MART_SIDES
 from starmart.sources.tables import Star
 
@@ -72,8 +72,13 @@ def sales_mart(
     star: Star,
     calendar: DataFrame,
     broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
+    salt: bool = True,
 ) -> DataFrame:
-    """The 38-column sales mart: four left joins from the fact table on the dimension keys."""
+    """The 38-column sales mart: four left joins from the fact table on the dimension keys.
+
+    ``salt=False`` joins large dimensions with a plain shuffle, for a
+    streaming fact side that cannot be counted up front.
+    """
     mart = star.fact_sales.select([F.col(c).alias(f"Sales_{c}") for c in FACT_SALES.names])
     dims = {"Date": calendar, "Customer": star.dim_customer, "Product": star.dim_product, "Store": star.dim_store}
     for prefix, key, columns in MART_SIDES:
@@ -83,7 +88,7 @@ def sales_mart(
             mart = mart.join(F.broadcast(side), F.col(f"Sales_{key}") == F.col(f"_{prefix}_key"), "left")
         else:
             mart = lookup_join(mart, side, [f"Sales_{key}"], [f"_{prefix}_key"], "left",
-                               broadcast_max_rows=broadcast_max_rows)
+                               broadcast_max_rows=broadcast_max_rows, salt_buckets=DEFAULT_SALT_BUCKETS if salt else 1)
     return mart.select(MART_COLUMNS)
 
 
