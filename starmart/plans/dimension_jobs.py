@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.operators import dimensions, scd
+from starmart.operators import dimensions, scd, scd_apply
 from starmart.operators.keys import surrogate_keys as number_rows
 from starmart.operators.mart import prefix_columns as prefixed
+from starmart.session import shared_path
 from starmart.sources.tables import read_table
 
 CUSTOMER_ORDER = ["UpdatedAt", "UpdateID"]
@@ -80,3 +81,29 @@ def prefix_columns(spark: SparkSession, folder: str) -> DataFrame:
     dim = read_table(spark, folder, "dim_customer")
     cols = ["CustomerID", "Nickname", "Gender", "BirthYear", "MembershipLevel", "City", "Province"]
     return prefixed(dim, "Customer", cols)
+
+
+def _write_snapshot(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
+    path = shared_path(spark, "snapshots", name, unique=True)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def scd0_apply(spark: SparkSession, folder: str) -> DataFrame:
+    """Type 0 snapshot of the customer dimension after the member updates, written to a new location."""
+    snap = scd_apply.scd0_apply(read_table(spark, folder, "dim_customer"), read_table(spark, folder, "member_updates"))
+    return _write_snapshot(snap, spark, "dim_customer_scd0")
+
+
+def scd1_apply(spark: SparkSession, folder: str) -> DataFrame:
+    """Type 1 snapshot (latest attributes per customer), written to a new location."""
+    snap = scd_apply.scd1_apply(read_table(spark, folder, "dim_customer"), read_table(spark, folder, "member_updates"))
+    return _write_snapshot(snap, spark, "dim_customer_scd1")
+
+
+def scd2_apply(spark: SparkSession, folder: str) -> DataFrame:
+    """Type 2 snapshot written to a new location, with the refused updates written beside it."""
+    snap, refused = scd_apply.scd2_merge(read_table(spark, folder, "dim_customer"), read_table(spark, folder, "member_updates"))
+    out = _write_snapshot(snap, spark, "dim_customer_scd2")
+    refused.write.parquet(shared_path(spark, "snapshots", "refused_updates", unique=True))
+    return out
