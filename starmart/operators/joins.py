@@ -31,6 +31,18 @@ def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def fits_broadcast_all(dfs: Sequence[DataFrame], max_rows: int) -> list[bool]:
+    """``fits_broadcast`` for several DataFrames in one job (one small capped scan each)."""
+    if max_rows <= 0 or not dfs:
+        return [False] * len(dfs)
+    capped = [df.limit(max_rows + 1).select(F.lit(i).alias("_i")) for i, df in enumerate(dfs)]
+    union = capped[0]
+    for c in capped[1:]:
+        union = union.unionAll(c)
+    counts = {r["_i"]: r["_n"] for r in union.groupBy("_i").agg(F.count(F.lit(1)).alias("_n")).collect()}
+    return [counts.get(i, 0) <= max_rows for i in range(len(dfs))]
+
+
 def hot_keys(left: DataFrame, keys: Sequence[str], share_divisor: int = DEFAULT_HOT_SHARE_DIVISOR) -> DataFrame:
     """Keys holding more than ``1 / share_divisor`` of ``left``'s rows (at most ``share_divisor`` rows).
 
@@ -52,12 +64,14 @@ def lookup_join(
     broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
     salt_buckets: int = DEFAULT_SALT_BUCKETS,
     hot_share_divisor: int = DEFAULT_HOT_SHARE_DIVISOR,
+    small: bool | None = None,
 ) -> DataFrame:
     """Join ``left`` (large) to ``right`` (a dimension) on key equality plus an optional condition.
 
     ``left_keys`` and ``right_keys`` must have distinct names so that the
     result keeps both; ``condition`` may refer to columns of either side.
     Select result columns by name: the salted path may reorder them.
+    ``small`` passes a size check already made (see ``fits_broadcast_all``).
     """
     equal = [F.col(lk) == F.col(rk) for lk, rk in zip(left_keys, right_keys)]
     cond = equal[0]
@@ -65,7 +79,9 @@ def lookup_join(
         cond = cond & c
     if condition is not None:
         cond = cond & condition
-    if fits_broadcast(right, broadcast_max_rows):
+    if small is None:
+        small = fits_broadcast(right, broadcast_max_rows)
+    if small:
         return left.join(F.broadcast(right), cond, how)
     if salt_buckets <= 1:
         return left.join(right, cond, how)

@@ -28,7 +28,7 @@ from starmart.functions.calendar import (
     week_of_year_sunday,
     weekday_name,
 )
-from starmart.operators.joins import DEFAULT_BROADCAST_MAX_ROWS, DEFAULT_SALT_BUCKETS, lookup_join
+from starmart.operators.joins import DEFAULT_BROADCAST_MAX_ROWS, DEFAULT_SALT_BUCKETS, fits_broadcast_all, lookup_join
 from starmart.schemas import FACT_SALES, MART_COLUMNS, MART_SIDES
 from starmart.sources.tables import Star
 
@@ -81,6 +81,9 @@ def sales_mart(
     """
     mart = star.fact_sales.select([F.col(c).alias(f"Sales_{c}") for c in FACT_SALES.names])
     dims = {"Date": calendar, "Customer": star.dim_customer, "Product": star.dim_product, "Store": star.dim_store}
+    # One job checks the three dimension sizes.
+    small = dict(zip(["Customer", "Product", "Store"], fits_broadcast_all(
+        [star.dim_customer, star.dim_product, star.dim_store], broadcast_max_rows)))
     for prefix, key, columns in MART_SIDES:
         side = dims[prefix].select(F.col(key).alias(f"_{prefix}_key"), *[F.col(c).alias(f"{prefix}_{c}") for c in columns])
         if prefix == "Date":
@@ -88,7 +91,8 @@ def sales_mart(
             mart = mart.join(F.broadcast(side), F.col(f"Sales_{key}") == F.col(f"_{prefix}_key"), "left")
         else:
             mart = lookup_join(mart, side, [f"Sales_{key}"], [f"_{prefix}_key"], "left",
-                               broadcast_max_rows=broadcast_max_rows, salt_buckets=DEFAULT_SALT_BUCKETS if salt else 1)
+                               broadcast_max_rows=broadcast_max_rows, salt_buckets=DEFAULT_SALT_BUCKETS if salt else 1,
+                               small=small[prefix])
     return mart.select(MART_COLUMNS)
 
 
