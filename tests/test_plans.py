@@ -25,3 +25,13 @@ def test_scans_read_only_needed_columns(spark, small):
 def test_global_filter_reaches_the_scan(spark, small):
     plan = _plan(reporting.global_filter(spark, small))
     assert "PushedFilters" in plan and "Product_Category" not in plan.split("PushedFilters")[0][-10:]
+
+
+def test_asof_and_audit_joins_are_hash_joins(spark, small):
+    from starmart.plans import fact_jobs
+
+    for df in (fact_jobs.scd2_asof_join(spark, small), fact_jobs.unresolved_sales(spark, small),
+               fact_jobs.fact_key_audit(spark, small)):
+        plan = _plan(df)
+        assert "NestedLoop" not in plan and "Cartesian" not in plan and "Python" not in plan
+        assert "BroadcastHashJoin" in plan or "SortMergeJoin" in plan
