@@ -24,7 +24,9 @@ def test_scans_read_only_needed_columns(spark, small):
 
 def test_global_filter_reaches_the_scan(spark, small):
     plan = _plan(reporting.global_filter(spark, small))
-    assert "PushedFilters" in plan and "Product_Category" not in plan.split("PushedFilters")[0][-10:]
+    # The value filters turn the outer joins inner and reach the dimension scans.
+    assert "PushedFilters: [In(Category, [Coffee,Tea]" in plan
+    assert "PushedFilters: [In(Province, [North Vale,Sunhaven]" in plan
 
 
 def test_asof_and_audit_joins_are_hash_joins(spark, small):
