@@ -1,4 +1,4 @@
-"""Flat token files: document after document as 32-bit token ids, with nothing but an end id between them.
+"""Flat token files: document after document as 16-bit token ids, with nothing but an end id between them.
 
 Such files have no index. Documents are found again by searching whole blocks
 for the end id; a running sum over the blocks then gives every document that
@@ -20,6 +20,8 @@ from starmart.llm.rows import map_rows
 #: How the vocabulary's texts are split before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_ID = 50256
+#: How ids are stored; vocabularies of more than 65,536 ids need "<u4".
+ID_TYPE = "<u2"
 BLOCK_TOKENS = 1 << 18
 
 
@@ -28,7 +30,8 @@ def default_ranks() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
-def write_tokens(docs: DataFrame, path: str, rank_file: str | None = None, end_id: int = END_ID, text_column: str = "text") -> None:
+def write_tokens(docs: DataFrame, path: str, rank_file: str | None = None, end_id: int = END_ID,
+                 id_type: str = ID_TYPE, text_column: str = "text") -> None:
     """Tokenize every whole text and write flat token files to a new folder, one per partition.
 
     Null and empty texts are documents without tokens. The end id is the
@@ -38,16 +41,18 @@ def write_tokens(docs: DataFrame, path: str, rank_file: str | None = None, end_i
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
     if end_id in ranks.values():
         raise ValueError(f"{end_id} is a token of the vocabulary and cannot end documents")
+    if max(end_id, *ranks.values()) > np.iinfo(id_type).max:
+        raise ValueError(f"The vocabulary has ids too large for {id_type}")
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def encode(rows):
         encoding = tiktoken.Encoding("flat", pat_str=PATTERN, mergeable_ranks=shared.value, special_tokens={})
         for (text,) in rows:
-            yield (np.array(encoding.encode_ordinary(text or ""), "<u4").tobytes(),)
+            yield (np.array(encoding.encode_ordinary(text or ""), id_type).tobytes(),)
 
     tokens = map_rows(docs.select(F.col(text_column)), encode, {"tokens": "binary"})
     tokens.select(F.col("tokens").cast("string")).write.option("encoding", "ISO-8859-1").option(
-        "lineSep", end_id.to_bytes(4, "little").decode("latin-1")).text(path)
+        "lineSep", np.array(end_id, id_type).tobytes().decode("latin-1")).text(path)
 
 
 def ends_in_blocks(tokens: np.ndarray, end_id: int = END_ID, block_tokens: int = BLOCK_TOKENS):
@@ -63,7 +68,8 @@ def ends_in_blocks(tokens: np.ndarray, end_id: int = END_ID, block_tokens: int =
         yield number, len(block), ends
 
 
-def count_tokens(spark: SparkSession, path: str, end_id: int = END_ID, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
+def count_tokens(spark: SparkSession, path: str, end_id: int = END_ID, id_type: str = ID_TYPE,
+                 block_tokens: int = BLOCK_TOKENS) -> DataFrame:
     """Find all documents in a folder of flat token files (of up to 2 GB each).
 
     Returns ``file``, ``document`` (its place in the file), ``first_token``
@@ -71,7 +77,7 @@ def count_tokens(spark: SparkSession, path: str, end_id: int = END_ID, block_tok
     """
     def search(rows):
         for file, content in rows:
-            for number, size, ends in ends_in_blocks(np.frombuffer(content, "<u4"), end_id, block_tokens):
+            for number, size, ends in ends_in_blocks(np.frombuffer(content, id_type), end_id, block_tokens):
                 yield file, number, size, ends.tolist()
 
     files = spark.read.format("binaryFile").load(path).filter("length > 0").select("path", "content")
