@@ -59,8 +59,10 @@ def without_shared_lines(docs: DataFrame, min_sites: int = MIN_SITES, text_colum
         "text_hash != keeper").groupBy("text_hash").agg(F.collect_set("line").alias("going"))
     # Stored, so that Spark can split the join for a text with very many copies.
     going = stored(going, "going-lines")
+    # The list grows with the corpus, so it is never broadcast: the cost then grows evenly too.
     # Rows travel as one value, so no column of theirs can clash with the columns used here.
-    rows = docs.select(F.struct("*").alias("row"), F.xxhash64(text_column).alias("text_hash")).join(going, "text_hash", "left")
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64(text_column).alias("text_hash")).join(
+        going.hint("merge"), "text_hash", "left")
     old = F.split(F.col("row")[text_column], "\n")
     kept = F.filter(old, lambda line: (F.trim(line) == "") | ~F.array_contains("going", line_hash(line)))
     text = F.when(F.col("going").isNull(), F.col("row")[text_column]).otherwise(F.array_join(kept, "\n"))
