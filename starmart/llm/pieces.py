@@ -22,15 +22,18 @@ from pyspark.sql import functions as F
 from starmart.llm.rows import map_rows
 
 SPACE = "▁"
-#: Models give this score or less to pieces that are never to be chosen.
+#: Models give this score or less to pieces that are not to be chosen; single characters stay, as nothing can replace them.
 NEVER = -1e8
 #: A character that no piece holds costs this much more than the worst piece.
 UNKNOWN_COST = 10.0
 #: Segmentations kept for parts of texts that come again; emptied when full.
-REMEMBERED = 600_000
+REMEMBERED = 1_200_000
 #: What a search finds where no piece begins with the characters read.
 NO_PIECE: tuple = ()
 
+#: Where a piece starts, its score, and its ids (several for a character written as bytes).
+Arc = tuple[int, float, tuple[int, ...]]
+
 #: A part's best piece ids and their score, and how much worse its second choice is.
 Part = tuple[tuple[int, ...], float, float]
 
@@ -42,10 +45,10 @@ class PieceLattice:
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         ids = range(model.vocab_size())
         self.pieces = {model.id_to_piece(i): (i, model.get_score(i)) for i in ids
-                       if model.get_score(i) > NEVER and not (
+                       if (model.get_score(i) > NEVER or len(model.id_to_piece(i)) == 1) and not (
                            model.is_control(i) or model.is_unknown(i) or model.is_unused(i) or model.is_byte(i))}
         self.byte_ids = {int(model.id_to_piece(i)[3:5], 16): i for i in ids if model.is_byte(i)}
-        self.unknown_score = min(score for _, score in self.pieces.values()) - UNKNOWN_COST
+        self.unknown_score = min(score for _, score in self.pieces.values() if score > NEVER) - UNKNOWN_COST
         self.bytes_of = [b""] * len(ids)
         for piece, (i, _) in self.pieces.items():
             self.bytes_of[i] = piece.replace(SPACE, " ").encode()
@@ -77,11 +80,11 @@ class PieceLattice:
         cuts = (np.flatnonzero(~self.joined[self._pair(codes)]) + 1).tolist()
         return [text[a:b] for a, b in zip([0, *cuts], [*cuts, len(text)])]
 
-    def search(self, part: str) -> Iterator[tuple[float, tuple[int, ...]]]:
-        """Scores and piece ids of all segmentations of ``part``, best first."""
+    def lattice(self, part: str) -> tuple[list[float], list[list[Arc]]]:
+        """The best score up to every place in ``part``, and the pieces that end there."""
         size, beginnings = len(part), self.beginnings
         best = [0.0] + [float("-inf")] * size
-        arriving: list[list[tuple[int, float, tuple[int, ...]]]] = [[] for _ in range(size + 1)]
+        arriving: list[list[Arc]] = [[] for _ in best]
         for start in range(size):
             reached = best[start]
             if beginnings.get(part[start]) is None:
@@ -90,13 +93,19 @@ class PieceLattice:
                 best[start + 1] = max(best[start + 1], reached + self.unknown_score)
             for end in range(start + 1, size + 1):
                 found = beginnings.get(part[start:end], NO_PIECE)
-                if found is NO_PIECE:
-                    break
                 if found:
                     score, own = found
                     arriving[end].append((start, score, own))
                     if reached + score > best[end]:
                         best[end] = reached + score
+                elif found is NO_PIECE:
+                    break
+        return best, arriving
+
+    def search(self, part: str) -> Iterator[tuple[float, tuple[int, ...]]]:
+        """Scores and piece ids of all segmentations of ``part``, best first."""
+        best, arriving = self.lattice(part)
+        size = len(part)
         # A path waits with its part behind ``place``; what lies before is always continued the best way.
         order = count()
         paths = [(-best[size], 0, size, 0.0, None)]
@@ -117,19 +126,39 @@ class PieceLattice:
             yield -total, tuple(ids)
 
     def best_two(self, part: str) -> Part:
-        """The best segmentation of a part and its lead, remembered for the next time."""
+        """The best segmentation of a part and its lead, remembered for the next time.
+
+        The second best is the best of all paths that leave the first, which
+        is what waits at the head of the queue once ``search`` has given that.
+        """
         if len(self.remembered) >= REMEMBERED:
             self.remembered.clear()
-        (best, ids), *second = islice(self.search(part), 2)
-        self.remembered[part] = found = (ids, best, best - second[0][0] if second else float("inf"))
+        best, arriving = self.lattice(part)
+        place, behind, second = len(part), 0.0, float("-inf")
+        path: list[tuple[int, ...]] = []
+        while place:
+            onward = None
+            for arc in arriving[place]:
+                start, score, _ = arc
+                if onward is None and best[start] + score == best[place]:
+                    onward = arc
+                elif best[start] + score + behind > second:
+                    second = best[start] + score + behind
+            place, score, own = onward
+            behind += score
+            path.append(own)
+        self.remembered[part] = found = (tuple(chain.from_iterable(reversed(path))), best[-1], best[-1] - second)
         return found
 
     def encode(self, text: str | None, n: int = 1) -> tuple[list[int], list[float]]:
         """Ids of the best segmentation of a whole text, and the scores of the ``n`` best."""
         parts, known = self.parts(text), self.remembered
         options = [known.get(part) or self.best_two(part) for part in parts]
-        scores = [score for score, _ in self.ranked(parts, options, n)]
-        return list(chain.from_iterable(map(itemgetter(0), options))), scores
+        ids = list(chain.from_iterable(map(itemgetter(0), options)))
+        if n > 2:
+            return ids, [score for score, _ in self.ranked(parts, options, n)]
+        best, gap = sum(map(itemgetter(1), options)), min(map(itemgetter(2), options), default=float("inf"))
+        return ids, [best, best - gap][:n if gap < float("inf") else 1]
 
     def n_best(self, text: str | None, n: int) -> list[tuple[float, list[int]]]:
         """Scores and ids of the ``n`` best segmentations of a whole text, best first."""
@@ -147,9 +176,7 @@ class PieceLattice:
         best = sum(map(itemgetter(1), options))
         cheapest = heapq.nsmallest(n - 1, zip(map(itemgetter(2), options), count())) if n > 1 else []
         found: list[tuple[float, tuple]] = [(0.0, ())]
-        for gap, at in cheapest:
-            if n == 2 and gap < float("inf"):
-                return [(best, {}), (best - gap, {at: next(islice(self.search(parts[at]), 1, None))[1]})]
+        for _, at in cheapest:
             choices = list(islice(self.search(parts[at]), n))
             found = heapq.nsmallest(n, ((loss + choices[0][0] - score, swaps + ((at, ids),) if rank else swaps)
                                         for loss, swaps in found for rank, (score, ids) in enumerate(choices)))
