@@ -93,11 +93,16 @@ def histories(classes: np.ndarray, words: np.ndarray, first: np.ndarray) -> np.n
     return np.column_stack(rows).astype(np.int64) % FEATURE_ROWS
 
 
-def class_log_probs(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Natural log probabilities of every class after each history."""
-    scores = weights[rows].sum(axis=1) + weights[-1]
+def class_probabilities(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The probability of every class after each history."""
+    scores = weights[rows[:, 0]]
+    for column in rows.T[1:]:
+        scores += weights[column]
+    scores += weights[-1]
     scores -= scores.max(axis=1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+    np.exp(scores, out=scores)
+    scores /= scores.sum(axis=1, keepdims=True)
+    return scores
 
 
 def group_words(neighbours: np.ndarray, groups: int, rounds: int = 12) -> np.ndarray:
@@ -153,7 +158,7 @@ def _descend(model: Model, rows: Iterator[tuple]) -> tuple[np.ndarray, int]:
         table = histories(classes, words, first)
         for start in range(0, len(words), BATCH_WORDS):
             used, target = table[start:start + BATCH_WORDS], classes[start:start + BATCH_WORDS]
-            slope = np.exp(class_log_probs(weights, used))
+            slope = class_probabilities(weights, used)
             slope[np.arange(len(target)), target] -= 1
             order = np.argsort(used, axis=None)
             touched = used.ravel()[order]
@@ -233,8 +238,8 @@ def _score_block(model: Model, block: WordBlock) -> Iterator[tuple]:
     table = histories(classes, words, first)
     for start in range(0, len(words), BATCH_WORDS):
         some = slice(start, start + BATCH_WORDS)
-        log_probs = class_log_probs(model.weights, table[some])
-        score[some] += log_probs[np.arange(len(log_probs)), classes[some]] / np.log(10)
+        likely = class_probabilities(model.weights, table[some])
+        score[some] += np.log10(np.maximum(likely[np.arange(len(likely)), classes[some]], 1e-30))
     base = own - np.log10(model.total + SMOOTHING * (model.distinct + 1))
     texts = zip(np.add.reduceat(listed, first[:-1], dtype=np.int64).tolist(), np.add.reduceat(base, first[:-1]).tolist(),
                 np.add.reduceat(score, first[:-1]).tolist(), first[:-1], first[1:])
