@@ -216,7 +216,7 @@ def train(docs: DataFrame, rounds: int = 1, text_column: str = "text") -> tuple[
     frequent = words[n >= total * CLASSED_SHARE]
     if len(frequent):
         classes[:len(frequent)] = group_words(_neighbour_counts(texts, frequent), CLASSES)
-    mass = np.bincount(classes, n + SMOOTHING, CLASSES + 1)
+    mass = np.bincount(classes, n + SMOOTHING, CLASSES + 1).astype(np.float64)
     mass[0] = total - n[classes > 0].sum() + SMOOTHING * (distinct - len(frequent) + 1)
     order = np.argsort(words)
     weights = np.zeros((FEATURE_ROWS + 1, CLASSES + 1), np.float32)
