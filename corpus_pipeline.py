@@ -8,6 +8,7 @@ stage at most.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,8 +64,16 @@ def _packed(docs: DataFrame) -> DataFrame:
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """Packed rows with a number of their own, stored so that the numbers stay."""
-    return stored(_packed(docs).withColumn("row_id", F.monotonically_increasing_id()), "numbered")
+    """Packed rows with a number of their own.
+
+    Rows read from files are told apart by file and place, which needs no copy
+    of the texts; other rows are numbered in a stored copy.
+    """
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    try:
+        return docs.select(F.struct("*").alias("row"), "text", place.alias("row_id"))
+    except AnalysisException:
+        return stored(_packed(docs).withColumn("row_id", F.monotonically_increasing_id()), "numbered")
 
 
 def _unpacked(docs: DataFrame, rows: DataFrame) -> DataFrame:
