@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import DEFAULT_BROADCAST_MAX_ROWS, lookup_join
+from starmart.operators.joins import lookup_join
 
 
 def winning_periods(dim: DataFrame, business_key: str, surrogate_key: str) -> DataFrame:
@@ -56,7 +56,6 @@ def asof_join(
     take: list[str],
     prefix: str,
     how: str = "left",
-    broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Attach to each row the ``take`` columns of the version of ``dim`` valid on ``on_date``.
 
@@ -74,6 +73,5 @@ def asof_join(
     in_period: Column = (day >= F.col(f"_{prefix}from")) & (
         F.col(f"_{prefix}to").isNull() | (day <= F.col(f"_{prefix}to"))
     )
-    joined = lookup_join(rows, win, [row_key], [f"_{prefix}bk"], how, condition=in_period,
-                         broadcast_max_rows=broadcast_max_rows)
+    joined = lookup_join(rows, win, [row_key], [f"_{prefix}bk"], how, condition=in_period)
     return joined.drop(f"_{prefix}bk", f"_{prefix}from", f"_{prefix}to")

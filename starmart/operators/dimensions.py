@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.text import versioned_store_name
-from starmart.operators.joins import DEFAULT_BROADCAST_MAX_ROWS, fits_broadcast
 from starmart.operators.keys import surrogate_keys
 from starmart.operators.scd import last_change_per_day, scd2_periods, scd2_versions
 
@@ -68,8 +67,6 @@ def _variants(menu: DataFrame, size_prices: DataFrame) -> DataFrame:
     size_list = sizes.select(F.sort_array(F.collect_list(F.struct("SizeOrder", "Size", "SizeCode")))).scalar()
     exploded = menu.select("ProductNo", "ProductName", "Category", "LaunchDate", F.explode(size_list).alias("_s"))
     prices = size_prices.groupBy("Category", "Size").agg(F.first("BasePrice").alias("BasePrice"))
-    if fits_broadcast(prices, DEFAULT_BROADCAST_MAX_ROWS):
-        prices = F.broadcast(prices)
     number = (F.col("ProductNo") - 1) * 3 + F.col("_s.SizeOrder")
     with_id = exploded.select(
         F.format_string("P%03d-%s", number, F.col("_s.SizeCode")).alias("ProductID"),
@@ -91,8 +88,6 @@ def product_dim(menu: DataFrame, size_prices: DataFrame, price_updates: DataFram
     """
     variants = _variants(menu, size_prices)
     launch = variants.select(F.col("ProductID").alias("_pid"), F.col("LaunchDate").alias("_launch"))
-    if fits_broadcast(launch, DEFAULT_BROADCAST_MAX_ROWS):
-        launch = F.broadcast(launch)
     valid = (
         price_updates.filter(F.col("NewPrice").isNotNull())
         .join(launch, F.col("ProductID") == F.col("_pid"), "inner")
@@ -107,8 +102,6 @@ def product_dim(menu: DataFrame, size_prices: DataFrame, price_updates: DataFram
     versions = first.unionByName(changes).withColumn("EndDate", F.date_sub(F.lead("StartDate").over(w), 1))
     versions = scd2_versions(versions, "ProductID")
     attrs = variants.select("ProductID", "ProductName", "Category", "Size")
-    if fits_broadcast(attrs, DEFAULT_BROADCAST_MAX_ROWS):
-        attrs = F.broadcast(attrs)
     dim = versions.join(attrs, "ProductID")
     keyed = surrogate_keys(dim, ["ProductID", "StartDate"], name="ProductKey")
     return keyed.select(

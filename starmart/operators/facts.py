@@ -10,6 +10,8 @@ with the lookups that failed, by ``unresolved_sales``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +19,6 @@ from starmart.functions.calendar import date_key
 from starmart.functions.pricing import sale_total
 from starmart.functions.time import ntz_micros
 from starmart.operators.asof import asof_join, winning_periods
-from starmart.operators.joins import DEFAULT_BROADCAST_MAX_ROWS, fits_broadcast
 
 LINE_KEY = ["ReceiptID", "LineNo"]
 
@@ -81,12 +82,13 @@ def facts_from_resolved(resolved: DataFrame) -> DataFrame:
 
 def unresolved_from_resolved(resolved: DataFrame) -> DataFrame:
     """The resolved lines that the facts drop, with a flag per failed lookup."""
-    no_time = F.col("TransactionTime").isNull()
+    # A line without a sale time, or without one of its IDs, fails all three lookups.
+    incomplete = F.col("TransactionTime").isNull() | F.col("CustomerID").isNull() | F.col("StoreID").isNull() | F.col("ProductID").isNull()
     flags = resolved.select(
         *LINE_KEY,
-        (no_time | F.col("c_CustomerKey").isNull()).alias("MissingCustomer"),
-        (no_time | F.col("s_StoreKey").isNull()).alias("MissingStore"),
-        (no_time | F.col("p_ProductKey").isNull()).alias("MissingProduct"),
+        (incomplete | F.col("c_CustomerKey").isNull()).alias("MissingCustomer"),
+        (incomplete | F.col("s_StoreKey").isNull()).alias("MissingStore"),
+        (incomplete | F.col("p_ProductKey").isNull()).alias("MissingProduct"),
     )
     return flags.filter(F.col("MissingCustomer") | F.col("MissingStore") | F.col("MissingProduct"))
 
@@ -124,40 +126,27 @@ def late_sales(pos: DataFrame, max_delay_seconds: int = 7200) -> DataFrame:
     )
 
 
-def _key_audit(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, name: str) -> DataFrame:
-    """Missing and not-valid-on-date counts of one dimension key, from per (key, day) fact counts."""
-    # Reduce the facts to one row per (key, date key) before touching the dimension.
-    pairs = fact.groupBy(fact_key, "DateKey").agg(F.count(F.lit(1)).alias("_n"))
-    pairs = pairs.withColumn("_day", F.try_to_date(F.col("DateKey").cast("string"), "yyyyMMdd"))
-    known = dim.select(F.col(dim_key).alias("_k")).distinct()
-    periods = dim.select(F.col(dim_key).alias("_vk"), "StartDate", "EndDate").filter(F.col("StartDate").isNotNull())
-    if fits_broadcast(known, DEFAULT_BROADCAST_MAX_ROWS):
-        known = F.broadcast(known)
-    if fits_broadcast(periods, DEFAULT_BROADCAST_MAX_ROWS):
-        periods = F.broadcast(periods)
-    exists = pairs.join(known, F.col(fact_key) == F.col("_k"), "left").withColumn("_exists", F.col("_k").isNotNull())
-    valid_cond = (
-        (F.col(fact_key) == F.col("_vk"))
-        & (F.col("StartDate") <= F.col("_day"))
-        & (F.col("EndDate").isNull() | (F.col("_day") <= F.col("EndDate")))
-    )
-    valid = exists.join(periods, valid_cond, "left_semi").select(fact_key, "DateKey").withColumn("_valid", F.lit(True))
-    flagged = exists.join(valid, [fact_key, "DateKey"], "left")
-    return flagged.agg(
-        F.sum("_n").alias("FactRows"),
-        F.sum(F.when(~F.col("_exists"), F.col("_n")).otherwise(0)).alias("MissingKey"),
-        F.sum(F.when(F.col("_exists") & F.col("_valid").isNull(), F.col("_n")).otherwise(0)).alias("NotValidOnDate"),
-    ).select(F.lit(name).alias("Dimension"), *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
-                                               for c in ("FactRows", "MissingKey", "NotValidOnDate")])
-
-
 def fact_key_audit(fact: DataFrame, dim_customer: DataFrame, dim_product: DataFrame, dim_store: DataFrame) -> DataFrame:
-    """Per dimension: fact rows, rows whose key is unknown, and rows whose key has no version valid on the day."""
-    return (
-        _key_audit(fact, dim_customer, "CustomerKey", "CustomerKey", "customer")
-        .unionByName(_key_audit(fact, dim_product, "ProductKey", "ProductKey", "product"))
-        .unionByName(_key_audit(fact, dim_store, "StoreKey", "StoreKey", "store"))
-    )
+    """Per dimension: fact rows, rows whose key is unknown, and rows whose key has no version valid on the day.
+
+    One scan reduces the facts to a count per dimension, key and day; these
+    meet the few periods of each key in one join.
+    """
+    dims = {"customer": ("CustomerKey", dim_customer), "product": ("ProductKey", dim_product), "store": ("StoreKey", dim_store)}
+    keys = F.array(*[F.struct(F.lit(name).alias("Dimension"), F.col(key).cast("long").alias("_key")) for name, (key, _) in dims.items()])
+    pairs = fact.select(F.explode(keys).alias("_of"), "DateKey").groupBy("_of.Dimension", "_of._key", "DateKey").agg(F.count("*").alias("_n"))
+    periods = reduce(DataFrame.unionByName, [
+        dim.select(F.lit(name).alias("Dimension"), F.col(key).cast("long").alias("_key"), "StartDate", "EndDate")
+        for name, (key, dim) in dims.items()
+    ]).groupBy("Dimension", "_key").agg(F.collect_set(F.struct("StartDate", "EndDate")).alias("_periods"))
+    day = F.try_to_date(F.col("DateKey").cast("string"), "yyyyMMdd")
+    valid = F.coalesce(F.exists("_periods", lambda p: (p["StartDate"] <= day) & (p["EndDate"].isNull() | (day <= p["EndDate"]))), F.lit(False))
+    counts = pairs.join(periods, ["Dimension", "_key"], "left").groupBy("Dimension").agg(
+        F.sum("_n").alias("FactRows"),
+        F.sum(F.when(F.col("_periods").isNull(), F.col("_n")).otherwise(0)).alias("MissingKey"),
+        F.sum(F.when(F.col("_periods").isNotNull() & ~valid, F.col("_n")).otherwise(0)).alias("NotValidOnDate"))
+    names = fact.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, dims))).alias("Dimension"))
+    return names.join(counts, "Dimension", "left").fillna(0)
 
 
 __all__ = [

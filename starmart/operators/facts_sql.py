@@ -53,10 +53,10 @@ WHERE TransactionTime IS NOT NULL AND CustomerKey IS NOT NULL AND StoreKey IS NO
 
 UNRESOLVED_SALES = _RESOLVED + """
 SELECT ReceiptID, LineNo,
-       TransactionTime IS NULL OR CustomerKey IS NULL AS MissingCustomer,
-       TransactionTime IS NULL OR StoreKey IS NULL AS MissingStore,
-       TransactionTime IS NULL OR ProductKey IS NULL AS MissingProduct
-FROM resolved
+       incomplete OR CustomerKey IS NULL AS MissingCustomer,
+       incomplete OR StoreKey IS NULL AS MissingStore,
+       incomplete OR ProductKey IS NULL AS MissingProduct
+FROM (SELECT *, TransactionTime IS NULL OR CustomerID IS NULL OR StoreID IS NULL OR ProductID IS NULL AS incomplete FROM resolved)
 WHERE TransactionTime IS NULL OR CustomerKey IS NULL OR StoreKey IS NULL OR ProductKey IS NULL"""
 
 SCD2_ASOF_JOIN = """

@@ -20,8 +20,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import DEFAULT_BROADCAST_MAX_ROWS, fits_broadcast
-
 
 def global_filter(
     mart: DataFrame,
@@ -59,8 +57,6 @@ def row_level_filter(mart: DataFrame, access: DataFrame, user: str) -> DataFrame
     """Mart rows of the stores ``user`` may see; a user without an active grant sees nothing."""
     allowed = active_grants(access, user)
     key = F.upper(F.trim(F.col("Store_StoreID")))
-    if fits_broadcast(allowed, DEFAULT_BROADCAST_MAX_ROWS):
-        allowed = F.broadcast(allowed)
     return mart.join(allowed, key == F.col("_grant_store"), "left_semi")
 
 
@@ -70,8 +66,6 @@ def cross_filter(mart: DataFrame, selection: DataFrame, keys: Sequence[str]) ->
     cond = F.lit(True)
     for k in keys:
         cond = cond & F.col(k).eqNullSafe(F.col(f"_sel_{k}"))
-    if fits_broadcast(sel, DEFAULT_BROADCAST_MAX_ROWS):
-        sel = F.broadcast(sel)
     return mart.join(sel, cond, "left_semi")
 
 

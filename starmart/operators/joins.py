@@ -1,15 +1,10 @@
 """Joining a large row stream (sales, POS lines) to a dimension.
 
-The fact side grows with the data; a dimension may or may not. The
-dimension is broadcast only behind a proven bound: a row count capped at
-``broadcast_max_rows + 1`` (the count stops reading once the bound is
-passed). Above the bound both sides are shuffled on the key. One key can
-hold a large share of the facts (the walk-in guest holds about a tenth of
-all sales), so keys holding more than ``1 / hot_share_divisor`` of the rows
-are salted: their fact rows are spread over ``salt_buckets`` buckets and
-their few dimension rows are copied into every bucket. At most
-``hot_share_divisor`` keys can pass that share, so the hot-key list is
-itself bounded and safe to broadcast.
+Spark decides at run time, from the bytes it has measured, whether a dimension
+is broadcast or both sides are shuffled. One key can hold a large share of the
+facts (the walk-in guest holds about a tenth of all sales, and rows without a
+key all go together); adaptive execution splits such a shuffle partition into
+parts of even size.
 """
 
 from __future__ import annotations
@@ -19,40 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
-DEFAULT_SALT_BUCKETS = 32
-DEFAULT_HOT_SHARE_DIVISOR = 64
-
-
-def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` rows."""
-    if max_rows <= 0:
-        return False
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def fits_broadcast_all(dfs: Sequence[DataFrame], max_rows: int) -> list[bool]:
-    """``fits_broadcast`` for several DataFrames in one job (one small capped scan each)."""
-    if max_rows <= 0 or not dfs:
-        return [False] * len(dfs)
-    capped = [df.limit(max_rows + 1).select(F.lit(i).alias("_i")) for i, df in enumerate(dfs)]
-    union = capped[0]
-    for c in capped[1:]:
-        union = union.unionAll(c)
-    counts = {r["_i"]: r["_n"] for r in union.groupBy("_i").agg(F.count(F.lit(1)).alias("_n")).collect()}
-    return [counts.get(i, 0) <= max_rows for i in range(len(dfs))]
-
-
-def hot_keys(left: DataFrame, keys: Sequence[str], share_divisor: int = DEFAULT_HOT_SHARE_DIVISOR) -> DataFrame:
-    """Keys holding more than ``1 / share_divisor`` of ``left``'s rows (at most ``share_divisor`` rows).
-
-    Counting is a partial-then-final aggregation on the key columns only, so
-    it reads one or two columns and shuffles one row per key and partition.
-    """
-    counts = left.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    total = left.select(F.count(F.lit(1))).scalar()
-    return counts.filter(F.col("_rows") * share_divisor > total).select(*keys)
-
 
 def lookup_join(
     left: DataFrame,
@@ -61,41 +22,15 @@ def lookup_join(
     right_keys: Sequence[str],
     how: str = "left",
     condition: Column | None = None,
-    broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
-    salt_buckets: int = DEFAULT_SALT_BUCKETS,
-    hot_share_divisor: int = DEFAULT_HOT_SHARE_DIVISOR,
-    small: bool | None = None,
 ) -> DataFrame:
     """Join ``left`` (large) to ``right`` (a dimension) on key equality plus an optional condition.
 
     ``left_keys`` and ``right_keys`` must have distinct names so that the
     result keeps both; ``condition`` may refer to columns of either side.
-    Select result columns by name: the salted path may reorder them.
-    ``small`` passes a size check already made (see ``fits_broadcast_all``).
     """
-    equal = [F.col(lk) == F.col(rk) for lk, rk in zip(left_keys, right_keys)]
-    cond = equal[0]
-    for c in equal[1:]:
-        cond = cond & c
-    if condition is not None:
-        cond = cond & condition
-    if small is None:
-        small = fits_broadcast(right, broadcast_max_rows)
-    if small:
-        return left.join(F.broadcast(right), cond, how)
-    if salt_buckets <= 1:
-        return left.join(right, cond, how)
-
-    hot = hot_keys(left, left_keys, hot_share_divisor).withColumn("_hot", F.lit(True))
-    # Fact rows of hot keys go to one of salt_buckets buckets by a hash of the whole row.
-    marked = left.join(F.broadcast(hot), list(left_keys), "left")
-    row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
-    salted_left = marked.withColumn(
-        "_salt", F.when(F.col("_hot"), F.pmod(row_hash, F.lit(salt_buckets))).otherwise(F.lit(0)).cast("int")
-    ).drop("_hot")
-    hot_right = hot.select([F.col(lk).alias(rk) for lk, rk in zip(left_keys, right_keys)] + ["_hot"])
-    right_marked = right.join(F.broadcast(hot_right), list(right_keys), "left")
-    salts = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
-    salted_right = right_marked.withColumn("_rsalt", F.explode(salts)).drop("_hot")
-    joined = salted_left.join(salted_right, cond & (F.col("_salt") == F.col("_rsalt")), how)
-    return joined.drop("_salt", "_rsalt")
+    cond = F.lit(True) if condition is None else condition
+    for lk, rk in zip(left_keys, right_keys):
+        # The hash changes no match. It keeps Spark from reusing an earlier shuffle of
+        # either side, and only sides shuffled for this join can have a large key split.
+        cond = cond & (F.col(lk) == F.col(rk)) & (F.xxhash64(lk) == F.xxhash64(rk))
+    return left.join(right, cond, how)

@@ -7,10 +7,9 @@ matches nothing keeps NULL attributes; a key matching k dimension rows gives
 k mart rows, as a plain left join does.
 
 Plan shape: the calendar is generated (29,585 rows for 2020..2100) and is
-always broadcast. Each dimension is broadcast only when a capped count
-proves it small; otherwise it is shuffled with hot keys salted
-(``joins.lookup_join``). The fact table is therefore never shuffled for the
-joins while the dimensions stay small.
+always broadcast. Spark broadcasts each dimension or shuffles both sides, by
+measured size (``joins.lookup_join``); the fact table is scanned once either
+way.
 """
 
 from __future__ import annotations
@@ -28,7 +27,7 @@ from starmart.functions.calendar import (
     week_of_year_sunday,
     weekday_name,
 )
-from starmart.operators.joins import DEFAULT_BROADCAST_MAX_ROWS, DEFAULT_SALT_BUCKETS, fits_broadcast_all, lookup_join
+from starmart.operators.joins import lookup_join
 from starmart.schemas import FACT_SALES, MART_COLUMNS, MART_SIDES
 from starmart.sources.tables import Star
 
@@ -68,39 +67,25 @@ def prefix_columns(df: DataFrame, prefix: str, columns: list[str] | tuple[str, .
     return df.select([F.col(c).alias(f"{prefix}_{c}") for c in columns])
 
 
-def sales_mart(
-    star: Star,
-    calendar: DataFrame,
-    broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
-    salt: bool = True,
-) -> DataFrame:
-    """The 38-column sales mart: four left joins from the fact table on the dimension keys.
-
-    ``salt=False`` joins large dimensions with a plain shuffle, for a
-    streaming fact side that cannot be counted up front.
-    """
+def sales_mart(star: Star, calendar: DataFrame) -> DataFrame:
+    """The 38-column sales mart: four left joins from the fact table on the dimension keys."""
     mart = star.fact_sales.select([F.col(c).alias(f"Sales_{c}") for c in FACT_SALES.names])
     dims = {"Date": calendar, "Customer": star.dim_customer, "Product": star.dim_product, "Store": star.dim_store}
-    # One job checks the three dimension sizes.
-    small = dict(zip(["Customer", "Product", "Store"], fits_broadcast_all(
-        [star.dim_customer, star.dim_product, star.dim_store], broadcast_max_rows)))
     for prefix, key, columns in MART_SIDES:
         side = dims[prefix].select(F.col(key).alias(f"_{prefix}_key"), *[F.col(c).alias(f"{prefix}_{c}") for c in columns])
         if prefix == "Date":
             # The calendar is generated here, so its size is known: always broadcast.
             mart = mart.join(F.broadcast(side), F.col(f"Sales_{key}") == F.col(f"_{prefix}_key"), "left")
         else:
-            mart = lookup_join(mart, side, [f"Sales_{key}"], [f"_{prefix}_key"], "left",
-                               broadcast_max_rows=broadcast_max_rows, salt_buckets=DEFAULT_SALT_BUCKETS if salt else 1,
-                               small=small[prefix])
+            mart = lookup_join(mart, side, [f"Sales_{key}"], [f"_{prefix}_key"])
     return mart.select(MART_COLUMNS)
 
 
-def mart_from_folder(spark: SparkSession, folder: str, broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
+def mart_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The mart over the star tables stored in ``folder`` and the standard calendar."""
     from starmart.sources.tables import read_star
 
-    return sales_mart(read_star(spark, folder), calendar_dim(spark), broadcast_max_rows)
+    return sales_mart(read_star(spark, folder), calendar_dim(spark))
 
 
 def write_mart(mart: DataFrame, path: str) -> DataFrame:

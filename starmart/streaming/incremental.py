@@ -2,7 +2,7 @@
 
 ``incremental_mart`` reads newly arrived fact files as a stream, joins each
 micro-batch to the dimensions as they stand (stream-static left joins, the
-dimensions broadcast behind a size check) and appends the mart rows to a
+small dimensions broadcast) and appends the mart rows to a
 Parquet sink. The sink's commit log and the query checkpoint make every
 file count exactly once across stops and restarts, so after all files have
 arrived the table equals a batch mart build.
@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions.time import hour_window_start
-from starmart.operators.joins import DEFAULT_BROADCAST_MAX_ROWS
 from starmart.operators.mart import calendar_dim, sales_mart
 from starmart.schemas import FACT_SALES
 from starmart.sources.tables import Star
@@ -43,17 +42,14 @@ def incremental_mart(
     path: str,
     checkpoint: str,
     available_now: bool = True,
-    broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
 ) -> StreamingQuery:
     """Start appending the mart rows of newly arrived sales to the Parquet table at ``path``.
 
-    ``dims.fact_sales`` is ignored; the stream takes its place. Hot-key
-    salting needs a pass over the whole fact side, which a stream does not
-    have, so large dimensions are joined with a plain shuffle here.
+    ``dims.fact_sales`` is ignored; the stream takes its place.
     """
     spark = sales_stream.sparkSession
     star = Star(sales_stream, dims.dim_customer, dims.dim_product, dims.dim_store)
-    mart = sales_mart(star, calendar_dim(spark), broadcast_max_rows=broadcast_max_rows, salt=False)
+    mart = sales_mart(star, calendar_dim(spark))
     writer = mart.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start(path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -39,11 +40,9 @@ def test_asof_boundaries_and_overlaps(spark):
         ("C0002", d(2024, 2, 1)), ("C0002", d(2024, 3, 2)), ("C0003", d(2024, 5, 5)), (None, d(2024, 5, 5)),
         ("C0001", None),
     ], "cid string, day date")
-    for limit in (1000, 0):
-        got = asof_join(rows, dim, "cid", "day", "CustomerID", "CustomerKey", ["CustomerKey"], "x_",
-                        broadcast_max_rows=limit)
-        pairs = sorted(((r["cid"] or "", r["day"] or d(1, 1, 1)), r["x_CustomerKey"]) for r in got.collect())
-        assert [k for _, k in pairs] == [None, None, None, 1, 2, 2, 4, 5, 7]
+    got = asof_join(rows, dim, "cid", "day", "CustomerID", "CustomerKey", ["CustomerKey"], "x_")
+    pairs = sorted(((r["cid"] or "", r["day"] or d(1, 1, 1)), r["x_CustomerKey"]) for r in got.collect())
+    assert [k for _, k in pairs] == [None, None, None, 1, 2, 2, 4, 5, 7]
 
 
 def test_pricing_floors_at_zero(spark):
@@ -62,11 +61,19 @@ def test_kept_and_unresolved_lines_partition_the_feed(spark, odd):
     assert kept + dropped == pos.select("ReceiptID", "LineNo").distinct().count()
 
 
-def test_salted_path_equals_broadcast_path(spark, odd):
-    from starmart.operators.mart import calendar_dim, sales_mart
-    from starmart.sources.tables import read_star
+def test_large_dimensions_change_neither_rows_nor_scans(spark, odd):
+    from starmart.operators.mart import mart_from_folder
 
-    star = read_star(spark, odd)
-    a = sales_mart(star, calendar_dim(spark))
-    b = sales_mart(star, calendar_dim(spark), broadcast_max_rows=0)
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    small = mart_from_folder(spark, odd).collect()
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        mart = mart_from_folder(spark, odd)
+        plan = mart._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("SalesID#") and plan.count("Relation [SalesID#") == 1
+        assert Counter(mart.collect()) == Counter(small)
+        dims = [read_table(spark, odd, n) for n in ("dim_customer", "dim_store", "dim_product")]
+        built = facts.fact_build(read_table(spark, odd, "pos_transactions"), *dims)
+        assert built._jdf.queryExecution().optimizedPlan().toString().count("Relation [ReceiptID#") == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
