@@ -25,12 +25,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import DEFAULT_BROADCAST_MAX_ROWS, fits_broadcast
 from starmart.schemas import STAR_TABLES, TableSpec
 
 MAX_FIELDS = max(len(s.columns) for s in STAR_TABLES.values())
 CSV_OPTIONS = {"sep": "|", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
-QUOTED_FIELD = '"([^"]|"")*"'
+# Doubled quotes read as two quoted parts side by side, which hold the same separators.
+QUOTED_FIELD = '"[^"]*"'
 
 
 def typed_value(raw: Column, type_name: str) -> Column:
@@ -112,6 +112,12 @@ def load_reject_gate(validated: DataFrame, max_ratio: float = 0.1) -> DataFrame:
     return per_file.select("FilePath", "TotalRows", "RejectedRows", ratio.alias("RejectRatio"), passed.alias("Passed"))
 
 
+def file_gate(lines: DataFrame, max_ratio: float = 0.1) -> DataFrame:
+    """``load_reject_gate`` for every file in ``lines``; a file without data lines passes with ratio 0."""
+    gate = files_of(lines).select("FilePath").join(load_reject_gate(validated_lines(lines), max_ratio), "FilePath", "left")
+    return gate.fillna({"TotalRows": 0, "RejectedRows": 0, "RejectRatio": 0.0, "Passed": True})
+
+
 def typed_rows(split: DataFrame, spec: TableSpec) -> DataFrame:
     """The split lines of one table as typed columns in table order (unparsable values NULL)."""
     return split.filter(F.col("TableName") == spec.name).select(
@@ -150,7 +156,5 @@ def star_load_status(lines: DataFrame, validated: DataFrame, max_ratio: float =
 def accepted_rows(validated: DataFrame, status: DataFrame, spec: TableSpec) -> DataFrame:
     """Typed rows of ``spec``'s table from passing files, rejected lines left out."""
     passing = status.filter(F.col("Status") == "Success").select("FilePath")
-    if fits_broadcast(passing, DEFAULT_BROADCAST_MAX_ROWS):
-        passing = F.broadcast(passing)
     good = validated.filter(F.col("Reason").isNull()).join(passing, "FilePath", "left_semi")
     return typed_rows(good, spec).select(spec.names)

@@ -10,43 +10,34 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import fits_broadcast
 from starmart.operators.keys import surrogate_keys
 from starmart.schemas import TableSpec
 
-# Text export dialect: UTF-8, '|' separated, quotes only where needed, CRLF line ends.
-EXPORT_OPTIONS = {
-    "sep": "|",
-    "quote": '"',
-    "escape": '"',
-    "header": "true",
-    "lineSep": "\r\n",
-    "nullValue": "",
-    "emptyValue": "",
-    "dateFormat": "yyyy-MM-dd",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "encoding": "UTF-8",
-}
-
-SINGLE_FILE_MAX_ROWS = 5_000_000
-
-
-def csv_export(df: DataFrame, path: str, columns: list[str], order: list[str],
-               single_file_max_rows: int = SINGLE_FILE_MAX_ROWS) -> None:
-    """Write ``columns`` of ``df`` as pipe-delimited UTF-8 text with a header, rows in ``order``.
-
-    A table proven to hold at most ``single_file_max_rows`` rows is written
-    as one file; a larger one as ordered part files written in parallel.
+def _field(column: Column, kind: str) -> Column:
+    """A value as it stands in the export: quoted only if it must be, NULL as nothing."""
+    text = F.date_format(column, "yyyy-MM-dd HH:mm:ss") if kind.startswith("timestamp") else column.cast("string")
+    if kind == "string":
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        text = F.when(text.rlike('[|"\\r\\n]'), quoted).otherwise(text)
+    return F.coalesce(text, F.lit(""))
+
+
+def csv_export(df: DataFrame, path: str, columns: list[str], order: list[str]) -> None:
+    """Write ``columns`` of ``df`` to one pipe-delimited UTF-8 file with a header and CRLF line ends, in ``order``.
+
+    One file needs one writer: the rows are sorted there, on disk if they
+    exceed its memory. Lines are built before that, in parallel.
     """
-    ordered = df.select(columns).orderBy(*order)
-    if fits_broadcast(df.select(columns[0]), single_file_max_rows):
-        ordered = ordered.coalesce(1)
-    ordered.write.mode("overwrite").options(**EXPORT_OPTIONS).csv(path)
+    kinds = dict(df.dtypes)
+    line = F.concat_ws("|", *[_field(F.col(c), kinds[c]) for c in columns])
+    rows = df.select(F.lit(1).alias("_part"), *[F.col(c).alias(f"_by_{c}") for c in order], line.alias("_line"))
+    header = df.sparkSession.range(1).select(
+        F.lit(0).alias("_part"), *[F.lit(None).cast(kinds[c]).alias(f"_by_{c}") for c in order], F.lit("|".join(columns)).alias("_line"))
+    ordered = header.unionByName(rows).repartition(1).sortWithinPartitions("_part", *[f"_by_{c}" for c in order])
+    ordered.select("_line").write.mode("overwrite").option("lineSep", "\r\n").text(path)
 
 
 def exported_lines(spark: SparkSession, path: str) -> DataFrame:

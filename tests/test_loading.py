@@ -83,3 +83,24 @@ def test_views_are_published(spark, small):
     assert len(counts) == 24
     assert counts["view_top_customers"] > 0
     assert spark.sql("SELECT COUNT(*) FROM view_revenue_category").collect()[0][0] == counts["view_revenue_category"]
+
+
+def test_a_long_quoted_field_is_too_long_and_a_header_alone_passes(spark):
+    long_name = '"' + "x" * 100_000 + '"'
+    rows = [("a/dim_store.csv", 1, "header"), ("b/dim_store.csv", 1, "header"),
+            ("a/dim_store.csv", 2, f"1|S000001|{long_name}|City|Province|Street|2024-01-01||1|1")]
+    lines = spark.createDataFrame(rows, "FilePath string, LineNo long, Line string")
+    assert [r.Reason for r in delimited.row_validate(lines).collect()] == ["too_long"]
+    gate = {r.FilePath: tuple(r)[1:] for r in delimited.file_gate(lines).collect()}
+    assert gate == {"a/dim_store.csv": (1, 1, 1.0, False), "b/dim_store.csv": (0, 0, 0.0, True)}
+
+
+def test_export_keeps_line_feeds_quotes_and_separators(spark):
+    values = ["a\nb", "c|d", 'e"f', " g ", "", None, "é\rh"]
+    path = shared_path(spark, "test_export", unique=True)
+    df = spark.createDataFrame(list(enumerate(values)), "id int, name string").repartition(5)
+    sinks.csv_export(df, path, ["id", "name"], ["id"])
+    files = spark.read.format("binaryFile").load(path).select("content").collect()
+    assert len(files) == 1
+    text = files[0].content.decode()
+    assert list(csv.reader(io.StringIO(text, newline=""), delimiter="|")) == [["id", "name"]] + [[str(i), v or ""] for i, v in enumerate(values)]
