@@ -97,3 +97,10 @@ def dashboard_promotions(mart: DataFrame) -> DataFrame:
         widget_rows("discount_effectiveness", reports.discount_effectiveness(mart), ["OrderType"], ["TotalOrders", "TotalRevenue"]),
         widget_rows("top_discounted_products", reports.top_discounted_products(mart), reports.PROD, ["TotalDiscount"]),
     ])
+
+
+def all_dashboards(mart: DataFrame) -> DataFrame:
+    """Every dashboard's rows, with the dashboard's name in ``Dashboard``."""
+    each = {"executive": dashboard_executive, "customer": dashboard_customer, "product": dashboard_product,
+            "store": dashboard_store, "time": dashboard_time, "promotions": dashboard_promotions}
+    return _union([build(mart).select(F.lit(name).alias("Dashboard"), "*") for name, build in each.items()])

@@ -98,7 +98,7 @@ def new_vs_returning(mart: DataFrame) -> DataFrame:
     )
     kind = F.when(F.col("_first") == F.col("_last"), F.lit("New")).otherwise(F.lit("Returning"))
     return per_customer.groupBy(kind.alias("CustomerType")).agg(
-        F.count("Customer_CustomerID").alias("CustomerCount"), F.sum("_rev").alias("TotalRevenue")
+        F.count("Customer_CustomerID").alias("CustomerCount"), F.sum("_rev").cast("decimal(28,2)").alias("TotalRevenue")
     )
 
 

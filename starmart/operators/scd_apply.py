@@ -81,7 +81,7 @@ def _fold_updates(state: Column, u: Column) -> Column:
         *[F.when(has_open, state[f]).otherwise(u[f]).alias(f) for f in FIXED],
         *[u[t].alias(t) for t in TRACKED],
     )
-    refusal = F.struct(u["UpdateID"].alias("UpdateID"), u["EffectiveDate"].alias("EffectiveDate"))
+    refusal = F.struct(*[u[c].alias(c) for c in REFUSED_COLUMNS], state["open_start"].alias("OpenStartDate"))
     return F.struct(
         (has_open | accept).alias("exists"),
         F.when(accept, u["EffectiveDate"]).otherwise(state["open_start"]).alias("open_start"),
@@ -95,7 +95,9 @@ def _fold_updates(state: Column, u: Column) -> Column:
 
 _ACCEPTED = "array<struct<StartDate:date,Version:int,Nickname:string,Gender:string,BirthYear:smallint," \
             "MembershipLevel:string,City:string,Province:string>>"
-_REFUSED = "array<struct<UpdateID:bigint,EffectiveDate:date>>"
+REFUSED_COLUMNS = ["UpdateID", "EffectiveDate", *ATTRIBUTES, "UpdatedAt"]
+_REFUSED = "array<struct<UpdateID:bigint,EffectiveDate:date,Nickname:string,Gender:string,BirthYear:smallint," \
+           "MembershipLevel:string,City:string,Province:string,UpdatedAt:timestamp_ntz,OpenStartDate:date>>"
 
 
 def scd2_merge(dim: DataFrame, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -164,7 +166,7 @@ def scd2_merge(dim: DataFrame, updates: DataFrame) -> tuple[DataFrame, DataFrame
     )
     snapshot = kept.unionByName(_new_versions(new_rows, dim))
     refused = folded.select("CustomerID", F.explode("_s.refused").alias("_r")).select(
-        "CustomerID", "_r.UpdateID", "_r.EffectiveDate"
+        "_r.UpdateID", "CustomerID", *[f"_r.{c}" for c in [*REFUSED_COLUMNS[1:], "OpenStartDate"]]
     )
     return snapshot, refused
 

@@ -107,3 +107,8 @@ def scd2_apply(spark: SparkSession, folder: str) -> DataFrame:
     out = _write_snapshot(snap, spark, "dim_customer_scd2")
     refused.write.parquet(shared_path(spark, "snapshots", "refused_updates", unique=True))
     return out
+
+
+def refused_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """The back-dated member updates that the type 2 merge refuses, with the start date each was held against."""
+    return scd_apply.scd2_merge(read_table(spark, folder, "dim_customer"), read_table(spark, folder, "member_updates"))[1]

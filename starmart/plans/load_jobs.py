@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import reports
-from starmart.operators.mart import mart_from_folder
-from starmart.schemas import DIM_CUSTOMER, DIM_PRODUCT, DIM_STORE, DM_SALES, FACT_SALES, STAR_TABLES
-from starmart.session import shared_path
+from starmart.operators.mart import calendar_dim, mart_from_folder
+from starmart.plans.reporting import stored_mart
+from starmart.schemas import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, DIM_STORE, DM_SALES, FACT_SALES, STAR_TABLES
+from starmart.session import lasting_path, shared_path
 from starmart.sources import delimited, sinks
 from starmart.sources.tables import read_table
 
@@ -28,8 +29,12 @@ def load_star_tables(lines: DataFrame, target: str, max_ratio: float = 0.1) -> D
 
 
 def star_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Bulk-load every file of the landing lines into fresh star tables; one status row per file."""
-    target = shared_path(spark, "star_load", unique=True)
+    """Bulk-load every file of the landing lines into the star tables; one status row per file.
+
+    Rows are appended to lasting tables if a folder for them is set (see
+    ``session.lasting_path``), else to new ones.
+    """
+    target = lasting_path(spark, "star")
     return load_star_tables(read_table(spark, folder, "load_lines"), target)
 
 
@@ -43,8 +48,7 @@ def row_validate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_reject_gate(spark: SparkSession, folder: str) -> DataFrame:
-    validated = delimited.validated_lines(read_table(spark, folder, "load_lines"))
-    return delimited.load_reject_gate(validated, max_ratio=0.1)
+    return delimited.file_gate(read_table(spark, folder, "load_lines"), max_ratio=0.1)
 
 
 def csv_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,7 +61,7 @@ def csv_export(spark: SparkSession, folder: str) -> DataFrame:
 def table_create(spark: SparkSession, folder: str, buckets: int | None = 8) -> DataFrame:
     """Create the ``star`` and ``datamart`` namespaces and typed tables from the star tables in ``folder``.
 
-    The four star tables are bucketed on their keys when ``buckets`` is set;
+    The calendar is generated. The five star tables are bucketed on their keys when ``buckets`` is set;
     the mart table is created empty. Returns one row per table with its row count.
     """
     root = shared_path(spark, "warehouse", unique=True)
@@ -66,8 +70,9 @@ def table_create(spark: SparkSession, folder: str, buckets: int | None = 8) -> D
     for spec in (FACT_SALES, DIM_CUSTOMER, DIM_PRODUCT, DIM_STORE):
         sinks.table_create(spark, "star", spec, f"{root}/star.db/{spec.name}", buckets,
                            data=read_table(spark, folder, spec.name))
+    sinks.table_create(spark, "star", DIM_DATE, f"{root}/star.db/dim_date", buckets, data=calendar_dim(spark))
     sinks.table_create(spark, "datamart", DM_SALES, f"{root}/datamart.db/dm_sales")
-    names = [("star", s.name) for s in (FACT_SALES, DIM_CUSTOMER, DIM_PRODUCT, DIM_STORE)] + [("datamart", "dm_sales")]
+    names = [("star", s.name) for s in (FACT_SALES, DIM_DATE, DIM_CUSTOMER, DIM_PRODUCT, DIM_STORE)] + [("datamart", "dm_sales")]
     parts = [
         spark.table(f"`{db}`.`{t}`").select(
             F.lit(db).alias("Database"), F.lit(t).alias("TableName"), F.count(F.lit(1)).alias("RowCount")
@@ -95,4 +100,4 @@ def table_append(spark: SparkSession, folder: str) -> DataFrame:
 
 def view_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the 24 reports over the mart as ``view_<name>`` and count what each returns."""
-    return sinks.view_publish(spark, mart_from_folder(spark, folder), reports.REPORTS)
+    return sinks.view_publish(spark, stored_mart(mart_from_folder(spark, folder)), reports.REPORTS)

@@ -26,6 +26,13 @@ def sales_mart(spark: SparkSession, folder: str) -> DataFrame:
     return write_mart(mart(spark, folder), shared_path(spark, "datamart", "dm_sales"))
 
 
+def stored_mart(rows: DataFrame) -> DataFrame:
+    """Mart rows written once, for results that go over them several times."""
+    path = shared_path(rows.sparkSession, "datamart", "selection", unique=True)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def top_customers(spark: SparkSession, folder: str) -> DataFrame:
     return reports.top_customers(mart(spark, folder))
 
@@ -175,27 +182,27 @@ def sales_crosstab(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dashboard_executive(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboards.dashboard_executive(mart(spark, folder))
+    return dashboards.dashboard_executive(stored_mart(mart(spark, folder)))
 
 
 def dashboard_customer(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboards.dashboard_customer(mart(spark, folder))
+    return dashboards.dashboard_customer(stored_mart(mart(spark, folder)))
 
 
 def dashboard_product(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboards.dashboard_product(mart(spark, folder))
+    return dashboards.dashboard_product(stored_mart(mart(spark, folder)))
 
 
 def dashboard_store(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboards.dashboard_store(mart(spark, folder))
+    return dashboards.dashboard_store(stored_mart(mart(spark, folder)))
 
 
 def dashboard_time(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboards.dashboard_time(mart(spark, folder))
+    return dashboards.dashboard_time(stored_mart(mart(spark, folder)))
 
 
 def dashboard_promotions(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboards.dashboard_promotions(mart(spark, folder))
+    return dashboards.dashboard_promotions(stored_mart(mart(spark, folder)))
 
 
 def approx_store_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -237,3 +244,8 @@ def cross_filter(spark: SparkSession, folder: str) -> DataFrame:
     m = mart(spark, folder)
     picked = filters.top_groups(reports.revenue_category(m), "Product_Category", "TotalRevenue", 2)
     return filters.cross_filter(m, picked, ["Product_Category"])
+
+
+def dashboard_filtered(spark: SparkSession, folder: str) -> DataFrame:
+    """All six dashboards over the sales that pass the global filters, so that widgets can be held against their reports."""
+    return dashboards.all_dashboards(stored_mart(global_filter(spark, folder)))

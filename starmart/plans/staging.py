@@ -18,7 +18,7 @@ from starmart.functions.calendar import date_key
 from starmart.functions.pricing import sale_total
 from starmart.functions.text import business_id, versioned_store_name
 from starmart.operators.asof import asof_join
-from starmart.operators.joins import DEFAULT_BROADCAST_MAX_ROWS, fits_broadcast
+from starmart.session import shared_path
 from starmart.sources.tables import Star, read_table
 
 # Value lists of the cafe domain, in their natural order.
@@ -54,10 +54,9 @@ def _versions(df: DataFrame, key: str) -> DataFrame:
 
 
 def _places(spark_nation: DataFrame, region: DataFrame) -> DataFrame:
-    places = spark_nation.join(region, spark_nation.n_regionkey == region.r_regionkey).select(
+    return spark_nation.join(region, spark_nation.n_regionkey == region.r_regionkey).select(
         F.col("n_nationkey").alias("_nk"), F.col("n_name").alias("_city"), F.col("r_name").alias("_province")
     )
-    return F.broadcast(places) if fits_broadcast(places, DEFAULT_BROADCAST_MAX_ROWS) else places
 
 
 def staging_to_star(customer: DataFrame, part: DataFrame, supplier: DataFrame, orders: DataFrame,
@@ -144,7 +143,10 @@ def staging_to_star(customer: DataFrame, part: DataFrame, supplier: DataFrame, o
 
 
 def staging_to_star_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The priced sales of the cafe star built from the order tables in ``folder``."""
+    """Build the cafe star from the order tables in ``folder``, write its four tables and return the sales."""
     t = {n: read_table(spark, folder, n) for n in ("customer", "part", "supplier", "orders", "lineitem", "nation", "region")}
     star = staging_to_star(t["customer"], t["part"], t["supplier"], t["orders"], t["lineitem"], t["nation"], t["region"])
-    return star.fact_sales
+    root = shared_path(spark, "staged_star", unique=True)
+    for name, table in vars(star).items():
+        table.write.parquet(f"{root}/{name}.parquet")
+    return read_table(spark, root, "fact_sales")

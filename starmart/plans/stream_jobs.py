@@ -5,14 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators.mart import read_mart
-from starmart.session import shared_path
+from starmart.session import lasting_path
 from starmart.sources.tables import read_star
 from starmart.streaming.incremental import fact_stream, incremental_mart as start_incremental_mart
 
 
 def incremental_mart(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the stored fact rows into a new mart table with a checkpoint, then read the table back."""
-    root = shared_path(spark, "incremental_mart", unique=True)
+    """Add the fact rows that have arrived since the last run to the mart table, then read the table back.
+
+    With a folder for lasting tables set (see ``session.lasting_path``) the
+    table and its progress carry over from session to session.
+    """
+    root = lasting_path(spark, "incremental_mart")
     query = start_incremental_mart(
         fact_stream(spark, f"{folder.rstrip('/')}/fact_sales*.parquet"),
         read_star(spark, folder),

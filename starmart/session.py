@@ -14,6 +14,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+#: Session setting that names the folder of tables that outlive a session, apart from checkpoints.
+TABLES_SETTING = "spark.starmart.tables.dir"
+
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -45,6 +48,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
+    elif not sc.master.startswith("local["):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all machines of the cluster share")
     else:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="starmart-ckpt-"))
     return sc.getCheckpointDir()
@@ -60,6 +65,16 @@ def shared_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     return path
 
 
+def lasting_path(spark: SparkSession, name: str) -> str:
+    """Where a table lives that later sessions go on with.
+
+    That is ``name`` in the folder named by the session's ``TABLES_SETTING``.
+    Without that setting the table gets a new place for this run alone.
+    """
+    base = spark.conf.get(TABLES_SETTING, None)
+    return f"{base.rstrip('/')}/{name}" if base else shared_path(spark, name, unique=True)
+
+
 def local_dir(path: str) -> str:
     """Strip a ``file:`` scheme so Python code can read a local path."""
     if path.startswith("file:"):

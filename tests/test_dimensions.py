@@ -117,3 +117,13 @@ def test_product_variants_cover_every_size(spark, small):
     sizes = read_table(spark, small, "size_prices").select("Size").distinct().count()
     assert variants.count() == menu * sizes
     assert variants.filter(F.col("ProductID") == "P001-S").count() == 1
+
+
+def test_refused_updates_keep_their_columns(spark, odd):
+    from starmart.plans import dimension_jobs
+
+    refused = dimension_jobs.refused_updates(spark, odd)
+    assert refused.columns == ["UpdateID", "CustomerID", "EffectiveDate", "Nickname", "Gender", "BirthYear",
+                               "MembershipLevel", "City", "Province", "UpdatedAt", "OpenStartDate"]
+    rows = refused.collect()
+    assert rows and all(r.EffectiveDate <= r.OpenStartDate for r in rows)

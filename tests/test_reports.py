@@ -153,13 +153,16 @@ def test_forecast_equals_a_brute_force_profile(spark, small):
     got = {(r[0], r[1], r[2]): r[3] for r in reporting.demand_forecast(spark, small).collect()}
     pdf = mart.select("Store_StoreID", "Date_FullDate", "Sales_TransactionTime", "Sales_SalesID").toPandas()
     last = pdf["Date_FullDate"].max()
-    recent = pdf[(pdf["Date_FullDate"] > last - dt.timedelta(days=56)) & pdf["Store_StoreID"].notna()
+    weeks = (last - pdf["Date_FullDate"].min()).days // 7 + 1
+    weight = lambda weeks_ago: 0.5 ** (weeks_ago / 6)
+    recent = pdf[pdf["Date_FullDate"].notna() & pdf["Store_StoreID"].notna()
                  & pdf["Sales_TransactionTime"].notna() & pdf["Sales_SalesID"].notna()]
     for (store, day, hour), value in list(got.items())[:50]:
         same = recent[(recent["Store_StoreID"] == store)
                       & (recent["Date_FullDate"].map(lambda d: d.weekday()) == day.weekday())
                       & (recent["Sales_TransactionTime"].dt.hour == hour)]
-        assert value == pytest.approx(len(same) / 8.0)
+        assert value == pytest.approx(
+            sum(weight((last - d).days // 7) for d in same["Date_FullDate"]) / sum(map(weight, range(weeks))))
 
 
 def test_customer_segments_cover_every_customer(spark, small):
@@ -167,3 +170,14 @@ def test_customer_segments_cover_every_customer(spark, small):
     ids = reporting.mart(spark, small).filter(F.col("Customer_CustomerID").isNotNull()).select("Customer_CustomerID").distinct()
     assert seg.count() == ids.count()
     assert set(r[0] for r in seg.select("Segment").distinct().collect()) <= {0, 1, 2, 3}
+
+
+def test_new_vs_returning_keeps_money_at_its_width(spark, small):
+    assert dict(reporting.new_vs_returning(spark, small).dtypes)["TotalRevenue"] == "decimal(28,2)"
+
+
+def test_filtered_dashboards_hold_their_reports(spark, small):
+    rows = reporting.dashboard_filtered(spark, small).collect()
+    assert {r.Dashboard for r in rows} == {"executive", "customer", "product", "store", "time", "promotions"}
+    orders = [r.value for r in rows if r.widget == "kpi_summary" and r.metric == "TotalOrders"]
+    assert orders == [reporting.global_filter(spark, small).count()]

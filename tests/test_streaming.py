@@ -64,3 +64,23 @@ def test_late_sales_threshold(spark, odd):
 
     late = late_sales(read_table(spark, odd, "pos_transactions"))
     assert late.filter(F.col("DelaySeconds") <= 7200).count() == 0
+
+
+def test_the_mart_job_goes_on_where_the_last_run_stopped(spark, odd):
+    from starmart.plans import reporting, stream_jobs
+    from starmart.session import TABLES_SETTING
+
+    folder = shared_path(spark, "test_arrivals", unique=True)
+    star = read_star(spark, odd)
+    for name in ("dim_customer", "dim_product", "dim_store"):
+        getattr(star, name).write.parquet(f"{folder}/{name}.parquet")
+    late = F.pmod(F.hash("SalesID"), F.lit(3)) == 0
+    spark.conf.set(TABLES_SETTING, shared_path(spark, "test_tables", unique=True))
+    try:
+        for arrived in (~late, late):
+            star.fact_sales.filter(arrived).write.mode("append").parquet(f"{folder}/fact_sales.parquet")
+            got, want = stream_jobs.incremental_mart(spark, folder), reporting.mart(spark, folder)
+            assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+        assert stream_jobs.incremental_mart(spark, folder).count() == want.count()
+    finally:
+        spark.conf.unset(TABLES_SETTING)
