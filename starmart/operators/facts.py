@@ -27,17 +27,39 @@ def pos_dedup(pos: DataFrame) -> DataFrame:
     """One row per (ReceiptID, LineNo): all columns of the copy that arrived first.
 
     A grouped ``min_by`` (partial aggregation on each partition), ordered by
-    arrival and then every other column so that ties pick the same copy on
-    every run.
+    arrival and then every other column, NULL last, so that ties pick the
+    same copy on every run.
     """
     cols = pos.columns
     order = ["ReceivedAt"] + [c for c in cols if c != "ReceivedAt"]
     first = pos.groupBy(*LINE_KEY).agg(
-        F.min_by(F.struct(*[F.col(c) for c in cols]), F.struct(*[F.col(c) for c in order])).alias("_c")
+        F.min_by(F.struct(*[F.col(c) for c in cols]), F.struct(*[part for c in order for part in (F.col(c).isNull(), F.col(c))])).alias("_c")
     )
     return first.select("_c.*")
 
 
+def product_pairs(pos: DataFrame) -> DataFrame:
+    """Products bought together on one receipt: baskets with both, support, confidence both ways and lift.
+
+    A basket is the set of products on a receipt's counted lines with a
+    quantity of at least one, so it never exceeds the menu. Baskets are reduced
+    to pairs where they lie; only counts per pair are shuffled on.
+    """
+    baskets = pos_dedup(pos).filter("Quantity >= 1 AND ProductID IS NOT NULL").groupBy("ReceiptID").agg(
+        F.array_sort(F.collect_set("ProductID")).alias("_items"))
+    total = baskets.select(F.count("*").cast("double")).scalar()
+    single = baskets.select(F.explode("_items").alias("_item")).groupBy("_item").agg(F.count("*").cast("double").alias("_with"))
+    pairs = baskets.select("_items", F.posexplode("_items").alias("_at", "ProductA")).select(
+        "ProductA", F.explode(F.slice("_items", F.col("_at") + 2, F.size("_items"))).alias("ProductB"),
+    ).groupBy("ProductA", "ProductB").agg(F.count("*").alias("Baskets"))
+    for side in ("A", "B"):
+        pairs = pairs.join(single.select(F.col("_item").alias(f"Product{side}"), F.col("_with").alias(f"_{side}")), f"Product{side}")
+    return pairs.select(
+        "ProductA", "ProductB", "Baskets", (F.col("Baskets") / total).alias("Support"),
+        (F.col("Baskets") / F.col("_A")).alias("ConfidenceAB"), (F.col("Baskets") / F.col("_B")).alias("ConfidenceBA"),
+        (F.col("Baskets") / total / (F.col("_A") / total * (F.col("_B") / total))).alias("Lift"))
+
+
 def scd2_asof_join(pos: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Every POS line (copies included) with the customer version valid on its sale date."""
     lines = pos.select("ReceiptID", "LineNo", "CustomerID", F.to_date("TransactionTime").alias("SaleDate"))

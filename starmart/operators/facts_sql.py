@@ -10,9 +10,9 @@ from __future__ import annotations
 _DEDUP = """
 lines AS (
     SELECT * EXCLUDE (rn) FROM (
-        SELECT *, ROW_NUMBER() OVER (PARTITION BY ReceiptID, LineNo ORDER BY ReceivedAt, ReceiptID, LineNo, StoreID NULLS FIRST, CustomerID NULLS FIRST,
-                 ProductID NULLS FIRST, TransactionTime NULLS FIRST, Quantity NULLS FIRST, DiscountAmount NULLS FIRST,
-                 PaymentMethod NULLS FIRST, OrderChannel NULLS FIRST, OrderStatus NULLS FIRST) AS rn
+        SELECT *, ROW_NUMBER() OVER (PARTITION BY ReceiptID, LineNo ORDER BY ReceivedAt, ReceiptID, LineNo, StoreID NULLS LAST, CustomerID NULLS LAST,
+                 ProductID NULLS LAST, TransactionTime NULLS LAST, Quantity NULLS LAST, DiscountAmount NULLS LAST,
+                 PaymentMethod NULLS LAST, OrderChannel NULLS LAST, OrderStatus NULLS LAST) AS rn
         FROM pos_transactions) t
     WHERE rn = 1
 )"""
@@ -105,6 +105,16 @@ FACT_KEY_AUDIT = (
     + "\nUNION ALL" + _audit("store", "dim_store", "StoreKey")
 )
 
+PRODUCT_PAIRS = "WITH" + _DEDUP + """,
+items AS (SELECT DISTINCT ReceiptID, ProductID FROM lines WHERE Quantity >= 1 AND ProductID IS NOT NULL),
+total AS (SELECT CAST(COUNT(DISTINCT ReceiptID) AS DOUBLE) AS n FROM items),
+single AS (SELECT ProductID, COUNT(*) AS k FROM items GROUP BY ProductID),
+pairs AS (SELECT a.ProductID AS ProductA, b.ProductID AS ProductB, COUNT(*) AS Baskets
+          FROM items a JOIN items b ON a.ReceiptID = b.ReceiptID AND a.ProductID < b.ProductID GROUP BY ALL)
+SELECT ProductA, ProductB, Baskets, Baskets / n AS Support, Baskets / CAST(a.k AS DOUBLE) AS ConfidenceAB,
+       Baskets / CAST(b.k AS DOUBLE) AS ConfidenceBA, Baskets / n / ((a.k / n) * (b.k / n)) AS Lift
+FROM pairs JOIN single a ON a.ProductID = ProductA JOIN single b ON b.ProductID = ProductB, total"""
+
 FACTS_SQL: dict[str, str] = {
     "fact_build": FACT_BUILD,
     "unresolved_sales": UNRESOLVED_SALES,
@@ -113,4 +123,5 @@ FACTS_SQL: dict[str, str] = {
     "sale_pricing": SALE_PRICING,
     "late_sales": LATE_SALES,
     "fact_key_audit": FACT_KEY_AUDIT,
+    "product_pairs": PRODUCT_PAIRS,
 }

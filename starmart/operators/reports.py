@@ -102,6 +102,24 @@ def new_vs_returning(mart: DataFrame) -> DataFrame:
     )
 
 
+def customer_cohorts(mart: DataFrame) -> DataFrame:
+    """Per month of first purchase and month since: cohort size, customers who bought again, their share and revenue.
+
+    Rows without a customer or a date are left out. Sales are first reduced to
+    one row per customer and month.
+    """
+    monthly = mart.filter(F.col("Customer_CustomerID").isNotNull() & F.col("Date_FullDate").isNotNull()).groupBy(
+        "Customer_CustomerID", F.trunc("Date_FullDate", "month").alias("_month")).agg(F.sum("Sales_TotalAmount").alias("_revenue"))
+    first = monthly.groupBy("Customer_CustomerID").agg(F.min("_month").alias("CohortMonth"))
+    cells = monthly.join(first, "Customer_CustomerID").groupBy(
+        "CohortMonth", F.months_between("_month", "CohortMonth").cast("int").alias("MonthsSince")).agg(
+        F.count("*").alias("ActiveCustomers"), F.sum("_revenue").cast("decimal(28,2)").alias("Revenue"))
+    sizes = first.groupBy("CohortMonth").agg(F.count("*").alias("CohortSize"))
+    return cells.join(sizes, "CohortMonth").select(
+        "CohortMonth", "MonthsSince", "CohortSize", "ActiveCustomers",
+        (100 * F.col("ActiveCustomers") / F.col("CohortSize")).alias("RetentionPct"), "Revenue")
+
+
 def top_products(mart: DataFrame) -> DataFrame:
     """Revenue and orders of every product variant (unsorted)."""
     return mart.groupBy(*PROD).agg(revenue(), orders())

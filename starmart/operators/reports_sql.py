@@ -99,6 +99,15 @@ FROM (SELECT Customer_CustomerID, MIN(Date_FullDate) AS first_day, MAX(Date_Full
       FROM mart GROUP BY Customer_CustomerID) t
 GROUP BY 1""")
 
+CUSTOMER_COHORTS = _over_mart("""
+SELECT CohortMonth, CAST(date_diff('month', CohortMonth, Date_FullDate) AS INTEGER) AS MonthsSince, ANY_VALUE(CohortSize) AS CohortSize,
+       COUNT(DISTINCT Customer_CustomerID) AS ActiveCustomers,
+       100.0 * COUNT(DISTINCT Customer_CustomerID) / ANY_VALUE(CohortSize) AS RetentionPct, SUM(Sales_TotalAmount) AS Revenue
+FROM (SELECT *, COUNT(DISTINCT Customer_CustomerID) OVER (PARTITION BY CohortMonth) AS CohortSize
+      FROM (SELECT *, CAST(date_trunc('month', MIN(Date_FullDate) OVER (PARTITION BY Customer_CustomerID)) AS DATE) AS CohortMonth
+            FROM mart WHERE Customer_CustomerID IS NOT NULL AND Date_FullDate IS NOT NULL) m) t
+GROUP BY 1, 2""")
+
 MONTHLY_REPEAT_ORDERS = _over_mart("""
 SELECT Date_Year, Date_Month, Customer_CustomerID, COUNT(Sales_SalesID) AS OrdersThisMonth
 FROM mart GROUP BY Date_Year, Date_Month, Customer_CustomerID HAVING COUNT(Sales_SalesID) > 1""")
@@ -267,6 +276,7 @@ WHERE upper(trim(m.Store_StoreID)) IN (
 REPORT_SQL: dict[str, str] = {
     "sales_mart": SALES_MART,
     "top_customers": TOP_CUSTOMERS,
+    "customer_cohorts": CUSTOMER_COHORTS,
     "avg_order_value": AVG_ORDER_VALUE,
     "customer_gender": CUSTOMER_GENDER,
     "membership_revenue": MEMBERSHIP_REVENUE,

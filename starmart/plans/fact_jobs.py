@@ -66,3 +66,8 @@ def pos_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_sales(spark: SparkSession, folder: str) -> DataFrame:
     return facts.late_sales(read_table(spark, folder, "pos_transactions"), max_delay_seconds=7200)
+
+
+def product_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Products that customers buy together, to plan combo offers."""
+    return facts.product_pairs(read_table(spark, folder, "pos_transactions"))

@@ -246,6 +246,11 @@ def cross_filter(spark: SparkSession, folder: str) -> DataFrame:
     return filters.cross_filter(m, picked, ["Product_Category"])
 
 
+def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each month's new customers buy again in later months, and what they spend."""
+    return reports.customer_cohorts(mart(spark, folder))
+
+
 def dashboard_filtered(spark: SparkSession, folder: str) -> DataFrame:
     """All six dashboards over the sales that pass the global filters, so that widgets can be held against their reports."""
     return dashboards.all_dashboards(stored_mart(global_filter(spark, folder)))
