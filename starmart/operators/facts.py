@@ -19,6 +19,7 @@ from starmart.functions.calendar import date_key
 from starmart.functions.pricing import sale_total
 from starmart.functions.time import ntz_micros
 from starmart.operators.asof import asof_join, winning_periods
+from starmart.operators.joins import lookup_join
 
 LINE_KEY = ["ReceiptID", "LineNo"]
 
@@ -74,7 +75,8 @@ def resolve_lines(pos: DataFrame, dim_customer: DataFrame, dim_store: DataFrame,
     lines = asof_join(lines, dim_customer, "CustomerID", "_day", "CustomerID", "CustomerKey", ["CustomerKey"], "c_")
     lines = asof_join(lines, dim_store, "StoreID", "_day", "StoreID", "StoreKey", ["StoreKey"], "s_")
     lines = asof_join(lines, dim_product, "ProductID", "_day", "ProductID", "ProductKey", ["ProductKey", "Price"], "p_")
-    return lines
+    # A sale needs a price, so a product version without one doesn't resolve its line.
+    return lines.withColumn("p_ProductKey", F.when(F.col("p_Price").isNotNull(), F.col("p_ProductKey")))
 
 
 def facts_from_resolved(resolved: DataFrame) -> DataFrame:
@@ -125,6 +127,24 @@ def unresolved_sales(pos: DataFrame, dim_customer: DataFrame, dim_store: DataFra
     return unresolved_from_resolved(resolve_lines(pos, dim_customer, dim_store, dim_product))
 
 
+def repointed_sales(fact: DataFrame, dims: dict[str, tuple[str, DataFrame, DataFrame]]) -> DataFrame:
+    """Sales whose dimension keys name the version valid on their day; all other columns stay.
+
+    ``dims`` gives per key column the business ID's column, the dimension as
+    stored and the same dimension mended (``scd.mended_history``). A key that
+    several IDs share stands for the smallest. A key stays as it is if it is
+    unknown, the sale has no real date, or no version covers that date.
+    """
+    sales = fact.withColumn("_day", F.try_to_date(F.col("DateKey").cast("string"), "yyyyMMdd"))
+    for key, (business_id, stored, mended) in dims.items():
+        owners = stored.filter(F.col(business_id).isNotNull() & F.col("StartDate").isNotNull()).groupBy(
+            F.col(key).alias("_old")).agg(F.min(business_id).alias("_id"))
+        sales = lookup_join(sales, owners, [key], ["_old"])
+        sales = asof_join(sales, mended, "_id", "_day", business_id, key, [key], "valid_")
+        sales = sales.withColumn(key, F.coalesce(f"valid_{key}", key)).drop("_old", "_id", f"valid_{key}")
+    return sales.select(fact.columns)
+
+
 def sale_pricing(fact: DataFrame) -> DataFrame:
     """Each sale's total recomputed from quantity, unit price and discount, floored at zero."""
     return fact.select(

@@ -34,7 +34,7 @@ def _asof(alias: str, dim: str, bk: str, key: str, extra: str = "") -> str:
 _RESOLVED = "WITH" + _DEDUP + "," + _asof("c", "dim_customer", "CustomerID", "CustomerKey") + "," + _asof(
     "s", "dim_store", "StoreID", "StoreKey") + "," + _asof("p", "dim_product", "ProductID", "ProductKey", ", Price") + """,
 resolved AS (
-    SELECT l.*, c.CustomerKey, s.StoreKey, p.ProductKey, p.Price
+    SELECT l.*, c.CustomerKey, s.StoreKey, CASE WHEN p.Price IS NOT NULL THEN p.ProductKey END AS ProductKey, p.Price
     FROM lines l
     LEFT JOIN c ON c.ReceiptID = l.ReceiptID AND c.LineNo = l.LineNo
     LEFT JOIN s ON s.ReceiptID = l.ReceiptID AND s.LineNo = l.LineNo
@@ -115,6 +115,37 @@ SELECT ProductA, ProductB, Baskets, Baskets / n AS Support, Baskets / CAST(a.k A
        Baskets / CAST(b.k AS DOUBLE) AS ConfidenceBA, Baskets / n / ((a.k / n) * (b.k / n)) AS Lift
 FROM pairs JOIN single a ON a.ProductID = ProductA JOIN single b ON b.ProductID = ProductB, total"""
 
+
+def _mended(alias: str, dim: str, bk: str, key: str) -> str:
+    return f"""
+{alias}_starts AS (
+    SELECT {bk} AS id, StartDate, MAX({key}) AS new_key FROM {dim} WHERE {bk} IS NOT NULL AND StartDate IS NOT NULL GROUP BY ALL
+),
+{alias}_periods AS (
+    SELECT *, LEAD(StartDate) OVER (PARTITION BY id ORDER BY StartDate) AS next_start FROM {alias}_starts
+),
+{alias}_owners AS (
+    SELECT {key} AS old_key, MIN({bk}) AS id FROM {dim} WHERE {bk} IS NOT NULL AND StartDate IS NOT NULL GROUP BY ALL
+),
+{alias} AS (
+    SELECT o.old_key, p.* FROM {alias}_owners o JOIN {alias}_periods p ON p.id = o.id
+)"""
+
+
+def _covers(alias: str, key: str) -> str:
+    return f"""
+LEFT JOIN {alias} ON {alias}.old_key = f.{key} AND {alias}.StartDate <= f.day AND ({alias}.next_start IS NULL OR f.day < {alias}.next_start)"""
+
+
+STAR_REPAIR = "WITH" + ",".join([
+    _mended("c", "dim_customer", "CustomerID", "CustomerKey"), _mended("p", "dim_product", "ProductID", "ProductKey"),
+    _mended("s", "dim_store", "StoreID", "StoreKey")]) + """,
+f AS (SELECT *, CAST(try_strptime(CAST(DateKey AS VARCHAR), '%Y%m%d') AS DATE) AS day FROM fact_sales)
+SELECT SalesID, DateKey, COALESCE(c.new_key, f.CustomerKey) AS CustomerKey, COALESCE(p.new_key, f.ProductKey) AS ProductKey,
+       COALESCE(s.new_key, f.StoreKey) AS StoreKey, Quantity, UnitPrice, DiscountAmount, TotalAmount,
+       PaymentMethod, OrderChannel, OrderStatus, TransactionTime
+FROM f""" + _covers("c", "CustomerKey") + _covers("p", "ProductKey") + _covers("s", "StoreKey")
+
 FACTS_SQL: dict[str, str] = {
     "fact_build": FACT_BUILD,
     "unresolved_sales": UNRESOLVED_SALES,

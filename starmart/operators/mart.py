@@ -6,10 +6,8 @@ surrogate keys) with no date or current-version test. A sale whose key
 matches nothing keeps NULL attributes; a key matching k dimension rows gives
 k mart rows, as a plain left join does.
 
-Plan shape: the calendar is generated (29,585 rows for 2020..2100) and is
-always broadcast. Spark broadcasts each dimension or shuffles both sides, by
-measured size (``joins.lookup_join``); the fact table is scanned once either
-way.
+Plan shape: Spark broadcasts each dimension or shuffles both sides, by measured
+size (``joins.lookup_join``); the fact table is scanned once either way.
 """
 
 from __future__ import annotations
@@ -28,7 +26,7 @@ from starmart.functions.calendar import (
     weekday_name,
 )
 from starmart.operators.joins import lookup_join
-from starmart.schemas import FACT_SALES, MART_COLUMNS, MART_SIDES
+from starmart.schemas import DM_SALES, FACT_SALES, MART_COLUMNS, MART_SIDES
 from starmart.sources.tables import Star
 
 CALENDAR_START = "2020-01-01"
@@ -73,11 +71,7 @@ def sales_mart(star: Star, calendar: DataFrame) -> DataFrame:
     dims = {"Date": calendar, "Customer": star.dim_customer, "Product": star.dim_product, "Store": star.dim_store}
     for prefix, key, columns in MART_SIDES:
         side = dims[prefix].select(F.col(key).alias(f"_{prefix}_key"), *[F.col(c).alias(f"{prefix}_{c}") for c in columns])
-        if prefix == "Date":
-            # The calendar is generated here, so its size is known: always broadcast.
-            mart = mart.join(F.broadcast(side), F.col(f"Sales_{key}") == F.col(f"_{prefix}_key"), "left")
-        else:
-            mart = lookup_join(mart, side, [f"Sales_{key}"], [f"_{prefix}_key"])
+        mart = lookup_join(mart, side, [f"Sales_{key}"], [f"_{prefix}_key"])
     return mart.select(MART_COLUMNS)
 
 
@@ -89,17 +83,14 @@ def mart_from_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_mart(mart: DataFrame, path: str) -> DataFrame:
-    """Write the mart to ``path`` as Parquet partitioned by ``Date_Year``, replacing an older build.
+    """Write the mart to ``path``, a new folder, as Parquet partitioned by ``Date_Year``, and read it back.
 
-    Partitioning by year lets date filters prune whole folders. The table is
-    read back with the mart's column order.
+    Partitioning by year lets date filters prune whole folders.
     """
-    mart.write.mode("overwrite").partitionBy("Date_Year").parquet(path)
+    mart.write.partitionBy("Date_Year").parquet(path)
     return read_mart(mart.sparkSession, path)
 
 
 def read_mart(spark: SparkSession, path: str) -> DataFrame:
     """A mart written by ``write_mart``, with its columns in mart order."""
-    return spark.read.parquet(path).select(
-        *[F.col(c).cast("smallint").alias(c) if c == "Date_Year" else F.col(c) for c in MART_COLUMNS]
-    )
+    return spark.read.schema(DM_SALES.struct()).parquet(path).select(MART_COLUMNS)

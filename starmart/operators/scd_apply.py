@@ -1,4 +1,4 @@
-"""Applying a customer change feed to an existing dimension as SCD type 0, 1 or 2.
+"""Applying a change feed to an existing dimension as SCD type 0, 1 or 2.
 
 Parquet tables have no MERGE, so each function returns a new snapshot;
 the jobs write it to a new location. Existing surrogate keys never change
@@ -14,6 +14,8 @@ customer's own updates (a change feed per member), never the fact table.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,13 +29,29 @@ DIM_COLUMNS = ["CustomerKey", "CustomerID", *ATTRIBUTES, "StartDate", "EndDate",
 UPDATE_ORDER = ["EffectiveDate", "UpdatedAt", "UpdateID"]
 
 
-def _max_key(dim: DataFrame) -> Column:
-    return dim.select(F.coalesce(F.max("CustomerKey"), F.lit(0)).cast("long")).scalar()
+@dataclass(frozen=True)
+class Versioned:
+    """What the type 2 merge needs to know of a dimension: its keys, and which attributes open a version when they change."""
+
+    key: str
+    business_id: str
+    fixed: tuple[str, ...]
+    tracked: tuple[str, ...]
+
+    @property
+    def attributes(self) -> list[str]:
+        return [*self.fixed, *self.tracked]
+
 
+CUSTOMERS = Versioned("CustomerKey", "CustomerID", tuple(FIXED), tuple(TRACKED))
+STORES = Versioned("StoreKey", "StoreID", (), ("StoreName", "City", "Province", "Address"))
+PRODUCTS = Versioned("ProductKey", "ProductID", ("ProductName", "Category", "Size"), ("Price",))
 
-def _new_versions(rows: DataFrame, dim: DataFrame) -> DataFrame:
-    """Give new version rows keys above every existing key, dense in (CustomerID, StartDate) order."""
-    return surrogate_keys(rows, ["CustomerID", "StartDate"], _max_key(dim), "CustomerKey").select(DIM_COLUMNS)
+
+def _new_versions(rows: DataFrame, dim: DataFrame, of: Versioned) -> DataFrame:
+    """Give new version rows keys above every existing key, dense in order of business ID and start."""
+    largest = dim.select(F.coalesce(F.max(of.key), F.lit(0)).cast("long")).scalar()
+    return surrogate_keys(rows, [of.business_id, "StartDate"], largest, of.key)
 
 
 def scd0_apply(dim: DataFrame, updates: DataFrame) -> DataFrame:
@@ -50,7 +68,7 @@ def scd0_apply(dim: DataFrame, updates: DataFrame) -> DataFrame:
         F.lit(1).cast("tinyint").alias("IsCurrent"),
         F.lit(1).cast("int").alias("Version"),
     )
-    return dim.select(DIM_COLUMNS).unionByName(_new_versions(rows, dim))
+    return dim.select(DIM_COLUMNS).unionByName(_new_versions(rows, dim, CUSTOMERS).select(DIM_COLUMNS))
 
 
 def scd1_apply(dim: DataFrame, updates: DataFrame) -> DataFrame:
@@ -65,112 +83,128 @@ def scd1_apply(dim: DataFrame, updates: DataFrame) -> DataFrame:
     return merged.select("CustomerID", *[pick[a].alias(a) for a in ATTRIBUTES])
 
 
-def _fold_updates(state: Column, u: Column) -> Column:
+def _fold_updates(state: Column, u: Column, of: Versioned, reported: list[str]) -> Column:
     """One step of the type 2 merge: refuse, ignore or accept update ``u``."""
     has_open = state["exists"]
     # An open version without a start date refuses nothing (the comparison is unknown).
     refused = has_open & F.coalesce(u["EffectiveDate"] <= state["open_start"], F.lit(False))
     same = has_open
-    for t in TRACKED:
+    for t in of.tracked:
         same = same & u[t].eqNullSafe(state[t])
     accept = ~refused & ~same
     version = F.when(has_open, state["version"] + 1).otherwise(F.lit(1))
     new_row = F.struct(
         u["EffectiveDate"].alias("StartDate"),
         version.cast("int").alias("Version"),
-        *[F.when(has_open, state[f]).otherwise(u[f]).alias(f) for f in FIXED],
-        *[u[t].alias(t) for t in TRACKED],
+        *[F.when(has_open, state[f]).otherwise(u[f]).alias(f) for f in of.fixed],
+        *[u[t].alias(t) for t in of.tracked],
     )
-    refusal = F.struct(*[u[c].alias(c) for c in REFUSED_COLUMNS], state["open_start"].alias("OpenStartDate"))
+    refusal = F.struct(*[u[c].alias(c) for c in reported], state["open_start"].alias("OpenStartDate"))
     return F.struct(
         (has_open | accept).alias("exists"),
         F.when(accept, u["EffectiveDate"]).otherwise(state["open_start"]).alias("open_start"),
         F.when(accept, version).otherwise(state["version"]).cast("int").alias("version"),
-        *[F.when(accept & ~has_open, u[f]).otherwise(state[f]).alias(f) for f in FIXED],
-        *[F.when(accept, u[t]).otherwise(state[t]).alias(t) for t in TRACKED],
+        *[F.when(accept & ~has_open, u[f]).otherwise(state[f]).alias(f) for f in of.fixed],
+        *[F.when(accept, u[t]).otherwise(state[t]).alias(t) for t in of.tracked],
         F.when(accept, F.concat(state["accepted"], F.array(new_row))).otherwise(state["accepted"]).alias("accepted"),
         F.when(refused, F.concat(state["refused"], F.array(refusal))).otherwise(state["refused"]).alias("refused"),
     )
 
 
-_ACCEPTED = "array<struct<StartDate:date,Version:int,Nickname:string,Gender:string,BirthYear:smallint," \
-            "MembershipLevel:string,City:string,Province:string>>"
-REFUSED_COLUMNS = ["UpdateID", "EffectiveDate", *ATTRIBUTES, "UpdatedAt"]
-_REFUSED = "array<struct<UpdateID:bigint,EffectiveDate:date,Nickname:string,Gender:string,BirthYear:smallint," \
-           "MembershipLevel:string,City:string,Province:string,UpdatedAt:timestamp_ntz,OpenStartDate:date>>"
-
-
-def scd2_merge(dim: DataFrame, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
+def scd2_merge(dim: DataFrame, updates: DataFrame, of: Versioned = CUSTOMERS) -> tuple[DataFrame, DataFrame]:
     """Type 2 merge: the new dimension snapshot and the refused updates.
 
-    On a tracked change (tier, city or province; NULL equals NULL) the open
-    version is closed the day before and a version starts with the update's
-    tracked values and the previous version's other attributes. Updates
+    On a change of a tracked attribute (NULL equals NULL) the open version is
+    closed the day before and a version starts with the update's tracked
+    values and the previous version's other attributes. Updates
     that change nothing are ignored; updates not after the open version's
-    start are refused. A new customer starts at version 1 with all of its
-    first update's values.
+    start are refused. A new member of the dimension starts at version 1 with
+    all of its first update's values.
     """
-    ups = updates.dropDuplicates().select("CustomerID", "UpdateID", "UpdatedAt", "EffectiveDate", *ATTRIBUTES)
-    open_rows = current_dimension(dim.dropDuplicates(), "CustomerID", "CustomerKey").filter(F.col("CustomerID").isNotNull())
-    per_customer = ups.groupBy("CustomerID").agg(
-        F.sort_array(F.collect_list(F.struct(*UPDATE_ORDER, *[c for c in ups.columns if c not in UPDATE_ORDER]))).alias("_ups")
-    )
-    joined = per_customer.join(
+    id_, key, types = of.business_id, of.key, dict(dim.dtypes)
+    reported = ["UpdateID", "EffectiveDate", *of.attributes, "UpdatedAt"]
+    order = [*UPDATE_ORDER, *of.attributes]
+    ups = updates.dropDuplicates().select(id_, *UPDATE_ORDER, *[F.col(a).cast(types[a]).alias(a) for a in of.attributes])
+    open_rows = current_dimension(dim.dropDuplicates(), id_, key).filter(F.col(id_).isNotNull())
+    per_member = ups.groupBy(id_).agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_ups"))
+    joined = per_member.join(
         open_rows.select(
-            "CustomerID",
-            F.col("CustomerKey").alias("_open_key"),
+            id_,
+            F.col(key).alias("_open_key"),
             F.col("StartDate").alias("_open_start"),
             F.col("Version").alias("_open_version"),
-            *[F.col(c).alias(f"_open_{c}") for c in ATTRIBUTES],
+            *[F.col(c).alias(f"_open_{c}") for c in of.attributes],
         ),
-        "CustomerID",
+        id_,
         "left",
     )
+    update_types = {**types, **dict(ups.dtypes), "OpenStartDate": "date"}
+
+    def empty(columns: list[str]) -> Column:
+        return F.array().cast(f"array<struct<{','.join(f'{c}:{update_types[c]}' for c in columns)}>>")
+
     init = F.struct(
         F.col("_open_key").isNotNull().alias("exists"),
         F.col("_open_start").alias("open_start"),
         F.coalesce(F.col("_open_version"), F.lit(0)).cast("int").alias("version"),
-        *[F.col(f"_open_{f}").alias(f) for f in FIXED],
-        *[F.col(f"_open_{t}").alias(t) for t in TRACKED],
-        F.array().cast(_ACCEPTED).alias("accepted"),
-        F.array().cast(_REFUSED).alias("refused"),
+        *[F.col(f"_open_{a}").alias(a) for a in of.attributes],
+        empty(["StartDate", "Version", *of.attributes]).alias("accepted"),
+        empty([*reported, "OpenStartDate"]).alias("refused"),
     )
     folded = joined.select(
-        "CustomerID", "_open_key", "_open_start",
-        F.aggregate("_ups", init, _fold_updates).alias("_s"),
+        id_, "_open_key", "_open_start",
+        F.aggregate("_ups", init, lambda state, u: _fold_updates(state, u, of, reported)).alias("_s"),
     ).checkpoint(eager=True)
 
-    accepted = folded.select("CustomerID", F.posexplode("_s.accepted").alias("_i", "_v"), F.col("_s.accepted").alias("_all"))
+    accepted = folded.select(id_, F.posexplode("_s.accepted").alias("_i", "_v"), F.col("_s.accepted").alias("_all"))
     next_start = F.element_at(F.col("_all"), F.col("_i") + 2)["StartDate"]
     new_rows = accepted.select(
-        "CustomerID",
-        *[F.col("_v")[a].alias(a) for a in ATTRIBUTES],
+        id_,
+        *[F.col("_v")[a].alias(a) for a in of.attributes],
         F.col("_v.StartDate").alias("StartDate"),
         F.when(F.col("_i") + 1 < F.size("_all"), F.date_sub(next_start, 1)).alias("EndDate"),
         F.when(F.col("_i") + 1 < F.size("_all"), F.lit(0)).otherwise(F.lit(1)).cast("tinyint").alias("IsCurrent"),
         F.col("_v.Version").alias("Version"),
     )
     closing = folded.filter(F.size("_s.accepted") > 0).filter(F.col("_open_key").isNotNull()).select(
-        F.col("CustomerID").alias("_cid"), F.col("_open_key").alias("_ckey"), F.col("_open_start").alias("_cstart"),
+        F.col(id_).alias("_cid"), F.col("_open_key").alias("_ckey"), F.col("_open_start").alias("_cstart"),
         F.date_sub(F.col("_s.accepted")[0]["StartDate"], 1).alias("_close"),
     )
     is_open = (
-        (F.col("CustomerID") == F.col("_cid")) & (F.col("CustomerKey") == F.col("_ckey"))
+        (F.col(id_) == F.col("_cid")) & (F.col(key) == F.col("_ckey"))
         & F.col("StartDate").eqNullSafe(F.col("_cstart"))
     )
-    kept = dim.join(closing, is_open, "left").select(
-        "CustomerKey", "CustomerID", *ATTRIBUTES, "StartDate",
-        F.when(F.col("_close").isNotNull(), F.col("_close")).otherwise(F.col("EndDate")).alias("EndDate"),
-        F.when(F.col("_close").isNotNull(), F.lit(0).cast("tinyint")).otherwise(F.col("IsCurrent")).alias("IsCurrent"),
-        "Version",
-    )
-    snapshot = kept.unionByName(_new_versions(new_rows, dim))
-    refused = folded.select("CustomerID", F.explode("_s.refused").alias("_r")).select(
-        "_r.UpdateID", "CustomerID", *[f"_r.{c}" for c in [*REFUSED_COLUMNS[1:], "OpenStartDate"]]
+    columns = [key, id_, *of.attributes, "StartDate", "EndDate", "IsCurrent", "Version"]
+    kept = dim.join(closing, is_open, "left").withColumns({
+        "EndDate": F.coalesce("_close", "EndDate"),
+        "IsCurrent": F.when(F.col("_close").isNotNull(), F.lit(0).cast("tinyint")).otherwise(F.col("IsCurrent")),
+    })
+    snapshot = kept.select(columns).unionByName(_new_versions(new_rows, dim, of).select(columns))
+    refused = folded.select(id_, F.explode("_s.refused").alias("_r")).select(
+        "_r.UpdateID", id_, *[f"_r.{c}" for c in [*reported[1:], "OpenStartDate"]]
     )
     return snapshot, refused
 
 
+def named_store_updates(dim: DataFrame, updates: DataFrame) -> DataFrame:
+    """Store updates with a name each: without one, the name of the store's earliest version, ``' - '`` and the update's city.
+
+    A store not yet in ``dim`` takes its earliest name from its first update. The name stays NULL if a part of it is.
+    """
+    known = dim.filter("StoreID IS NOT NULL").groupBy("StoreID").agg(
+        F.min_by(F.struct("StoreName"), F.struct("StartDate", "StoreKey")).alias("_known"))
+    first = updates.groupBy("StoreID").agg(F.min_by(F.struct("StoreName"), F.struct(*UPDATE_ORDER)).alias("_first"))
+    names = first.join(known, "StoreID", "left").select("StoreID", F.coalesce("_known", "_first")["StoreName"].alias("_name"))
+    derived = F.concat("_name", F.lit(" - "), "City")
+    return updates.join(names, "StoreID").withColumn("StoreName", F.coalesce("StoreName", derived)).select(updates.columns)
+
+
+def priced_product_updates(dim: DataFrame, updates: DataFrame) -> DataFrame:
+    """Price updates of known products that name a price, in the shape ``scd2_merge`` takes."""
+    known = updates.filter("NewPrice IS NOT NULL").join(dim.select("ProductID"), "ProductID", "left_semi")
+    return known.withColumnRenamed("NewPrice", "Price").withColumns({a: F.lit(None).cast("string") for a in PRODUCTS.fixed})
+
+
 def scd2_apply(dim: DataFrame, updates: DataFrame) -> DataFrame:
     """The type 2 snapshot (see ``scd2_merge``)."""
     return scd2_merge(dim, updates)[0]

@@ -18,25 +18,23 @@ def _pos_and_dims(spark: SparkSession, folder: str):
     )
 
 
-def build_fact_table(spark: SparkSession, folder: str, fact_path: str, unresolved_path: str) -> DataFrame:
-    """Resolve the POS lines once, write the fact table and the unresolved-lines report, return the facts.
+def build_fact_table(pos: DataFrame, dim_customer: DataFrame, dim_store: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Resolve the POS lines once, write the fact table and the report of unresolved lines, return the facts.
 
-    The resolved lines are checkpointed so both outputs come from one
-    resolution (and one set of joins) rather than two.
+    Each build has a folder of its own in the shared folder. The resolved
+    lines are checkpointed so both outputs come from one resolution (and one
+    set of joins) rather than two.
     """
-    resolved = facts.resolve_lines(*_pos_and_dims(spark, folder)).checkpoint(eager=True)
-    facts.facts_from_resolved(resolved).write.mode("overwrite").parquet(fact_path)
-    facts.unresolved_from_resolved(resolved).write.mode("overwrite").parquet(unresolved_path)
-    return spark.read.parquet(fact_path)
+    root = shared_path(pos.sparkSession, "star", "facts", unique=True)
+    resolved = facts.resolve_lines(pos, dim_customer, dim_store, dim_product).checkpoint(eager=True)
+    facts.facts_from_resolved(resolved).write.parquet(f"{root}/fact_sales")
+    facts.unresolved_from_resolved(resolved).write.parquet(f"{root}/unresolved_sales")
+    return pos.sparkSession.read.parquet(f"{root}/fact_sales")
 
 
 def fact_build(spark: SparkSession, folder: str) -> DataFrame:
     """Fact rows built from the POS feed, written to the shared folder and read back."""
-    return build_fact_table(
-        spark, folder,
-        shared_path(spark, "star", "fact_sales_from_pos"),
-        shared_path(spark, "star", "unresolved_sales"),
-    )
+    return build_fact_table(*_pos_and_dims(spark, folder))
 
 
 def unresolved_sales(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,9 +21,19 @@ def mart(spark: SparkSession, folder: str) -> DataFrame:
     return mart_from_folder(spark, folder)
 
 
+def published_mart(rows: DataFrame) -> DataFrame:
+    """Write a new build of the mart beside older ones, then let the view ``dm_sales`` name it.
+
+    Results that still read an older build stay valid, and a failed write leaves that build published.
+    """
+    built = write_mart(rows, shared_path(rows.sparkSession, "datamart", "dm_sales", unique=True))
+    built.createOrReplaceTempView("dm_sales")
+    return built
+
+
 def sales_mart(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the mart and write it to the shared folder, replacing an older build; return the stored table."""
-    return write_mart(mart(spark, folder), shared_path(spark, "datamart", "dm_sales"))
+    """Build the mart, write it to the shared folder and publish it in place of an older build."""
+    return published_mart(mart(spark, folder))
 
 
 def stored_mart(rows: DataFrame) -> DataFrame:
