@@ -69,18 +69,22 @@ def scd2_asof_join(pos: DataFrame, dim_customer: DataFrame) -> DataFrame:
     return joined.select("ReceiptID", "LineNo", "CustomerID", "SaleDate", F.col("c_CustomerKey").alias("CustomerKey"))
 
 
-def resolve_lines(pos: DataFrame, dim_customer: DataFrame, dim_store: DataFrame, dim_product: DataFrame) -> DataFrame:
-    """Deduplicated POS lines with the three resolved keys and the product version's price (NULL when unresolved)."""
+def resolve_lines(pos: DataFrame, dim_customer: DataFrame, dim_store: DataFrame, dim_product: DataFrame,
+                  product_columns: tuple[str, ...] = ()) -> DataFrame:
+    """Deduplicated POS lines with the three resolved keys and the product version's price (NULL when unresolved).
+
+    Further ``product_columns`` of that version are named ``p_<column>``.
+    """
     lines = pos_dedup(pos).withColumn("_day", F.to_date("TransactionTime"))
     lines = asof_join(lines, dim_customer, "CustomerID", "_day", "CustomerID", "CustomerKey", ["CustomerKey"], "c_")
     lines = asof_join(lines, dim_store, "StoreID", "_day", "StoreID", "StoreKey", ["StoreKey"], "s_")
-    lines = asof_join(lines, dim_product, "ProductID", "_day", "ProductID", "ProductKey", ["ProductKey", "Price"], "p_")
+    lines = asof_join(lines, dim_product, "ProductID", "_day", "ProductID", "ProductKey", ["ProductKey", "Price", *product_columns], "p_")
     # A sale needs a price, so a product version without one doesn't resolve its line.
     return lines.withColumn("p_ProductKey", F.when(F.col("p_Price").isNotNull(), F.col("p_ProductKey")))
 
 
-def facts_from_resolved(resolved: DataFrame) -> DataFrame:
-    """The fact rows of the resolved lines that have a sale time and all three keys."""
+def facts_from_resolved(resolved: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The fact rows of the resolved lines that have a sale time and all three keys, with further columns to ``keep``."""
     kept = resolved.filter(
         F.col("TransactionTime").isNotNull()
         & F.col("c_CustomerKey").isNotNull()
@@ -101,6 +105,7 @@ def facts_from_resolved(resolved: DataFrame) -> DataFrame:
         "OrderChannel",
         "OrderStatus",
         "TransactionTime",
+        *keep,
     )
 
 

@@ -1,4 +1,4 @@
-"""Structured Streaming jobs: the incremental mart and hourly store counts from the POS feed.
+"""A sales mart that grows with the fact table.
 
 ``incremental_mart`` reads newly arrived fact files as a stream, joins each
 micro-batch to the dimensions as they stand (stream-static left joins, the
@@ -6,23 +6,13 @@ small dimensions broadcast) and appends the mart rows to a
 Parquet sink. The sink's commit log and the query checkpoint make every
 file count exactly once across stops and restarts, so after all files have
 arrived the table equals a batch mart build.
-
-``store_hourly_counts`` counts POS lines and units per store and UTC hour.
-A line counts only if its first copy arrived by the start of its hour plus
-the grace period; copies count once. The stream is event-time watermarked,
-so each window is emitted once when it can no longer change and its state
-is dropped.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.functions.time import hour_window_start
 from starmart.operators.mart import calendar_dim, sales_mart
 from starmart.schemas import FACT_SALES
 from starmart.sources.tables import Star
@@ -53,82 +43,3 @@ def incremental_mart(
     writer = mart.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start(path)
-
-
-GRACE = dt.timedelta(hours=3)
-EARLY_ARRIVAL = dt.timedelta(hours=1)
-
-
-def hourly_lines(pos: DataFrame, grace: dt.timedelta = GRACE) -> DataFrame:
-    """POS lines with a sale time, tagged with their UTC hour, that arrived by the hour's start plus ``grace``.
-
-    Works on a batch or a stream (no state).
-    """
-    lines = pos.filter(F.col("TransactionTime").isNotNull())
-    if "WindowStart" not in lines.columns:
-        lines = lines.withColumn("WindowStart", hour_window_start(F.col("TransactionTime")))
-    deadline = F.col("WindowStart") + F.expr(f"INTERVAL {int(grace.total_seconds())} SECONDS")
-    return lines.filter(F.col("ReceivedAt") <= deadline)
-
-
-RESEND_HORIZON = dt.timedelta(days=14)
-
-
-def store_hourly_counts(pos_stream: DataFrame, grace: dt.timedelta = GRACE,
-                        early_arrival: dt.timedelta = EARLY_ARRIVAL,
-                        resend_horizon: dt.timedelta = RESEND_HORIZON) -> DataFrame:
-    """Lines and units per store and hour from a POS stream read in arrival order.
-
-    The query is watermarked on the sale hour. Its delay is the larger of
-    ``grace + early_arrival`` (how long an hour can still receive on-time
-    lines, given that a sale time may run ahead of its arrival by
-    ``early_arrival``) and ``resend_horizon`` (how long after a line a copy
-    may be resent). Copies are dropped first, keeping the first one met
-    (batches are read in arrival order), with each line's key held until
-    the watermark passes; then the lateness rule applies to the copy that
-    counts. Each window is emitted once, when no on-time line can still
-    reach it, and its state is dropped; state covers the hours of one delay.
-    """
-    delay = int(max(grace + early_arrival, resend_horizon).total_seconds())
-    # A copy without a sale time still decides its line (the line is then dropped),
-    # so it takes part in deduplication with its arrival hour as event time.
-    arrival_hour = F.timestamp_micros(F.floor(F.unix_micros("ReceivedAt") / 3_600_000_000).cast("long") * 3_600_000_000)
-    tagged = pos_stream.withColumn(
-        "WindowStart", F.coalesce(hour_window_start(F.col("TransactionTime")), arrival_hour)
-    ).withWatermark("WindowStart", f"{delay} seconds")
-    first = tagged.dropDuplicatesWithinWatermark(["ReceiptID", "LineNo"])
-    lines = hourly_lines(first, grace)
-    return lines.groupBy("StoreID", "WindowStart").agg(
-        F.count(F.lit(1)).alias("Lines"), F.sum(F.col("Quantity").cast("long")).alias("Units")
-    )
-
-
-def store_hourly_batch(pos: DataFrame, grace: dt.timedelta = GRACE) -> DataFrame:
-    """The same counts over a finished table: first arrival per line, then the lateness rule."""
-    from starmart.operators.facts import pos_dedup
-
-    lines = hourly_lines(pos_dedup(pos), grace)
-    return lines.groupBy("StoreID", "WindowStart").agg(
-        F.count(F.lit(1)).alias("Lines"), F.sum(F.col("Quantity").cast("long")).alias("Units")
-    )
-
-
-def start_store_hourly(pos_stream: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start writing final hourly windows to the Parquet table at ``path`` (append mode)."""
-    counts = store_hourly_counts(pos_stream)
-    writer = counts.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(path)
-
-
-def final_store_hourly(spark: SparkSession, emitted_path: str, pos: DataFrame) -> DataFrame:
-    """The result once the feed has ended: emitted windows plus those still open at the end.
-
-    Windows emitted by the stream are final. Windows within the watermark
-    delay of the last arrival are still held in state when a finite feed
-    ends; they are computed in batch from the finished table and added.
-    """
-    emitted = spark.read.parquet(emitted_path).select("StoreID", "WindowStart", "Lines", "Units")
-    batch = store_hourly_batch(pos)
-    tail = batch.join(emitted.select("StoreID", "WindowStart"), ["StoreID", "WindowStart"], "left_anti")
-    return emitted.unionByName(tail)

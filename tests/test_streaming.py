@@ -6,16 +6,12 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from starmart.operators.facts import fact_build
 from starmart.operators.mart import calendar_dim, read_mart, sales_mart
 from starmart.session import shared_path
 from starmart.sources.tables import read_star, read_table
-from starmart.streaming.incremental import (
-    fact_stream,
-    final_store_hourly,
-    incremental_mart,
-    start_store_hourly,
-    store_hourly_batch,
-)
+from starmart.streaming import till
+from starmart.streaming.incremental import fact_stream, incremental_mart
 
 
 def test_incremental_mart_survives_a_restart(spark, odd):
@@ -35,28 +31,45 @@ def test_incremental_mart_survives_a_restart(spark, odd):
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
 
-def test_hourly_stream_counts_first_arrivals_on_time(spark):
-    t = dt.datetime
-    utc = dt.timezone.utc
-    # Invented POS lines: an on-time line, a resent copy, a late line, a line without time.
-    rows = [
-        (1, 1, "S1", t(2024, 1, 1, 10, 15), 2, t(2024, 1, 1, 10, 20, tzinfo=utc)),
-        (1, 1, "S1", t(2024, 1, 1, 10, 15), 2, t(2024, 1, 1, 11, 0, tzinfo=utc)),
-        (2, 1, "S1", t(2024, 1, 1, 10, 30), 5, t(2024, 1, 1, 13, 30, tzinfo=utc)),
-        (3, 1, "S1", None, 1, t(2024, 1, 1, 12, 0, tzinfo=utc)),
-        (4, 2, "S2", t(2024, 1, 1, 10, 59), 3, t(2024, 1, 1, 12, 59, tzinfo=utc)),
-        (5, 1, "S1", t(2024, 1, 20, 9, 0), 1, t(2024, 1, 20, 9, 5, tzinfo=utc)),
+def test_store_hours_are_emitted_once_when_final(spark):
+    t, utc = dt.datetime, dt.timezone.utc
+    # Made-up till lines, in three parts; the stream is restarted for each.
+    parts = [
+        [(1, 1, "S1", t(2024, 1, 1, 10, 15), 2, t(2024, 1, 1, 10, 20, tzinfo=utc)),
+         (1, 1, "S1", t(2024, 1, 1, 10, 15), 9, t(2024, 1, 1, 11, 0, tzinfo=utc)),  # resent
+         (3, 1, "S1", None, 1, t(2024, 1, 1, 12, 0, tzinfo=utc))],
+        [(3, 1, "S1", t(2024, 1, 1, 12, 0), 1, t(2024, 1, 1, 12, 30, tzinfo=utc)),  # its first copy had no time
+         (4, 2, "S2", t(2024, 1, 1, 10, 59), 3, t(2024, 1, 1, 13, 0, tzinfo=utc))],  # the last instant that counts
+        [(2, 1, "S1", t(2024, 1, 1, 10, 30), 5, t(2024, 1, 1, 13, 30, tzinfo=utc)),  # late
+         (5, 1, "S1", t(2024, 1, 1, 13, 0), 1, t(2024, 1, 1, 13, 31, tzinfo=utc))],
     ]
     schema = "ReceiptID long, LineNo int, StoreID string, TransactionTime timestamp_ntz, Quantity int, ReceivedAt timestamp"
-    pos = spark.createDataFrame(rows, schema)
-    root = shared_path(spark, "test_hourly", unique=True)
-    pos.orderBy("ReceivedAt").coalesce(1).write.parquet(f"{root}/landing")
-    stream = spark.readStream.schema(pos.schema).parquet(f"{root}/landing")
-    start_store_hourly(stream, f"{root}/out", f"{root}/ckpt").awaitTermination()
-    final = {(r[0], r[1].replace(tzinfo=None)): (r[2], r[3]) for r in final_store_hourly(spark, f"{root}/out", pos).collect()}
-    assert final == {("S1", t(2024, 1, 1, 10)): (1, 2), ("S2", t(2024, 1, 1, 10)): (1, 3), ("S1", t(2024, 1, 20, 9)): (1, 1)}
-    batch = {(r[0], r[1].replace(tzinfo=None)): (r[2], r[3]) for r in store_hourly_batch(pos).collect()}
-    assert batch == final
+    root = shared_path(spark, "test_hours", unique=True)
+
+    def hours(df):
+        return {(r.StoreID, r.WindowStart.hour): (r.Lines, r.Units) for r in df.collect()}
+
+    seen = []
+    for part in [*parts, []]:
+        spark.createDataFrame(part, schema).write.mode("append").parquet(f"{root}/landing")
+        till.start_store_hours(spark.readStream.schema(schema).parquet(f"{root}/landing"), f"{root}/hours").awaitTermination()
+        seen.append((hours(till.final_store_hours(spark, f"{root}/hours")), hours(till.open_store_hours(spark, f"{root}/hours"))))
+    ten = {("S1", 10): (1, 2), ("S2", 10): (1, 3)}
+    assert seen == [({}, {("S1", 10): (1, 2)}), ({}, ten), (ten, {("S1", 13): (1, 1)}), (ten, {("S1", 13): (1, 1)})]
+
+
+def test_headline_figures_follow_the_feed(spark, odd):
+    pos = read_table(spark, odd, "pos_transactions")
+    dims = [read_table(spark, odd, n) for n in ("dim_customer", "dim_store", "dim_product")]
+    middle = pos.approxQuantile("ReceiptID", [0.5], 0.1)[0]
+    root = shared_path(spark, "test_totals", unique=True)
+    for part in (F.col("ReceiptID") <= middle, F.col("ReceiptID") > middle):
+        pos.filter(part).write.mode("append").parquet(f"{root}/landing")
+        till.start_sales_totals(spark.readStream.schema(pos.schema).parquet(f"{root}/landing"), *dims, f"{root}/t").awaitTermination()
+        want = fact_build(spark.read.parquet(f"{root}/landing"), *dims).groupBy(F.year("TransactionTime")).agg(
+            F.sum("TotalAmount"), F.count("*")).collect()
+        got = till.headline_figures(spark, f"{root}/t").select("Year", "TotalSales", "TotalOrders").collect()
+        assert got and sorted(map(tuple, got)) == sorted(map(tuple, want))
 
 
 def test_late_sales_threshold(spark, odd):
