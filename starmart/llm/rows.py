@@ -10,6 +10,10 @@ from pyspark.sql import DataFrame
 
 from starmart.session import shared_path
 
+#: Files of joined pieces are closed at ``FILE_PARTS`` parts of about ``PART_BYTES``, so readers can load them whole.
+PART_BYTES = 4 << 20
+FILE_PARTS = 16
+
 ARROW_TYPES = {
     "long": pa.int64(),
     "int": pa.int32(),
@@ -62,6 +66,20 @@ def map_arrays(df: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tup
     return df.mapInArrow(run, ", ".join(f"`{name}` {kind}" for name, kind in columns.items()))
 
 
+def gathered(pieces: Iterable[bytes], separator: bytes = b"", part_bytes: int = PART_BYTES) -> Iterator[bytes]:
+    """Join consecutive pieces into parts of at least ``part_bytes``, the last one aside; no piece is read ahead."""
+    held: list[bytes] = []
+    size = 0
+    for piece in pieces:
+        held.append(piece)
+        size += len(piece) + len(separator)
+        if size >= part_bytes:
+            yield separator.join(held)
+            held, size = [], 0
+    if held:
+        yield separator.join(held)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the session's shared folder and return it as read back.
 

@@ -15,7 +15,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.rows import map_rows
+from starmart.llm.rows import FILE_PARTS, PART_BYTES, gathered, map_rows
 
 #: How the vocabulary's texts are split before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -31,8 +31,10 @@ def default_ranks() -> str:
 
 
 def write_tokens(docs: DataFrame, path: str, rank_file: str | None = None, end_id: int = END_ID,
-                 id_type: str = ID_TYPE, text_column: str = "text") -> None:
-    """Tokenize every whole text and write flat token files to a new folder, one per partition.
+                 id_type: str = ID_TYPE, text_column: str = "text", part_bytes: int = PART_BYTES, file_parts: int = FILE_PARTS) -> None:
+    """Tokenize every whole text and write flat token files to a new folder.
+
+    A file is closed at ``file_parts`` parts of about ``part_bytes``, between two documents.
 
     Null and empty texts are documents without tokens. The end id is the
     separator of Spark's text writer, so the files may lie in any storage.
@@ -44,15 +46,16 @@ def write_tokens(docs: DataFrame, path: str, rank_file: str | None = None, end_i
     if max(end_id, *ranks.values()) > np.iinfo(id_type).max:
         raise ValueError(f"The vocabulary has ids too large for {id_type}")
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    end = np.array(end_id, id_type).tobytes()
 
     def encode(rows):
         encoding = tiktoken.Encoding("flat", pat_str=PATTERN, mergeable_ranks=shared.value, special_tokens={})
-        for (text,) in rows:
-            yield (np.array(encoding.encode_ordinary(text or ""), id_type).tobytes(),)
+        documents = (np.array(encoding.encode_ordinary(text or ""), id_type).tobytes() for (text,) in rows)
+        return ((part,) for part in gathered(documents, end, part_bytes))
 
-    tokens = map_rows(docs.select(F.col(text_column)), encode, {"tokens": "binary"})
+    tokens = map_rows(docs.select(F.col(text_column)), encode, {"tokens": "binary"}, batch_rows=1)
     tokens.select(F.col("tokens").cast("string")).write.option("encoding", "ISO-8859-1").option(
-        "lineSep", np.array(end_id, id_type).tobytes().decode("latin-1")).text(path)
+        "lineSep", end.decode("latin-1")).option("maxRecordsPerFile", file_parts).text(path)
 
 
 def ends_in_blocks(tokens: np.ndarray, end_id: int = END_ID, block_tokens: int = BLOCK_TOKENS):
@@ -70,7 +73,7 @@ def ends_in_blocks(tokens: np.ndarray, end_id: int = END_ID, block_tokens: int =
 
 def count_tokens(spark: SparkSession, path: str, end_id: int = END_ID, id_type: str = ID_TYPE,
                  block_tokens: int = BLOCK_TOKENS) -> DataFrame:
-    """Find all documents in a folder of flat token files (of up to 2 GB each).
+    """Find all documents in a folder of flat token files; each task holds one file at a time.
 
     Returns ``file``, ``document`` (its place in the file), ``first_token``
     and ``n_tokens``, the end id not counted. An empty file has no documents.

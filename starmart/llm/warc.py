@@ -8,7 +8,7 @@ without the payload.
 
 Spark's text writer stores the files, so they may lie in any storage that Spark
 can write to, and a lost task leaves no half file. The writer puts a separator
-after every row; here that is an empty skippable frame, which readers ignore.
+after every row of frames; here that is an empty skippable frame, which readers ignore.
 """
 
 from __future__ import annotations
@@ -19,14 +19,14 @@ import io
 import struct
 from collections.abc import Iterator
 from datetime import UTC, datetime
-from itertools import chain
+from itertools import chain, islice
 from urllib.parse import quote, unquote
 
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.rows import map_rows, stored
+from starmart.llm.rows import FILE_PARTS, PART_BYTES, gathered, map_rows, stored
 
 #: Marks the skippable frame that holds the dictionary.
 DICTIONARY_FRAME = 0x184D2A5D
@@ -85,33 +85,39 @@ def build_dictionary(records: list[bytes]) -> zstandard.ZstdCompressionDict:
         return zstandard.ZstdCompressionDict(b"".join(records)[:DICTIONARY_BYTES], dict_type=zstandard.DICT_TYPE_RAWCONTENT)
 
 
-def compressed(records: Iterator[bytes], sample_bytes: int = SAMPLE_BYTES) -> Iterator[bytes]:
-    """The frames of one archive file: the dictionary, then every record."""
-    sample, size = [], 0
-    for record in records:
-        sample.append(record)
-        size += len(record)
-        if size >= sample_bytes:
-            break
-    if not sample:
-        return
-    dictionary = build_dictionary(sample)
-    packed = dictionary.as_bytes()
-    yield struct.pack("<II", DICTIONARY_FRAME, len(packed)) + packed
-    compressor = zstandard.ZstdCompressor(level=3, dict_data=dictionary)
-    for record in chain(sample, records):
-        yield compressor.compress(record)
-
-
-def write_archives(records: DataFrame, path: str) -> None:
-    """Write one record per row of ``records`` (see ``with_revisits``), one archive file per partition, to a new folder."""
+def archive_parts(records: Iterator[bytes], part_bytes: int = PART_BYTES, file_parts: int = FILE_PARTS,
+                  sample_bytes: int = SAMPLE_BYTES) -> Iterator[bytes]:
+    """The frames of all records in parts; every ``file_parts`` of them make a file that begins with its own dictionary."""
+    while True:
+        sample, size = [], 0
+        while size < sample_bytes and (record := next(records, None)) is not None:
+            sample.append(record)
+            size += len(record)
+        if not sample:
+            return
+        dictionary = build_dictionary(sample)
+        packed = dictionary.as_bytes()
+        compressor = zstandard.ZstdCompressor(level=3, dict_data=dictionary)
+        # What this file has no room for stays in ``records`` and begins the next one.
+        records = chain(sample, records)
+        frames = chain([struct.pack("<II", DICTIONARY_FRAME, len(packed)) + packed], map(compressor.compress, records))
+        yield from islice(gathered(frames, part_bytes=part_bytes), file_parts)
+
+
+def write_archives(records: DataFrame, path: str, part_bytes: int = PART_BYTES, file_parts: int = FILE_PARTS) -> None:
+    """Write one record per row of ``records`` (see ``with_revisits``) to archive files in a new folder.
+
+    A file is closed at ``file_parts`` parts of about ``part_bytes``, however
+    many records a partition holds.
+    """
     written = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
-    def frames(rows):
-        return ((frame,) for frame in compressed(record_bytes(*row, written) for row in rows))
+    def parts(rows):
+        return ((part,) for part in archive_parts((record_bytes(*row, written) for row in rows), part_bytes, file_parts))
 
-    packed = map_rows(records.select(*RECORD_COLUMNS), frames, {"frame": "binary"})
-    packed.select(F.col("frame").cast("string")).write.option("lineSep", EMPTY_FRAME).text(path)
+    packed = map_rows(records.select(*RECORD_COLUMNS), parts, {"part": "binary"}, batch_rows=1)
+    packed.select(F.col("part").cast("string")).write.option("lineSep", EMPTY_FRAME).option(
+        "maxRecordsPerFile", file_parts).text(path)
 
 
 def records_in(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -135,7 +141,7 @@ def records_in(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """Every record of the archives in a folder, read as whole files (of up to 2 GB).
+    """Every record of the archives in a folder; each task holds one compressed file at a time.
 
     Returns ``page_id``, ``url``, ``record_type``, ``refers_to``,
     ``payload_bytes`` and ``payload_digest`` of the full payload, and the

@@ -36,6 +36,15 @@ def test_archives_give_back_every_page(spark):
     assert {r.url for r in found if r.page_id == 3} == {"http://a/3?q=ü x"}
 
 
+def test_long_partitions_make_several_archives(spark):
+    rows = [(i, "u", random.Random(i).randbytes(400).hex()) for i in range(400)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    path = shared_path(spark, "test-archives", unique=True)
+    warc.write_archives(warc.with_revisits(pages).coalesce(1), path, part_bytes=4000, file_parts=3)
+    assert spark.read.format("binaryFile").load(path).count() > 3
+    assert sorted((r.page_id, r.payload.decode()) for r in warc.read_archives(spark, path).collect()) == [(i, h) for i, _, h in rows]
+
+
 def test_archive_without_pages(spark):
     path = shared_path(spark, "test-archives", unique=True)
     warc.write_archives(warc.with_revisits(spark.createDataFrame([], "page_id long, url string, html string")), path)
@@ -54,6 +63,16 @@ def test_documents_are_found_across_blocks(spark, documents):
         assert after.first_token == before.first_token + before.n_tokens + 1
 
 
+def test_long_partitions_make_several_token_files(spark, documents):
+    docs = documents([(i, "word " * (i % 5), None, None) for i in range(50)]).coalesce(1)
+    one, many = (shared_path(spark, "test-tokens", unique=True) for _ in range(2))
+    token_files.write_tokens(docs, one)
+    token_files.write_tokens(docs, many, part_bytes=20, file_parts=2)
+    counts = [token_files.count_tokens(spark, path).orderBy("file", "document").collect() for path in (one, many)]
+    assert len({row.file for row in counts[0]}) == 1 and len({row.file for row in counts[1]}) > 3
+    assert [row.n_tokens for row in counts[0]] == [row.n_tokens for row in counts[1]]
+
+
 def test_a_file_may_end_without_an_end_id():
     tokens = np.array([7, 9, 5, 9, 4, 4], "<u2")
     assert [(n, size, ends.tolist()) for n, size, ends in token_files.ends_in_blocks(tokens, 9, 4)] == [(0, 4, [1, 3]), (1, 2, [2])]
