@@ -16,6 +16,18 @@ from starmart.plans import reporting
 from starmart.schemas import DIM_CUSTOMER, DIM_PRODUCT, DIM_STORE, FACT_SALES
 from starmart.sources.tables import Star
 
+#: Types of the reports' columns; all others are text.
+COLUMN_TYPES = {
+    **dict.fromkeys(["TotalRevenue", "TotalSales", "LifetimeRevenue", "Revenue", "TotalDiscount", "BinStart", "Y2024", "Y2025"],
+                    "decimal(28,2)"),
+    **dict.fromkeys(["TotalOrders", "TotalCustomers", "CustomerCount", "UniqueCustomers", "Customers", "ActiveDays",
+                     "OrdersThisMonth", "UnitsSold", "CohortSize", "ActiveCustomers"], "bigint"),
+    **dict.fromkeys(["AvgOrderValue", "SharePct", "RetentionPct"], "double"),
+    **dict.fromkeys(["HourOfDay", "Rank", "MonthsSince"], "int"),
+    **dict.fromkeys(["Period", "CohortMonth"], "date"),
+    "Date_Year": "smallint",
+}
+
 
 def _job(name):
     return reporting.mart if name == "sales_mart" else getattr(reporting, name)
@@ -172,8 +184,10 @@ def test_customer_segments_cover_every_customer(spark, small):
     assert set(r[0] for r in seg.select("Segment").distinct().collect()) <= {0, 1, 2, 3}
 
 
-def test_new_vs_returning_keeps_money_at_its_width(spark, small):
-    assert dict(reporting.new_vs_returning(spark, small).dtypes)["TotalRevenue"] == "decimal(28,2)"
+@pytest.mark.parametrize("name", sorted(set(REPORT_SQL) - {"sales_mart", "global_filter", "row_level_filter", "cross_filter"}))
+def test_reports_keep_their_column_types(spark, odd, name):
+    for column, found in getattr(reporting, name)(spark, odd).dtypes:
+        assert found == COLUMN_TYPES.get(column, "string"), column
 
 
 def test_filtered_dashboards_hold_their_reports(spark, small):
