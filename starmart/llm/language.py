@@ -20,10 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.counts import added_up, summed
-from starmart.llm.rows import map_arrays
+from starmart.llm.rows import map_arrays, stored
 
 ORDER = 4
-#: A language keeps the sequences that make up at least this share of its text, so at most 2**17 of them.
+#: A model lists the sequences that make up at least this share of their length's counts, so at most 2**17 of each length.
 LEAST_SHARE = 2.0**-17
 UNKNOWN = "und"
 ALPHABET = 1 << 16
@@ -93,6 +93,8 @@ def sequence_counts(labelled: DataFrame, text_column: str = "text", language_col
 
 def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places of ``wanted`` in sorted ``keys``, and which of them are there."""
+    if not len(keys):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
     at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
     return at, keys[at] == wanted
 
@@ -113,8 +115,42 @@ class Level:
     log_backoff: np.ndarray
 
 
+@dataclass
+class Counted:
+    """The sequences of one length that a model lists (sorted ``keys``) and how often each was ``seen``.
+
+    ``totals`` (for each context of the keys, sorted) and ``discount`` come
+    from all sequences of that length, listed or not.
+    """
+
+    keys: np.ndarray
+    seen: np.ndarray
+    totals: np.ndarray
+    discount: float
+
+
+def _discount(once: int, twice: int) -> float:
+    return once / (once + 2 * twice) if once and twice else 0.5
+
+
+def interpolated(tables: list[Counted]) -> list[Level]:
+    """The model of one language from its counts, single characters first.
+
+    What the listed sequences leave of a context's probability is its back-off
+    weight, so sequences that are not listed share it by their shorter forms.
+    """
+    levels: list[Level] = []
+    for order, table in enumerate(tables, 1):
+        contexts, place = np.unique(table.keys >> np.uint64(16), return_inverse=True)
+        own = (table.seen - table.discount) / table.totals[place]
+        backoff = np.maximum(1 - np.bincount(place, own, len(contexts)), 1e-12)
+        lower = np.exp(log_probs(levels, _shorter(table.keys, order - 1)))
+        levels.append(Level(table.keys, np.log(own + backoff[place] * lower), contexts, np.log(backoff)))
+    return levels
+
+
 def kneser_ney(packed: np.ndarray, counts: np.ndarray) -> list[Level]:
-    """The interpolated model of one language, from single characters up to whole sequences.
+    """The interpolated model of one language that lists every sequence, from single characters up to whole ones.
 
     Shorter sequences count the different characters seen before them, not
     their occurrences. ``packed`` must be sorted and not empty.
@@ -123,17 +159,9 @@ def kneser_ney(packed: np.ndarray, counts: np.ndarray) -> list[Level]:
     for order in range(ORDER - 1, 0, -1):
         longer = tables[0][0]
         tables.insert(0, summed(_shorter(longer, order), np.ones(len(longer), np.int64)))
-    levels: list[Level] = []
-    for order, (keys, seen) in enumerate(tables, 1):
-        contexts, place, kinds = np.unique(keys >> np.uint64(16), return_inverse=True, return_counts=True)
-        total = np.bincount(place, seen)
-        once, twice = (seen == 1).sum(), (seen == 2).sum()
-        discount = once / (once + 2 * twice) if once and twice else 0.5
-        backoff = discount * kinds / total
-        lower = np.exp(levels[-1].log_prob[_find(levels[-1].keys, _shorter(keys, order - 1))[0]]) if levels else 1 / ALPHABET
-        probability = (seen - discount) / total[place] + backoff[place] * lower
-        levels.append(Level(keys, np.log(probability), contexts, np.log(backoff)))
-    return levels
+    return interpolated([
+        Counted(keys, seen, summed(keys >> np.uint64(16), seen)[1], _discount((seen == 1).sum(), (seen == 2).sum()))
+        for keys, seen in tables])
 
 
 def log_probs(levels: list[Level], packed: np.ndarray) -> np.ndarray:
@@ -141,6 +169,8 @@ def log_probs(levels: list[Level], packed: np.ndarray) -> np.ndarray:
     if not levels:
         return np.full(len(packed), -np.log(ALPHABET))
     level = levels[-1]
+    if not len(level.keys):
+        return log_probs(levels[:-1], _shorter(packed, len(levels) - 1))
     at, known = _find(level.keys, packed)
     out = level.log_prob[at].astype(np.float64)
     missing = packed[~known]
@@ -167,26 +197,20 @@ class LanguageModels:
     spread: np.ndarray
 
     @classmethod
-    def from_counts(cls, counts: dict[str, tuple[np.ndarray, np.ndarray]]) -> LanguageModels:
-        languages = sorted(counts)
-        single = [kneser_ney(*counts[language]) for language in languages]
+    def side_by_side(cls, single: dict[str, list[Level]], shuffled: dict[str, float], spread: dict[str, float]) -> LanguageModels:
+        languages = sorted(single)
+        models = [single[language] for language in languages]
         levels = []
-        for order in range(1, ORDER + 1 if single else 1):
-            keys = np.unique(np.concatenate([m[order - 1].keys for m in single]))
-            contexts = np.unique(np.concatenate([m[order - 1].contexts for m in single]))
-            backoff = np.zeros((len(contexts), len(single)), np.float32)
-            for column, model in enumerate(single):
+        for order in range(1, ORDER + 1 if models else 1):
+            keys = np.unique(np.concatenate([m[order - 1].keys for m in models]))
+            contexts = np.unique(np.concatenate([m[order - 1].contexts for m in models]))
+            backoff = np.zeros((len(contexts), len(models)), np.float32)
+            for column, model in enumerate(models):
                 at, seen = _find(model[order - 1].contexts, contexts)
                 backoff[seen, column] = model[order - 1].log_backoff[at[seen]]
-            levels.append(Level(keys, np.column_stack([log_probs(m[:order], keys) for m in single]).astype(np.float32),
+            levels.append(Level(keys, np.column_stack([log_probs(m[:order], keys) for m in models]).astype(np.float32),
                                 contexts, backoff))
-        shuffled, spread = [], []
-        for language, model in zip(languages, single):
-            packed, n = counts[language]
-            bits = -log_probs(model, packed) / np.log(2)
-            spread.append(np.sqrt(np.average((bits - np.average(bits, weights=n)) ** 2, weights=n)))
-            shuffled.append(np.average(-log_probs(model[:1], _shorter(packed, 1)) / np.log(2), weights=n))
-        return cls(languages, levels, np.array(shuffled), np.array(spread))
+        return cls(languages, levels, np.array([shuffled[x] for x in languages]), np.array([spread[x] for x in languages]))
 
     def identify(self, text: str | None) -> tuple[str, float, bool]:
         """Language, confidence from 0 to 1, and whether the text reads like that language at all.
@@ -205,18 +229,67 @@ class LanguageModels:
         return self.languages[best], float(score), bool(bits[best] <= limit)
 
 
+def _listed(table: DataFrame, order: int) -> dict[str, Counted]:
+    """Each language's frequent sequences of one length, with discount and context totals over all of them.
+
+    Single characters are all listed.
+    """
+    sums = table.groupBy("lang").agg(F.sum("n").alias("total"), F.count_if(F.col("n") == 1).alias("once"),
+                                     F.count_if(F.col("n") == 2).alias("twice")).toPandas().set_index("lang")
+    if sums.empty:
+        return {}
+    least = table.sparkSession.createDataFrame(
+        [(language, float(total * LEAST_SHARE) if order > 1 else 0.0) for language, total in sums["total"].items()],
+        "lang string, least double")
+    keys = table.join(F.broadcast(least), "lang").filter("n >= least").select("lang", "packed", "n").toPandas()
+    contexts = table.groupBy("lang", F.shiftrightunsigned("packed", 16).alias("context")).agg(
+        F.sum("n").alias("total"), F.max("n").alias("most")).join(F.broadcast(least), "lang").filter(
+        "most >= least").select("lang", "context", "total").toPandas()
+    totals = {language: own.sort_values("context")["total"].to_numpy(np.int64) for language, own in contexts.groupby("lang")}
+    return {language: Counted(*summed(own["packed"].to_numpy(np.int64).view(np.uint64), own["n"].to_numpy(np.int64)),
+                              totals[language], _discount(*sums.loc[language, ["once", "twice"]]))
+            for language, own in keys.groupby("lang")}
+
+
+def _bits_taken(counts: DataFrame, single: dict[str, list[Level]]) -> pd.DataFrame:
+    """Per language, over all its texts: the mean bits a character takes without context, and the deviation with it."""
+    shared = counts.sparkSession.sparkContext.broadcast(single)
+
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for language, own in batch.groupby("lang"):
+                model, n = shared.value[language], own["n"].to_numpy(np.float64)
+                packed = own["packed"].to_numpy(np.int64).view(np.uint64)
+                bits = -log_probs(model, packed) / np.log(2)
+                alone = -log_probs(model[:1], _shorter(packed, 1)) / np.log(2)
+                yield pd.DataFrame([(language, n.sum(), n @ bits, n @ bits**2, n @ alone)],
+                                   columns=["lang", "n", "bits", "squares", "alone"])
+
+    sums = counts.mapInPandas(measure, "lang string, n double, bits double, squares double, alone double") \
+        .groupBy("lang").agg(*[F.sum(name).alias(name) for name in ("n", "bits", "squares", "alone")]).toPandas().set_index("lang")
+    spread = np.sqrt(np.maximum(sums["squares"] / sums["n"] - (sums["bits"] / sums["n"]) ** 2, 0))
+    return pd.DataFrame({"shuffled": sums["alone"] / sums["n"], "spread": spread})
+
+
 def train(labelled: DataFrame, text_column: str = "text", language_column: str = "lang") -> LanguageModels:
     """Learn a model of each language from all labelled texts; rows without text or language are left out.
 
-    Counting runs in the executors. Only sequences with at least
-    ``LEAST_SHARE`` of their language's text come to the driver.
+    Counting runs in the executors, and all statistics cover every sequence.
+    Only those with at least ``LEAST_SHARE`` of their language's counts are
+    then listed in the model; the others' probability goes to shorter ones.
     """
-    counts = sequence_counts(labelled, text_column, language_column)
-    counts = counts.join(F.broadcast(counts.groupBy("lang").agg(F.sum("n").alias("total"))), "lang") \
-        .filter(F.col("n") >= F.col("total") * LEAST_SHARE).select("lang", "packed", "n").toPandas()
-    return LanguageModels.from_counts({
-        language: summed(own["packed"].to_numpy(np.int64).view(np.uint64), own["n"].to_numpy(np.int64))
-        for language, own in counts.groupby("lang")})
+    counts = table = stored(sequence_counts(labelled, text_column, language_column), "letter-sequences")
+    tables = [_listed(counts, ORDER)]
+    for order in range(ORDER - 1, 0, -1):
+        shorter = F.col("packed").bitwiseAND(F.lit((1 << 16 * order) - 1)).alias("packed")
+        table = stored(table.groupBy("lang", shorter).agg(F.count("*").alias("n")), "letter-sequences")
+        tables.insert(0, _listed(table, order))
+    if not tables[0]:
+        return LanguageModels([], [], np.zeros(0), np.zeros(0))
+    none = Counted(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), 0.5)
+    single = {language: interpolated([table.get(language, none) for table in tables]) for language in tables[0]}
+    taken = _bits_taken(counts, single)
+    return LanguageModels.side_by_side(single, taken["shuffled"], taken["spread"])
 
 
 def identified(models: LanguageModels, docs: DataFrame, text: Column) -> Column:

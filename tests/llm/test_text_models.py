@@ -50,6 +50,23 @@ def test_probabilities_after_a_context_sum_to_one():
         assert np.exp(language.log_probs(levels, every)).sum() == pytest.approx(1)
 
 
+def test_rare_sequences_keep_their_share_when_a_model_lists_few(documents, labelled, monkeypatch):
+    texts = [row.text for row in labelled.filter("lang = 'xa'").collect()]
+    packed, counts = np.unique(np.concatenate([language.sequences(text) for text in texts]), return_counts=True)
+    whole = language.kneser_ney(packed, counts)
+    monkeypatch.setattr(language, "LEAST_SHARE", 2.0**-7)
+    short = language.train(labelled.filter("lang = 'xa'"))
+    assert len(short.levels[-1].keys) < len(packed) / 2
+    for context in np.unique(packed >> np.uint64(16))[::9]:
+        every = (context << np.uint64(16)) + np.arange(1 << 16, dtype=np.uint64)
+        assert np.exp(language.log_probs(short.levels, every).astype(float)).sum() == pytest.approx(1, abs=1e-3)
+    listed = np.isin(packed, short.levels[-1].keys)
+    lost = (language.log_probs(whole, packed) - language.log_probs(short.levels, packed)[:, 0]) / np.log(2)
+    assert np.abs(lost[listed]).max() < 0.5
+    assert np.average(lost[~listed], weights=counts[~listed]) < 3
+    assert all(short.identify(text)[2] for text in texts)
+
+
 def test_no_labels_means_no_language(documents):
     docs = documents([(1, "text", None, "s")])
     models = language.train(docs)
