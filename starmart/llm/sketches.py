@@ -1,6 +1,7 @@
 """Threshold-scaled fingerprints of documents.
 
-A fingerprint keeps every shingle hash below a fixed share of the hash range.
+A fingerprint keeps every shingle hash below a fixed share of the hash range,
+by default the whole range.
 Long texts so get long fingerprints and short ones short fingerprints, and the
 share of one that lies in the other estimates containment, however unequal the
 documents. Fingerprints of parts merge into that of the whole.
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 from starmart.llm.rows import map_rows
 from starmart.llm.words import NOT_SPACE, hash_words
 
-#: Share of all shingle hashes that is kept.
-KEPT = 1 / 8
+#: Share of all shingle hashes that is kept: all, as a half-copied text of a dozen words shares only one or two.
+KEPT = 1
 SHINGLE_WORDS = 5
 HASH_BYTES = 5
 
@@ -50,17 +51,15 @@ def fingerprints(texts: list[str | None], shingle_words: int = SHINGLE_WORDS, ke
     return out
 
 
-def _hashes(fingerprint: str) -> set[bytes]:
-    packed = base64.b64decode(fingerprint)
-    return {packed[at:at + HASH_BYTES] for at in range(0, len(packed), HASH_BYTES)}
+def _hashes(fingerprint: str) -> np.ndarray:
+    packed = np.frombuffer(base64.b64decode(fingerprint), np.uint8).reshape(-1, HASH_BYTES)
+    return np.pad(packed, ((0, 0), (8 - HASH_BYTES, 0))).view(">u8").ravel().astype(np.uint64)
 
 
 def merged(parts: list[str], kept: float = KEPT) -> str:
     """The fingerprint of all shingles of several texts together, from the texts' own fingerprints."""
-    hashes = sorted(set().union(*map(_hashes, parts)))
-    limit = int(kept * 2 ** (8 * HASH_BYTES))
-    below = [h for h in hashes if int.from_bytes(h, "big") < limit]
-    return base64.b64encode(b"".join(below or hashes[:1])).decode()
+    hashes = np.concatenate([np.zeros(0, np.uint64), *map(_hashes, parts)])
+    return _encoded(hashes << np.uint64(64 - 8 * HASH_BYTES), kept)
 
 
 def containment(one: str, other: str) -> float:
@@ -68,7 +67,7 @@ def containment(one: str, other: str) -> float:
     if one == other:
         return 1.0
     a, b = _hashes(one), _hashes(other)
-    return len(a & b) / min(len(a), len(b)) if a and b else 0.0
+    return len(np.intersect1d(a, b)) / min(len(a), len(b)) if len(a) and len(b) else 0.0
 
 
 def fingerprinted(docs: DataFrame, texts: dict[str, str], keep: dict[str, Column]) -> DataFrame:

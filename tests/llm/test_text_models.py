@@ -114,6 +114,14 @@ def test_fingerprints_estimate_containment():
     assert sketches.merged([first, second]) == a
 
 
+def test_half_copied_short_texts_are_alike():
+    for size in range(12, 60):
+        words = [f"w{size}.{place}" for place in range(size)]
+        edited = words[:size // 2] + [f"v{size}.{place}" for place in range(size - size // 2)]
+        whole, half = sketches.fingerprints([" ".join(words), " ".join(edited)])
+        assert sketches.containment(whole, half) == pytest.approx((size // 2 - 4) / (size - 4))
+
+
 def test_fingerprints_of_odd_texts():
     null, empty, one, upper, blank = sketches.fingerprints([None, "", "one", "ONE", " \t\n"])
     assert null == empty == blank == "" and one == upper != ""
