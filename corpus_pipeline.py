@@ -47,9 +47,13 @@ def near_duplicates_removed(spark: SparkSession, docs: DataFrame, folder: str) -
 
 
 def benchmark_passages_removed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold ten words in a row of any benchmark item."""
+    """Drop documents that hold ten words in a row of any benchmark item.
+
+    Shorter items, such as a one-word answer, stand in too many clean texts to tell anything.
+    """
     rows = _numbered(docs)
-    found = phrase_index.contamination(rows, read_table(spark, folder, "benchmark"), window=10, id_column="row_id")
+    found = phrase_index.contamination(
+        rows, read_table(spark, folder, "benchmark"), window=10, id_column="row_id", short_items=False)
     return _unpacked(docs, rows.join(found.filter("n_hit > 0").select(F.col("doc_id").alias("row_id")), "row_id", "left_anti"))
 
 

@@ -57,8 +57,11 @@ class Phrases:
 
 
 def phrases(items: DataFrame, words: int, per_pass: int = PHRASES_PER_PASS,
-            id_column: str = "item_id", text_column: str = "text") -> Iterator[Phrases]:
-    """Every run of ``words`` words of the items, in sets of at most ``per_pass``; a shorter item is one phrase."""
+            id_column: str = "item_id", text_column: str = "text", short_items: bool = True) -> Iterator[Phrases]:
+    """Every run of ``words`` words of the items, in sets of at most ``per_pass``.
+
+    A shorter item is one phrase, or none without ``short_items``.
+    """
     def windows(rows):
         for block in word_blocks(rows, ALPHANUMERIC):
             for (item,), start, end in zip(block.keys, block.first, block.first[1:]):
@@ -67,6 +70,8 @@ def phrases(items: DataFrame, words: int, per_pass: int = PHRASES_PER_PASS,
 
     rows = map_rows(items.select(F.col(id_column).cast("long"), F.col(text_column)), windows,
                     {"item": "long", "terms": "binary"}, batch_rows=10_000).distinct()
+    if not short_items:
+        rows = rows.filter(F.length("terms") == 8 * words)
 
     def packed(chunk):
         terms = np.zeros((len(chunk), words), np.uint64)
@@ -152,12 +157,12 @@ def matches(index: DataFrame, wanted: Phrases, slop: int = 0) -> DataFrame:
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, slop: int = 0,
-                  id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+                  id_column: str = "doc_id", text_column: str = "text", short_items: bool = True) -> DataFrame:
     """Find benchmark passages in every document.
 
     Words are runs of digits, letters (A-Z in lower case) and characters
     beyond ASCII. A passage is ``window`` words in a row of an item's text, or
-    the whole of a shorter item. Returns a row per document: ``doc_id``,
+    the whole of a shorter item unless ``short_items`` is false. Returns a row per document: ``doc_id``,
     ``n_words``, ``n_hit`` (words inside any passage), ``spans`` (those
     stretches as ``start`` and ``end``) and ``item_ids``, sorted. Null and
     empty texts have no words; items without words match nothing; the passages
@@ -165,7 +170,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, slop:
     get a row each. All phrases are searched, in as many passes as it takes.
     """
     index = build_index(docs, id_column, text_column)
-    found = [matches(index, wanted, slop) for wanted in phrases(benchmark, window)]
+    found = [matches(index, wanted, slop) for wanted in phrases(benchmark, window, short_items=short_items)]
     documents = index.select("segment", "first_word", F.posexplode("doc_ids").alias("doc_no", "doc_id")).select(
         "segment", "doc_no", "doc_id", F.expr("first_word[doc_no + 1] - first_word[doc_no]").cast("long").alias("n_words"))
     if not found:

@@ -33,3 +33,11 @@ def test_each_stage_drops_its_faults_and_keeps_the_rest(spark, documents):
     assert corpus_pipeline.run(spark, folder).count() == 40
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, documents([]), folder).count() == 0
+
+
+def test_short_benchmark_items_drop_no_documents(spark, documents):
+    folder = shared_path(spark, "test-short-items", unique=True)
+    ten = "one two three four five six seven eight nine ten"
+    spark.createDataFrame([(1, "Paris"), (2, ten)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    docs = documents([(1, "We met in Paris.", None, None), (2, f"Count: {ten}!", None, None)])
+    assert [row.doc_id for row in corpus_pipeline.benchmark_passages_removed(spark, docs, folder).collect()] == [1]
