@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 
 import numpy as np
 import tiktoken
@@ -23,6 +24,31 @@ END_ID = 50256
 #: How ids are stored; vocabularies of more than 65,536 ids need "<u4".
 ID_TYPE = "<u2"
 BLOCK_TOKENS = 1 << 18
+#: Runs of white space from this length on are encoded apart: the splitting pattern steps back through a whole run
+#: and overflows its stack on very long ones.
+LONG_RUN = 100_000
+BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
+
+
+class TextEncoder:
+    """Encodes texts with a byte-level vocabulary, given as token bytes and ids; special tokens are plain text."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.words = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.run = tiktoken.Encoding("run", pat_str="(?s:.+)", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> list[int]:
+        if len(text) < LONG_RUN:
+            return self.words.encode_ordinary(text)
+        ids: list[int] = []
+        done = 0
+        for run in BLANKS.finditer(text):
+            # The last blank before a word goes with that word.
+            end = run.end() - (run.end() < len(text))
+            if end - run.start() >= LONG_RUN:
+                ids += self.words.encode_ordinary(text[done:run.start()]) + self.run.encode_ordinary(text[run.start():end])
+                done = end
+        return ids + self.words.encode_ordinary(text[done:])
 
 
 def default_ranks() -> str:
@@ -49,8 +75,8 @@ def write_tokens(docs: DataFrame, path: str, rank_file: str | None = None, end_i
     end = np.array(end_id, id_type).tobytes()
 
     def encode(rows):
-        encoding = tiktoken.Encoding("flat", pat_str=PATTERN, mergeable_ranks=shared.value, special_tokens={})
-        documents = (np.array(encoding.encode_ordinary(text or ""), id_type).tobytes() for (text,) in rows)
+        encoder = TextEncoder(shared.value)
+        documents = (np.array(encoder.encode(text or ""), id_type).tobytes() for (text,) in rows)
         return ((part,) for part in gathered(documents, end, part_bytes))
 
     tokens = map_rows(docs.select(F.col(text_column)), encode, {"tokens": "binary"}, batch_rows=1)

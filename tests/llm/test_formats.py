@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import os
 import random
 import re
@@ -73,6 +74,16 @@ def test_long_partitions_make_several_token_files(spark, documents):
     assert [row.n_tokens for row in counts[0]] == [row.n_tokens for row in counts[1]]
 
 
+@pytest.mark.parametrize("text", [" " * 2_000_000, "a" + "\n" * 150_000 + " b" + " " * 120_000, "x" * 150_000])
+def test_very_long_runs_are_encoded_as_they_are(text):
+    with open(token_files.default_ranks(), "rb") as file:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+    encoder = token_files.TextEncoder(ranks)
+    assert encoder.run.decode(encoder.encode(text)) == text
+    if len(text) < 500_000:
+        assert encoder.encode(text) == encoder.words.encode_ordinary(text)
+
+
 def test_a_file_may_end_without_an_end_id():
     tokens = np.array([7, 9, 5, 9, 4, 4], "<u2")
     assert [(n, size, ends.tolist()) for n, size, ends in token_files.ends_in_blocks(tokens, 9, 4)] == [(0, 4, [1, 3]), (1, 2, [2])]
