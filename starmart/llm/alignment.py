@@ -23,12 +23,16 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starmart.llm.counts import added_up
-from starmart.llm.rows import stored
+from starmart.llm.rows import small_batches, stored
 from starmart.llm.token_files import TextEncoder
 
 #: Characters of text that are aligned in one go; a longer text goes alone.
-BLOCK_CHARS = 1 << 20
+BLOCK_CHARS = 1 << 19
+#: Links held in a task before those of the same two ids are added up.
+HELD_LINKS = 1 << 19
 ALIGNED = "doc_id long, a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>"
+#: Rows of tokens sent to Python at a time.
+BATCH_ROWS = 500
 DESCRIBED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
 
 
@@ -196,7 +200,7 @@ def link_counts(tokens: DataFrame) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = (joined(*lists.links) for lists in token_lists(batches))
-        for codes, counts in added_up((code, np.ones(len(code), np.int64)) for code in pairs):
+        for codes, counts in added_up(((code, np.ones(len(code), np.int64)) for code in pairs), HELD_LINKS):
             yield pa.RecordBatch.from_arrays([pa.array(codes >> 32), pa.array(codes & 0xFFFFFFFF), pa.array(counts)], ["a_id", "b_id", "n"])
 
     counted = tokens.select("a_ids", "b_ids", "a_sizes", "b_sizes").withColumn("doc_id", F.lit(0))
@@ -246,7 +250,8 @@ def described(tokens: DataFrame) -> DataFrame:
     and ``groups_sha256``, a digest of the written groups. A row without tokens
     has zeros and an empty digest.
     """
-    counted = link_counts(tokens).toPandas()
+    with small_batches(tokens.sparkSession, BATCH_ROWS):
+        counted = link_counts(tokens).toPandas()
     codes = joined(counted["a_id"].to_numpy(), counted["b_id"].to_numpy())
     order = np.argsort(codes)
     codes, counts = codes[order], counted["n_links"].to_numpy(np.int64)[order]
@@ -268,4 +273,5 @@ def described(tokens: DataFrame) -> DataFrame:
                     np.diff(lists.a_ends, prepend=0), np.diff(lists.b_ends, prepend=0), n_groups, n_groups, per_row(usual), per_row(own))),
                  pa.array(digests, pa.string())], DESCRIBED.replace(" long", "").replace(" string", "").split(", "))
 
-    return tokens.mapInArrow(run, DESCRIBED)
+    with small_batches(tokens.sparkSession, BATCH_ROWS):
+        return stored(tokens.mapInArrow(run, DESCRIBED), "alignment")

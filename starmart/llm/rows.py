@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from starmart.session import shared_path
 
@@ -14,6 +15,8 @@ from starmart.session import shared_path
 PART_BYTES = 4 << 20
 FILE_PARTS = 16
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 ARROW_TYPES = {
     "long": pa.int64(),
     "int": pa.int32(),
@@ -67,6 +70,17 @@ def map_arrays(df: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tup
     return df.mapInArrow(run, ", ".join(f"`{name}` {kind}" for name, kind in columns.items()))
 
 
+@contextmanager
+def small_batches(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Jobs that run inside send at most ``rows`` rows at a time to Python, which saves memory where rows are large."""
+    before = spark.conf.get(BATCH_SETTING)
+    spark.conf.set(BATCH_SETTING, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_SETTING, before)
+
+
 def gathered(pieces: Iterable[bytes], separator: bytes = b"", part_bytes: int = PART_BYTES) -> Iterator[bytes]:
     """Join consecutive pieces into parts of at least ``part_bytes``, the last one aside; no piece is read ahead."""
     held: list[bytes] = []
