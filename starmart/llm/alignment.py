@@ -30,7 +30,9 @@ from starmart.llm.token_files import TextEncoder
 BLOCK_CHARS = 1 << 19
 #: Links held in a task before those of the same two ids are added up.
 HELD_LINKS = 1 << 19
-ALIGNED = "doc_id long, a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>"
+#: How ids are packed; vocabularies of more than 65,536 ids need "<u4".
+ID_TYPE = "<u2"
+PACKED = ["a_ids", "a_closes", "b_ids", "b_closes"]
 #: Rows of tokens sent to Python at a time.
 BATCH_ROWS = 500
 DESCRIBED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
@@ -95,22 +97,25 @@ class Aligner:
         self.b_bytes = piece_bytes(self.model)
         self.a_lengths, self.b_lengths = (np.fromiter(map(len, own), np.int64) for own in (self.a_bytes, self.b_bytes))
 
-    def align(self, texts: list[str | None]) -> list[np.ndarray]:
-        """The arrays of ``aligned`` for some texts, each as sizes per text and joined values."""
-        sides: list[list[list[int]]] = [[], []]
+    def align(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each text its token ids, first those of A, and for each of them whether it ends a group."""
+        sides: tuple[list[list[int]], list[list[int]]] = [], []
         for text in texts:
             spaced = " " + text if text else ""
             a, b = (self.encoder.encode(spaced), self.model.encode(text)) if text else ([], [])
             same = b"".join(map(self.a_bytes.__getitem__, a)) == b"".join(map(self.b_bytes.__getitem__, b)) == spaced.encode()
             sides[0].append(a if same else [])
             sides[1].append(b if same else [])
-        counts = [np.fromiter(map(len, side), np.int64, len(side)) for side in sides]
-        a_ids, b_ids = (np.fromiter(chain.from_iterable(side), np.int32, n.sum()) for side, n in zip(sides, counts))
+        a_ids, b_ids = (np.fromiter(chain.from_iterable(side), np.int32) for side in sides)
         # Texts lie end to end on both sides, so a group never reaches from one text into the next.
         groups = coalesced(self.a_lengths[a_ids], self.b_lengths[b_ids])
-        a_last, b_last = groups.a_places[groups.linked], groups.b_places[groups.linked]
-        n_groups = np.diff(np.searchsorted(a_last, np.concatenate([[0], np.cumsum(counts[0])])))
-        return [counts[0], a_ids, counts[1], b_ids, n_groups, np.diff(a_last, prepend=-1), n_groups, np.diff(b_last, prepend=-1)]
+        columns = []
+        for side, ids, places in zip(sides, (a_ids, b_ids), (groups.a_places, groups.b_places)):
+            closes = np.zeros(len(ids), bool)
+            closes[places[groups.linked]] = True
+            cuts = np.cumsum([len(own) for own in side])[:-1]
+            columns += [np.split(ids, cuts), np.split(closes, cuts)]
+        return zip(*columns)
 
 
 def default_files() -> tuple[str, str]:
@@ -119,32 +124,35 @@ def default_files() -> tuple[str, str]:
     return os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")
 
 
-def as_lists(counts: np.ndarray, values: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), pa.array(values, pa.int32()))
-
-
 def aligned(docs: DataFrame, files: tuple[str, str] | None = None, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Encode every whole text with both tokenizers and group their tokens; the result is stored.
 
-    Both read the text with a space before it. Returns ``doc_id``, the token
-    ids ``a_ids`` and ``b_ids``, and how many of them each group holds
-    (``a_sizes``, ``b_sizes``). A group ends wherever tokens of both sides end.
+    Both read the text with a space before it. Returns ``doc_id`` and, packed
+    to save room, the token ids ``a_ids`` and ``b_ids`` and a bit for each that
+    tells whether it is the last of its group (``a_closes``, ``b_closes``). A
+    group ends wherever tokens of both sides end. ``token_lists`` unpacks them.
     Null and empty texts have no tokens, and neither has a text that one of the
     tokenizers changes. Repeated rows get a row each; other columns are left
     out. Very long texts are handled whole, one at a time.
     """
     a_file, b_file = files or default_files()
-    with open(b_file, "rb") as model:
-        shared = docs.sparkSession.sparkContext.broadcast((byte_level_vocabulary(a_file), model.read()))
+    vocabulary = byte_level_vocabulary(a_file)
+    with open(b_file, "rb") as file:
+        model = file.read()
+    if max(*vocabulary.values(), sentencepiece.SentencePieceProcessor(model_proto=model).vocab_size()) > np.iinfo(ID_TYPE).max:
+        raise ValueError(f"The vocabularies have ids too large for {ID_TYPE}")
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, model))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(*shared.value)
         for ids, texts in blocks(batches):
-            values = aligner.align(texts)
+            packed = [(a.astype(ID_TYPE).tobytes(), np.packbits(a_closes).tobytes(), b.astype(ID_TYPE).tobytes(), np.packbits(b_closes).tobytes())
+                      for a, a_closes, b, b_closes in aligner.align(texts)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), *map(as_lists, values[::2], values[1::2])], ["doc_id", "a_ids", "b_ids", "a_sizes", "b_sizes"])
+                [pa.array(ids, pa.int64()), *(pa.array(column, pa.binary()) for column in zip(*packed))], ["doc_id", *PACKED])
 
-    return stored(docs.select(F.col(id_column).cast("long"), text_column).mapInArrow(run, ALIGNED), "aligned")
+    return stored(docs.select(F.col(id_column).cast("long"), text_column).mapInArrow(
+        run, "doc_id long, " + ", ".join(f"{name} binary" for name in PACKED)), "aligned")
 
 
 def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list, list]]:
@@ -164,31 +172,30 @@ def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list, list]]:
 
 
 class TokenLists(NamedTuple):
-    """Some rows of ``aligned`` as flat arrays; ``*_ends`` tell where each row's values end."""
+    """Some rows of ``aligned`` as flat arrays; ``a_ends`` and ``b_ends`` tell where each row's tokens end."""
 
-    doc_ids: pa.Array
     a_ids: np.ndarray
+    a_closes: np.ndarray
     a_ends: np.ndarray
     b_ids: np.ndarray
+    b_closes: np.ndarray
     b_ends: np.ndarray
-    a_sizes: np.ndarray
-    b_sizes: np.ndarray
-    group_ends: np.ndarray
 
     @property
     def links(self) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all token pairs that end together: the last tokens of every group."""
-        return self.a_ids[np.cumsum(self.a_sizes) - 1], self.b_ids[np.cumsum(self.b_sizes) - 1]
+        return self.a_ids[self.a_closes], self.b_ids[self.b_closes]
 
 
-def token_lists(batches: Iterable[pa.RecordBatch], rows: int = 250) -> Iterator[TokenLists]:
-    """The rows of ``aligned``, a few at a time."""
-    for batch in batches:
-        for start in range(0, len(batch), rows):
-            part = batch.slice(start, rows)
-            flat = [part.column(name).flatten().to_numpy() for name in ("a_ids", "b_ids", "a_sizes", "b_sizes")]
-            ends = [np.cumsum(part.column(name).value_lengths().to_numpy()) for name in ("a_ids", "b_ids", "a_sizes")]
-            yield TokenLists(part.column("doc_id"), flat[0], ends[0], flat[1], ends[1], flat[2], flat[3], ends[2])
+def token_lists(batch: pa.RecordBatch) -> TokenLists:
+    """The packed rows of ``aligned`` as arrays."""
+    columns = []
+    for ids, closes in (PACKED[:2], PACKED[2:]):
+        own = batch.column(ids).to_pylist()
+        counts = [len(packed) // np.dtype(ID_TYPE).itemsize for packed in own]
+        bits = [np.unpackbits(np.frombuffer(packed, np.uint8), count=n) for packed, n in zip(batch.column(closes).to_pylist(), counts)]
+        columns += [np.frombuffer(b"".join(own), ID_TYPE), np.concatenate(bits).astype(bool), np.cumsum(counts)]
+    return TokenLists(*columns)
 
 
 def link_counts(tokens: DataFrame) -> DataFrame:
@@ -199,12 +206,11 @@ def link_counts(tokens: DataFrame) -> DataFrame:
     the table stays below some million rows, however many texts there are.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = (joined(*lists.links) for lists in token_lists(batches))
+        pairs = (joined(*token_lists(batch).links) for batch in batches if len(batch))
         for codes, counts in added_up(((code, np.ones(len(code), np.int64)) for code in pairs), HELD_LINKS):
             yield pa.RecordBatch.from_arrays([pa.array(codes >> 32), pa.array(codes & 0xFFFFFFFF), pa.array(counts)], ["a_id", "b_id", "n"])
 
-    counted = tokens.select("a_ids", "b_ids", "a_sizes", "b_sizes").withColumn("doc_id", F.lit(0))
-    return counted.mapInArrow(run, "a_id long, b_id long, n long").groupBy("a_id", "b_id").agg(F.sum("n").alias("n_links"))
+    return tokens.mapInArrow(run, "a_id long, b_id long, n long").groupBy("a_id", "b_id").agg(F.sum("n").alias("n_links"))
 
 
 def joined(a_ids: np.ndarray, b_ids: np.ndarray) -> np.ndarray:
@@ -227,13 +233,14 @@ class IdWriter:
     def write(self, lists: TokenLists) -> Iterator[bytes]:
         """The groups of every row."""
         self.learn(int(max(lists.a_ids.max(initial=0), lists.b_ids.max(initial=0))) + 1)
-        a_places = np.arange(len(lists.a_ids)) + np.repeat(np.cumsum(lists.b_sizes) - lists.b_sizes, lists.a_sizes)
-        b_places = np.arange(len(lists.b_ids)) + np.repeat(np.cumsum(lists.a_sizes), lists.b_sizes)
+        a_last, b_last = np.flatnonzero(lists.a_closes), np.flatnonzero(lists.b_closes)
+        a_group, b_group = np.cumsum(lists.a_closes) - lists.a_closes, np.cumsum(lists.b_closes) - lists.b_closes
+        a_places = np.arange(len(lists.a_ids)) + np.append(0, b_last + 1)[a_group]
+        b_places = np.arange(len(lists.b_ids)) + a_last[b_group] + 1
         signs = np.zeros((len(a_places) + len(b_places), self.digits.shape[1] + 1), np.uint8)
         signs[a_places, :-1], signs[b_places, :-1] = self.digits[lists.a_ids], self.digits[lists.b_ids]
         signs[:, -1] = ord(",")
-        signs[a_places[np.cumsum(lists.a_sizes) - 1], -1] = ord("|")
-        signs[b_places[np.cumsum(lists.b_sizes) - 1], -1] = ord(";")
+        signs[a_places[a_last], -1], signs[b_places[b_last], -1] = ord("|"), ord(";")
         used = signs != 0
         written = signs[used].tobytes()
         sizes = np.concatenate([[0], np.cumsum(used.sum(1))])
@@ -262,16 +269,21 @@ def described(tokens: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, counts, best = shared.value
         writer = IdWriter()
-        for lists in token_lists(batches):
-            own = counts[np.searchsorted(codes, joined(*lists.links))] if len(lists.a_sizes) else lists.a_sizes
-            usual = own == best[lists.links[1]] if len(own) else own
-            per_row = lambda values: np.diff(np.concatenate([[0], np.cumsum(values)])[lists.group_ends], prepend=0)
-            n_groups = np.diff(lists.group_ends, prepend=0)
+        for batch in batches:
+            if not len(batch):
+                continue
+            lists = token_lists(batch)
+            a_linked, b_linked = lists.links
+            own = counts[np.searchsorted(codes, joined(a_linked, b_linked))] if len(codes) else np.zeros(0, np.int64)
+            usual = own == best[b_linked]
+            group_ends = np.append(0, np.cumsum(lists.a_closes))[lists.a_ends]
+            n_groups = np.diff(group_ends, prepend=0)
+            n_best, count_sum = (np.diff(np.append(0, np.cumsum(values))[group_ends], prepend=0) for values in (usual, own))
             digests = [sha256(text).hexdigest() if text else "" for text in writer.write(lists)]
+            numbers = np.diff(lists.a_ends, prepend=0), np.diff(lists.b_ends, prepend=0), n_groups, n_groups, n_best, count_sum
             yield pa.RecordBatch.from_arrays(
-                [lists.doc_ids, *(pa.array(column, pa.int64()) for column in (
-                    np.diff(lists.a_ends, prepend=0), np.diff(lists.b_ends, prepend=0), n_groups, n_groups, per_row(usual), per_row(own))),
-                 pa.array(digests, pa.string())], DESCRIBED.replace(" long", "").replace(" string", "").split(", "))
+                [batch.column("doc_id"), *(pa.array(column, pa.int64()) for column in numbers), pa.array(digests, pa.string())],
+                [column.split()[0] for column in DESCRIBED.split(", ")])
 
     with small_batches(tokens.sparkSession, BATCH_ROWS):
         return stored(tokens.mapInArrow(run, DESCRIBED), "alignment")
