@@ -15,6 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+INTEGERS = {"tinyint", "smallint", "int", "bigint"}
+
+
 def lookup_join(
     left: DataFrame,
     right: DataFrame,
@@ -29,8 +32,15 @@ def lookup_join(
     result keeps both; ``condition`` may refer to columns of either side.
     """
     cond = F.lit(True) if condition is None else condition
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
     for lk, rk in zip(left_keys, right_keys):
+        cond = cond & (F.col(lk) == F.col(rk))
         # The hash changes no match. It keeps Spark from reusing an earlier shuffle of
         # either side, and only sides shuffled for this join can have a large key split.
-        cond = cond & (F.col(lk) == F.col(rk)) & (F.xxhash64(lk) == F.xxhash64(rk))
+        # Equal numbers have equal hashes only if their types are equal too.
+        types = {left_types[lk], right_types[rk]}
+        if types <= INTEGERS:
+            cond = cond & (F.xxhash64(F.col(lk).cast("bigint")) == F.xxhash64(F.col(rk).cast("bigint")))
+        elif len(types) == 1:
+            cond = cond & (F.xxhash64(lk) == F.xxhash64(rk))
     return left.join(right, cond, how)

@@ -100,7 +100,7 @@ def discount_share(mart: DataFrame) -> DataFrame:
     split = discount_usage(mart).select("DiscountUsed", "TotalOrders")
     total = mart.select(orders("_all")).scalar()
     return split.select(
-        "DiscountUsed", "TotalOrders", (F.lit(100.0) * F.col("TotalOrders") / total.cast("double")).alias("SharePct")
+        "DiscountUsed", "TotalOrders", F.try_divide(F.lit(100.0) * F.col("TotalOrders"), total.cast("double")).alias("SharePct")
     )
 
 
@@ -118,11 +118,11 @@ def sales_trend(mart: DataFrame, grain: str = "month") -> DataFrame:
 
 
 def top_contributors(mart: DataFrame, by: str = "Sales_OrderChannel", n: int = 3) -> DataFrame:
-    """The ``n`` values of ``by`` bringing the most revenue, with their share of all revenue."""
+    """The ``n`` values of ``by`` bringing the most revenue, with their share of all revenue (NULL if there is none)."""
     groups = mart.filter(F.col(by).isNotNull()).groupBy(by).agg(revenue())
     total = mart.select(revenue("_all")).scalar()
     ranked = _ranked(groups, [F.desc_nulls_last("TotalRevenue"), F.asc(by)], n)
-    share = F.lit(100.0) * F.col("TotalRevenue").cast("double") / total.cast("double")
+    share = F.try_divide(F.lit(100.0) * F.col("TotalRevenue").cast("double"), total.cast("double"))
     return ranked.select("Rank", by, "TotalRevenue", share.alias("SharePct"))
 
 

@@ -27,6 +27,7 @@ from starmart.functions.calendar import (
 )
 from starmart.operators.joins import lookup_join
 from starmart.schemas import DM_SALES, FACT_SALES, MART_COLUMNS, MART_SIDES
+from starmart.sources.builds import newest_build, write_build
 from starmart.sources.tables import Star
 
 CALENDAR_START = "2020-01-01"
@@ -82,15 +83,22 @@ def mart_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     return sales_mart(read_star(spark, folder), calendar_dim(spark))
 
 
-def write_mart(mart: DataFrame, path: str) -> DataFrame:
-    """Write the mart to ``path``, a new folder, as Parquet partitioned by ``Date_Year``, and read it back.
+def write_mart(mart: DataFrame, table: str) -> DataFrame:
+    """Write a new build of the mart in folder ``table``, partitioned by ``Date_Year``, and read it back.
 
     Partitioning by year lets date filters prune whole folders.
     """
-    mart.write.partitionBy("Date_Year").parquet(path)
-    return read_mart(mart.sparkSession, path)
+    return read_mart(mart.sparkSession, write_build(mart, table, partition_by="Date_Year"))
 
 
 def read_mart(spark: SparkSession, path: str) -> DataFrame:
-    """A mart written by ``write_mart``, with its columns in mart order."""
+    """The mart's rows in one folder, with its columns in mart order."""
     return spark.read.schema(DM_SALES.struct()).parquet(path).select(MART_COLUMNS)
+
+
+def current_mart(spark: SparkSession, table: str) -> DataFrame:
+    """The newest finished build of the mart in folder ``table``, whichever session has written it."""
+    newest = newest_build(spark, table)
+    if newest is None:
+        raise FileNotFoundError(f"No mart has been built in {table} yet")
+    return read_mart(spark, newest)

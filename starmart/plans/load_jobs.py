@@ -43,6 +43,25 @@ def csv_load(spark: SparkSession, folder: str) -> DataFrame:
     return delimited.csv_load(read_table(spark, folder, "load_lines"), FACT_SALES)
 
 
+def star_transfer(spark: SparkSession, folder: str) -> DataFrame:
+    """Move the star to another warehouse through delivered files, and return every row that arrives there.
+
+    All four tables are written to delimited files; new typed tables are then
+    loaded from these alone. Returns ``TableName`` and the row's ``Fields`` as text.
+    """
+    root = shared_path(spark, "transfer", unique=True)
+    arrived = None
+    for spec in (FACT_SALES, DIM_CUSTOMER, DIM_PRODUCT, DIM_STORE):
+        sinks.files_export(read_table(spark, folder, spec.name), f"{root}/files/{spec.name}.csv", spec.names)
+        lines = delimited.delivered_lines(spark, f"{root}/files/{spec.name}.csv")
+        delimited.csv_load(lines, spec).select(spec.names).write.parquet(f"{root}/star/{spec.name}")
+        loaded = spark.read.schema(spec.struct()).parquet(f"{root}/star/{spec.name}")
+        rows = loaded.select(F.lit(spec.name).alias("TableName"), F.array(
+            *[sinks.plain_text(F.col(c.name), c.type) for c in spec.columns]).alias("Fields"))
+        arrived = rows if arrived is None else arrived.unionByName(rows)
+    return arrived
+
+
 def row_validate(spark: SparkSession, folder: str) -> DataFrame:
     return delimited.row_validate(read_table(spark, folder, "load_lines"))
 

@@ -12,27 +12,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators import analytics, dashboards, filters, kpis, reports
-from starmart.operators.mart import mart_from_folder, write_mart
-from starmart.session import shared_path
+from starmart.operators.mart import current_mart, mart_from_folder, write_mart
+from starmart.session import shared_path, tables_path
 from starmart.sources.tables import read_table
 
+#: The mart's folder among the lasting tables.
+MART_TABLE = "datamart/dm_sales"
+
 
 def mart(spark: SparkSession, folder: str) -> DataFrame:
     return mart_from_folder(spark, folder)
 
 
 def published_mart(rows: DataFrame) -> DataFrame:
-    """Write a new build of the mart beside older ones, then let the view ``dm_sales`` name it.
+    """Write a new build of the mart and put it in place of the older one, for this session's views and for later sessions.
 
     Results that still read an older build stay valid, and a failed write leaves that build published.
     """
-    built = write_mart(rows, shared_path(rows.sparkSession, "datamart", "dm_sales", unique=True))
+    built = write_mart(rows, tables_path(rows.sparkSession, MART_TABLE))
     built.createOrReplaceTempView("dm_sales")
     return built
 
 
+def latest_mart(spark: SparkSession) -> DataFrame:
+    """The mart as it was last published, for reports that need not join the star anew."""
+    return current_mart(spark, tables_path(spark, MART_TABLE))
+
+
 def sales_mart(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the mart, write it to the shared folder and publish it in place of an older build."""
+    """Build the mart, write it to the tables' folder and publish it in place of an older build."""
     return published_mart(mart(spark, folder))
 
 
@@ -192,27 +200,27 @@ def sales_crosstab(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dashboard_executive(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboards.dashboard_executive(stored_mart(mart(spark, folder)))
+    return dashboards.dashboard(mart(spark, folder), dashboards.EXECUTIVE)
 
 
 def dashboard_customer(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboards.dashboard_customer(stored_mart(mart(spark, folder)))
+    return dashboards.dashboard(mart(spark, folder), dashboards.CUSTOMER)
 
 
 def dashboard_product(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboards.dashboard_product(stored_mart(mart(spark, folder)))
+    return dashboards.dashboard(mart(spark, folder), dashboards.PRODUCT)
 
 
 def dashboard_store(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboards.dashboard_store(stored_mart(mart(spark, folder)))
+    return dashboards.dashboard(mart(spark, folder), dashboards.STORES)
 
 
 def dashboard_time(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboards.dashboard_time(stored_mart(mart(spark, folder)))
+    return dashboards.dashboard(mart(spark, folder), dashboards.TIME)
 
 
 def dashboard_promotions(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboards.dashboard_promotions(stored_mart(mart(spark, folder)))
+    return dashboards.dashboard(mart(spark, folder), dashboards.PROMOTIONS)
 
 
 def approx_store_customers(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,6 @@ folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -65,6 +64,12 @@ def shared_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     return path
 
 
+def tables_path(spark: SparkSession, name: str) -> str:
+    """Where a table with builds of its own lives: in the folder named by ``TABLES_SETTING``, else in the shared folder."""
+    base = spark.conf.get(TABLES_SETTING, None)
+    return f"{base.rstrip('/')}/{name}" if base else shared_path(spark, name)
+
+
 def lasting_path(spark: SparkSession, name: str) -> str:
     """Where a table lives that later sessions go on with.
 
@@ -73,12 +78,3 @@ def lasting_path(spark: SparkSession, name: str) -> str:
     """
     base = spark.conf.get(TABLES_SETTING, None)
     return f"{base.rstrip('/')}/{name}" if base else shared_path(spark, name, unique=True)
-
-
-def local_dir(path: str) -> str:
-    """Strip a ``file:`` scheme so Python code can read a local path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

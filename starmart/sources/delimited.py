@@ -3,9 +3,12 @@
 Input is a DataFrame of raw text lines ``(FilePath, LineNo, Line)``, as a
 bulk-load landing area holds them: one row per physical line, line 1 of a
 file is its header. A file's base name (``fact_sales.csv``) names its target
-table. Each line is parsed by Spark's CSV parser (``from_csv``: ``|``
-separator, double-quote quoting, doubled quotes inside quotes), fields bind
-by position, an empty field is NULL.
+table. Fields end at a ``|`` outside double quotes and bind by position. A
+field in quotes loses them, and doubled quotes inside become one; quotes in the
+midst of a field belong to its text. An empty field is NULL.
+
+``delivered_lines`` gives such lines for files in storage. There a quoted field
+may hold line breaks, so a line of the table can be several lines of the file.
 
 Every step is a column expression over all lines at once; the five tables
 share one pass. Validation gives each data line the first failing reason
@@ -22,15 +25,16 @@ lines; a failed file writes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.schemas import STAR_TABLES, TableSpec
 
 MAX_FIELDS = max(len(s.columns) for s in STAR_TABLES.values())
-CSV_OPTIONS = {"sep": "|", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
-# Doubled quotes read as two quoted parts side by side, which hold the same separators.
-QUOTED_FIELD = '"[^"]*"'
+#: A separator and the field behind it. No part gives back what it has read, so long fields need no stack.
+FIELD = r'[|]((?:[^"|]++|"[^"]*+"?+)*+)'
+#: A table's file is ``<table>.csv``, or any file in a folder of that name.
+TABLE_FILE = r"([^/]+)\.csv(?:/[^/]*)?$"
 
 
 def typed_value(raw: Column, type_name: str) -> Column:
@@ -44,20 +48,59 @@ def typed_value(raw: Column, type_name: str) -> Column:
     return raw.try_cast(type_name)
 
 
+def delivered_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """The lines of delimited files as ``FilePath``, ``LineNo`` and ``Line``, with line breaks inside quotes kept.
+
+    Spark reads large files in blocks, and only the quotes before a line tell
+    whether it begins inside a quoted field. So each block counts its quotes;
+    running sums over a file's blocks then give all their starting states, and
+    lines inside quotes are joined to those before them. ``LineNo`` counts the
+    file's own lines from 1. A quote without an end takes in the rest of its file.
+    """
+    read = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("FilePath"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"), F.col("value").alias("text"),
+        (F.length("value") - F.length(F.replace("value", F.lit('"')))).alias("quotes"))
+    so_far = Window.partitionBy("FilePath", "block").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    counted = read.withColumns({"own_quotes": F.sum("quotes").over(so_far), "own_line": F.count("*").over(so_far)})
+    # Lines that would begin a record if the block did not start inside quotes.
+    counted = counted.withColumn("own_even", F.count_if((F.col("own_quotes") - F.col("quotes")) % 2 == 0).over(so_far))
+    earlier = Window.partitionBy("FilePath").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    before = lambda column: F.coalesce(F.sum(column).over(earlier), F.lit(0))
+    blocks = counted.groupBy("FilePath", "block").agg(
+        F.max("own_quotes").alias("quotes"), F.max("own_line").alias("lines"), F.max("own_even").alias("even"))
+    blocks = blocks.select("FilePath", "block", "lines", "even", before("quotes").alias("quotes_before"), before("lines").alias("lines_before"))
+    begun = F.when(F.col("quotes_before") % 2 == 0, F.col("even")).otherwise(F.col("lines") - F.col("even"))
+    starts = blocks.withColumn("begun", begun).select(
+        "FilePath", "block", "lines_before", "quotes_before", before("begun").alias("begun_before"))
+    own_begun = F.when(F.col("quotes_before") % 2 == 0, F.col("own_even")).otherwise(F.col("own_line") - F.col("own_even"))
+    placed = counted.join(starts, ["FilePath", "block"]).select(
+        "FilePath", (F.col("lines_before") + F.col("own_line")).alias("LineNo"), "text", (F.col("begun_before") + own_begun).alias("record"),
+        ((F.col("quotes_before") + F.col("own_quotes") - F.col("quotes")) % 2 == 1).alias("inside"), (F.col("quotes") % 2 == 1).alias("odd"))
+    whole = placed.filter(~F.col("inside") & ~F.col("odd")).select("FilePath", "LineNo", F.col("text").alias("Line"))
+    joined = placed.filter(F.col("inside") | F.col("odd")).groupBy("FilePath", "record").agg(
+        F.min("LineNo").alias("LineNo"), F.array_sort(F.collect_list(F.struct("LineNo", "text"))).alias("parts"))
+    return whole.unionByName(joined.select("FilePath", "LineNo", F.array_join("parts.text", "\n").alias("Line")))
+
+
 def split_lines(lines: DataFrame) -> DataFrame:
     """Data lines (header skipped) with ``TableName``, the raw fields ``_f0..`` and the field count ``_nf``."""
     text = F.regexp_replace(F.col("Line"), "\r$", "")
-    schema = ", ".join(f"_f{i} string" for i in range(MAX_FIELDS))
-    # Count separators outside quoted fields; a blank line is one empty field.
-    n_fields = F.size(F.split(F.regexp_replace(text, QUOTED_FIELD, ""), "[|]", -1))
     parsed = lines.filter(F.col("LineNo") > 1).select(
         "FilePath",
         "LineNo",
-        F.regexp_extract("FilePath", r"([^/]+)\.csv$", 1).alias("TableName"),
-        F.from_csv(text, schema, CSV_OPTIONS).alias("_p"),
-        n_fields.alias("_nf"),
+        F.regexp_extract("FilePath", TABLE_FILE, 1).alias("TableName"),
+        F.regexp_extract_all(F.concat(F.lit("|"), text), F.lit(FIELD)).alias("_fields"),
     )
-    return parsed.select("FilePath", "LineNo", "TableName", "_nf", "_p.*")
+    return parsed.select(
+        "FilePath", "LineNo", "TableName", F.size("_fields").alias("_nf"),
+        *[_unquoted(F.get("_fields", F.lit(i))).alias(f"_f{i}") for i in range(MAX_FIELDS)])
+
+
+def _unquoted(field: Column) -> Column:
+    """A field's text without the quotes around it; NULL if nothing is left."""
+    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.nullif(F.when(field.startswith('"') & field.endswith('"') & (F.length(field) > 1), inner).otherwise(field), F.lit(""))
 
 
 def _reason(spec: TableSpec) -> Column:
@@ -134,7 +177,7 @@ def csv_load(lines: DataFrame, spec: TableSpec) -> DataFrame:
 def files_of(lines: DataFrame) -> DataFrame:
     """Every distinct file, with its table name and zero counts (files without data lines still report)."""
     return lines.select(
-        "FilePath", F.regexp_extract("FilePath", r"([^/]+)\.csv$", 1).alias("TableName")
+        "FilePath", F.regexp_extract("FilePath", TABLE_FILE, 1).alias("TableName")
     ).distinct()
 
 

@@ -16,15 +16,34 @@ from pyspark.sql import functions as F
 from starmart.operators.keys import surrogate_keys
 from starmart.schemas import TableSpec
 
+
+def plain_text(column: Column, kind: str) -> Column:
+    """A value as text in the export's format, before quoting."""
+    return F.date_format(column, "yyyy-MM-dd HH:mm:ss") if kind.startswith("timestamp") else column.cast("string")
+
+
 def _field(column: Column, kind: str) -> Column:
     """A value as it stands in the export: quoted only if it must be, NULL as nothing."""
-    text = F.date_format(column, "yyyy-MM-dd HH:mm:ss") if kind.startswith("timestamp") else column.cast("string")
+    text = plain_text(column, kind)
     if kind == "string":
         quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
         text = F.when(text.rlike('[|"\\r\\n]'), quoted).otherwise(text)
     return F.coalesce(text, F.lit(""))
 
 
+def files_export(df: DataFrame, path: str, columns: list[str]) -> None:
+    """Write ``columns`` of ``df`` to many files at once, in the format of ``csv_export``; each file has a header.
+
+    An empty table gives a file without a line.
+    """
+    kinds = dict(df.dtypes)
+    line = F.concat_ws("|", *[_field(F.col(c), kinds[c]) for c in columns])
+    # The lower 33 bits count the rows of a partition, which becomes one file.
+    first = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
+    header = F.lit("|".join(columns) + "\r\n")
+    df.select(F.when(first, F.concat(header, line)).otherwise(line)).write.option("lineSep", "\r\n").text(path)
+
+
 def csv_export(df: DataFrame, path: str, columns: list[str], order: list[str]) -> None:
     """Write ``columns`` of ``df`` to one pipe-delimited UTF-8 file with a header and CRLF line ends, in ``order``.
 

@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from compare import assert_same
 from starmart.operators import dashboards, kpis, reports
-from starmart.operators.mart import calendar_dim, sales_mart
+from starmart.operators.mart import calendar_dim, current_mart, sales_mart, write_mart
 from starmart.operators.reports_sql import REPORT_SQL
 from starmart.plans import reporting
 from starmart.schemas import DIM_CUSTOMER, DIM_PRODUCT, DIM_STORE, FACT_SALES
+from starmart.session import shared_path
+from starmart.sources.builds import older_builds
 from starmart.sources.tables import Star
 
 #: Types of the reports' columns; all others are text.
@@ -128,12 +133,80 @@ def test_golden_reports(golden):
     assert set(_rows(reports.discount_usage(golden))) == {("No", 3, 150000.0), ("Yes", 2, 63000.0)}
 
 
-def test_dashboard_widgets_equal_their_reports(golden):
-    board = dashboards.dashboard_time(golden)
-    hours = {r["label"]: r["value"] for r in board.filter("widget = 'orders_by_hour' AND metric = 'TotalOrders'").collect()}
-    assert hours == {"": 1.0, "8": 2.0, "12": 1.0, "21": 1.0}
-    total = board.filter("widget = 'revenue_time' AND metric = 'TotalRevenue'").agg(F.sum("value")).collect()[0][0]
-    assert total == 213000.0
+#: Groups and measures of every widget's report.
+WIDGETS = {
+    "kpi_summary": ([], ["TotalSales", "TotalOrders", "AvgOrderValue"]),
+    "top_n_customers": (["Rank", *reports.CUST], ["TotalRevenue", "TotalOrders"]),
+    "top_n_products": (["Rank", *reports.PROD], ["TotalRevenue", "TotalOrders"]),
+    "revenue_time": (reports.YM, ["TotalRevenue", "TotalOrders"]),
+    "discount_effectiveness": (["OrderType"], ["TotalRevenue", "TotalOrders"]),
+    "clv_distribution": (["BinStart"], ["Customers"]),
+    "repeat_purchase": (reports.CUST, ["TotalOrders", "ActiveDays"]),
+    "new_vs_returning": (["CustomerType"], ["CustomerCount", "TotalRevenue"]),
+    "customer_gender": (["Customer_Gender"], ["TotalCustomers", "TotalRevenue"]),
+    "membership_revenue": (["Customer_MembershipLevel"], ["TotalCustomers", "TotalRevenue"]),
+    "top_products": (reports.PROD, ["TotalRevenue", "TotalOrders"]),
+    "category_trends": (["Product_Category", *reports.YM], ["TotalRevenue"]),
+    "product_size": (["Product_Size"], ["TotalRevenue", "TotalOrders"]),
+    "top_discounted_products": (reports.PROD, ["TotalDiscount"]),
+    "revenue_store": (reports.STORE, ["TotalRevenue", "TotalOrders"]),
+    "store_customers": (reports.STORE, ["UniqueCustomers"]),
+    "store_performance": ([*reports.STORE, *reports.YM], ["TotalRevenue", "TotalOrders"]),
+    "best_product_per_store": (["Store_StoreID", "Product_ProductID"], ["TotalRevenue"]),
+    "orders_weekday": (["Date_DayOfWeek"], ["TotalRevenue", "TotalOrders"]),
+    "orders_by_hour": (["HourOfDay"], ["TotalRevenue", "TotalOrders"]),
+    "weekend_vs_weekday": (["Date_IsWeekend"], ["TotalRevenue", "TotalOrders"]),
+    "discount_share": (["DiscountUsed"], ["TotalOrders", "SharePct"]),
+}
+
+
+@pytest.mark.parametrize("board", sorted(dashboards.DASHBOARDS))
+def test_dashboard_widgets_equal_their_reports(spark, odd, board):
+    mart = reporting.mart(spark, odd)
+    found = Counter(tuple(row) for row in dashboards.dashboard(mart, dashboards.DASHBOARDS[board]).collect())
+    expected = Counter()
+    for widget in dashboards.DASHBOARDS[board]:
+        groups, measures = WIDGETS[widget.name]
+        for row in getattr(kpis, widget.name, getattr(reports, widget.name, None))(mart).collect():
+            label = " | ".join("" if row[c] is None else str(row[c]) for c in groups)
+            expected.update((widget.name, label, m, None if row[m] is None else float(row[m])) for m in measures)
+    assert found == expected
+
+
+def test_dashboards_read_the_sales_once(spark, small):
+    for name in ("executive", "customer", "product", "store", "time", "promotions"):
+        plan = getattr(reporting, f"dashboard_{name}")(spark, small)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("fact_sales.parquet") == 1, name
+
+
+def test_headlines_of_no_sales(golden):
+    found = {tuple(row) for row in dashboards.dashboard(golden.limit(0), dashboards.EXECUTIVE).collect()}
+    assert found == {("kpi_summary", "", "TotalSales", None), ("kpi_summary", "", "TotalOrders", 0.0), ("kpi_summary", "", "AvgOrderValue", None)}
+
+
+def test_shares_of_no_revenue_are_unknown(golden):
+    free = golden.withColumn("Sales_TotalAmount", F.lit(0).cast("decimal(18,2)"))
+    assert {row.SharePct for row in kpis.top_contributors(free).collect()} == {None}
+
+
+@pytest.mark.parametrize("kind", ["int", "smallint", "decimal(20,0)"])
+def test_keys_of_other_number_types_match(spark, kind):
+    star = _golden_star(spark)
+    other = replace(star, dim_customer=star.dim_customer.withColumn("CustomerKey", F.col("CustomerKey").cast(kind)))
+    assert _rows(sales_mart(other, calendar_dim(spark))) == _rows(sales_mart(star, calendar_dim(spark)))
+
+
+def test_a_later_session_reads_the_last_finished_mart(spark, golden):
+    table = shared_path(spark, "test-mart", unique=True)
+    with pytest.raises(FileNotFoundError):
+        current_mart(spark, table)
+    write_mart(golden.limit(2), table)
+    write_mart(golden, table)
+    with pytest.raises(PySparkException):
+        # Made up: a build that fails while it writes.
+        write_mart(golden.withColumn("Sales_SalesID", F.raise_error(F.lit("broken")).cast("bigint")), table)
+    assert _rows(current_mart(spark.newSession(), table)) == _rows(golden)
+    assert len(older_builds(spark, table)) == 1
 
 
 def test_revenue_reports_add_up_to_the_total(spark, odd):
