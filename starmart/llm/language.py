@@ -61,8 +61,9 @@ def sequences(text: str | None) -> np.ndarray:
     return packed
 
 
-def has_letters(packed: np.ndarray) -> bool:
-    return bool((packed & np.uint64(0xFFFF)).any())
+def has_letters(text: str | None) -> bool:
+    """Whether any character is a letter; marks without one tell no language."""
+    return any(map(str.isalpha, text or ""))
 
 
 def sequence_counts(labelled: DataFrame, text_column: str = "text", language_column: str = "lang") -> DataFrame:
@@ -219,7 +220,7 @@ class LanguageModels:
         random order would; the limit is wider for short texts, whose mean varies.
         """
         packed = sequences(text)
-        if not self.languages or not has_letters(packed):
+        if not self.languages or not has_letters(text):
             return UNKNOWN, 0.0, False
         bits = -log_probs(self.levels, packed).mean(axis=0) / np.log(2)
         best = int(np.argmin(bits))

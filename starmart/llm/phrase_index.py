@@ -157,7 +157,8 @@ def matches(index: DataFrame, wanted: Phrases, slop: int = 0) -> DataFrame:
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, slop: int = 0,
-                  id_column: str = "doc_id", text_column: str = "text", short_items: bool = True) -> DataFrame:
+                  id_column: str = "doc_id", text_column: str = "text", short_items: bool = True,
+                  per_pass: int = PHRASES_PER_PASS) -> DataFrame:
     """Find benchmark passages in every document.
 
     Words are runs of digits, letters (A-Z in lower case) and characters
@@ -170,7 +171,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, slop:
     get a row each. All phrases are searched, in as many passes as it takes.
     """
     index = build_index(docs, id_column, text_column)
-    found = [matches(index, wanted, slop) for wanted in phrases(benchmark, window, short_items=short_items)]
+    found = [matches(index, wanted, slop) for wanted in phrases(benchmark, window, per_pass, short_items=short_items)]
     documents = index.select("segment", "first_word", F.posexplode("doc_ids").alias("doc_no", "doc_id")).select(
         "segment", "doc_no", "doc_id", F.expr("first_word[doc_no + 1] - first_word[doc_no]").cast("long").alias("n_words"))
     if not found:

@@ -163,14 +163,13 @@ def brute_force(texts, items, window):
 
 
 @pytest.mark.parametrize("per_pass", [3, 1000])
-def test_benchmark_passages_match_brute_force(spark, documents, monkeypatch, per_pass):
+def test_benchmark_passages_match_brute_force(spark, documents, per_pass):
     rng = random.Random(per_pass)
     some = lambda n: " ".join(rng.choices(["A", "b", "ç", "d2"], k=n))
     texts = [some(rng.randint(0, 60)) for _ in range(40)] + [None, "", "?!", some(3000)]
     items = [(i, some(rng.randint(3, 9))) for i in range(6)] + [(7, "b"), (8, None), (9, "--"), (None, some(5)), (1, some(6))]
-    monkeypatch.setattr(phrase_index.phrases, "__defaults__", (per_pass, "item_id", "text"))
     found = phrase_index.contamination(documents([(i, t, None, None) for i, t in enumerate(texts)]),
-                                       spark.createDataFrame(items, "item_id long, text string"), window=5).orderBy("doc_id")
+                                       spark.createDataFrame(items, "item_id long, text string"), window=5, per_pass=per_pass).orderBy("doc_id")
     assert [(r.n_words, r.n_hit, r.item_ids) for r in found.collect()] == list(brute_force(texts, items, 5))
 
 

@@ -126,3 +126,8 @@ def test_fingerprints_of_odd_texts():
     null, empty, one, upper, blank = sketches.fingerprints([None, "", "one", "ONE", " \t\n"])
     assert null == empty == blank == "" and one == upper != ""
     assert sketches.containment(null, empty) == 1 and sketches.containment(null, one) == 0
+
+
+def test_marks_alone_are_no_letters():
+    assert not any(map(language.has_letters, [None, "", "12 -!", "\u0301\u0302 \u0903"]))
+    assert language.has_letters("1\u0301é") and language.has_letters("你")
