@@ -27,7 +27,7 @@ from starmart.functions.calendar import (
 )
 from starmart.operators.joins import lookup_join
 from starmart.schemas import DM_SALES, FACT_SALES, MART_COLUMNS, MART_SIDES
-from starmart.sources.builds import newest_build, write_build
+from starmart.sources.builds import newest_build, read_build, write_build
 from starmart.sources.tables import Star
 
 CALENDAR_START = "2020-01-01"
@@ -83,12 +83,14 @@ def mart_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     return sales_mart(read_star(spark, folder), calendar_dim(spark))
 
 
-def write_mart(mart: DataFrame, table: str) -> DataFrame:
+def write_mart(mart: DataFrame, table: str, years: list[str] | None = None) -> DataFrame:
     """Write a new build of the mart in folder ``table``, partitioned by ``Date_Year``, and read it back.
 
-    Partitioning by year lets date filters prune whole folders.
+    Partitioning by year lets date filters prune whole folders. With ``years``
+    (as text, NULL as empty) only these are replaced, by the rows of ``mart``.
     """
-    return read_mart(mart.sparkSession, write_build(mart, table, partition_by="Date_Year"))
+    parts = write_build(mart, table, partition_by="Date_Year", only=years)
+    return read_build(mart.sparkSession, parts, DM_SALES.struct(), "Date_Year").select(MART_COLUMNS)
 
 
 def read_mart(spark: SparkSession, path: str) -> DataFrame:
@@ -98,7 +100,22 @@ def read_mart(spark: SparkSession, path: str) -> DataFrame:
 
 def current_mart(spark: SparkSession, table: str) -> DataFrame:
     """The newest finished build of the mart in folder ``table``, whichever session has written it."""
-    newest = newest_build(spark, table)
-    if newest is None:
+    parts = newest_build(spark, table)
+    if parts is None:
         raise FileNotFoundError(f"No mart has been built in {table} yet")
-    return read_mart(spark, newest)
+    return read_build(spark, parts, DM_SALES.struct(), "Date_Year").select(MART_COLUMNS)
+
+
+def years_to_restate(sales: DataFrame, old_key: str, old: DataFrame, new: DataFrame, calendar: DataFrame) -> list[str]:
+    """The years with sales whose customer columns change, as text (no year as empty).
+
+    ``sales`` have their new ``CustomerKey`` and the one before it in
+    ``old_key``; ``old`` and ``new`` are the customer dimension before and after.
+    """
+    columns = ["CustomerKey", *next(own for prefix, _, own in MART_SIDES if prefix == "Customer")]
+    before, after = old.select(columns), new.select(columns)
+    changed = before.exceptAll(after).unionByName(after.exceptAll(before)).select(F.col("CustomerKey").alias("_changed")).distinct()
+    days = lookup_join(sales, changed, ["CustomerKey"], ["_changed"]).filter(
+        F.col("_changed").isNotNull() | ~F.col("CustomerKey").eqNullSafe(F.col(old_key))).select("DateKey").distinct()
+    years = days.join(calendar.select("DateKey", "Year"), "DateKey", "left").select(F.coalesce(F.col("Year").cast("string"), F.lit("")))
+    return sorted(row[0] for row in years.distinct().collect())

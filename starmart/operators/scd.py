@@ -93,13 +93,14 @@ def current_dimension(dim: DataFrame, key: str, key_column: str) -> DataFrame:
 def mended_history(dim: DataFrame, key: str, key_column: str) -> DataFrame:
     """A faulty version history made contiguous: one version per start date, each ending the day before the next.
 
-    Of versions starting on one day that with the largest surrogate key stays.
+    Of versions starting on one day that with the largest surrogate key stays, then that with the smallest values.
     The last version is open and current; versions are renumbered from 1.
     Rows without a business key or start date can't be placed and are left out.
     """
     placed = dim.filter(F.col(key).isNotNull() & F.col("StartDate").isNotNull())
-    order = version_order(dim.columns, key_column)
-    kept = placed.groupBy(key, "StartDate").agg(F.max_by(F.struct(*dim.columns), F.struct(*order)).alias("_c")).select("_c.*")
+    smallest = [F.struct(F.col(c).isNull(), F.col(c)) for c in dim.columns]
+    kept = placed.groupBy(key, "StartDate").agg(
+        F.min_by(F.struct(*dim.columns), F.struct(F.negative(key_column), *smallest)).alias("_c")).select("_c.*")
     w = Window.partitionBy(key).orderBy("StartDate")
     following = F.lead("StartDate").over(w)
     return kept.select(*dim.columns, following.alias("_next"), F.row_number().over(w).alias("_number")).withColumns({

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.keys import surrogate_keys
@@ -208,3 +208,33 @@ def priced_product_updates(dim: DataFrame, updates: DataFrame) -> DataFrame:
 def scd2_apply(dim: DataFrame, updates: DataFrame) -> DataFrame:
     """The type 2 snapshot (see ``scd2_merge``)."""
     return scd2_merge(dim, updates)[0]
+
+
+def placed_updates(history: DataFrame, updates: DataFrame, of: Versioned = CUSTOMERS) -> DataFrame:
+    """A mended history with dated updates put in their places, back-dated ones included.
+
+    Of several updates of a member on one day the last entered counts. On a
+    version's first day it changes that version's tracked values. On another
+    day it starts a version, without a key yet, unless its values are those in
+    force. A new version takes its other attributes from the member's first
+    version, or first update. The order in which updates arrive makes no difference.
+    """
+    id_, types = of.business_id, dict(history.dtypes)
+    counting = updates.groupBy(id_, F.col("EffectiveDate").alias("StartDate")).agg(
+        F.max_by(F.struct(*of.attributes), F.struct("UpdatedAt", "UpdateID")).alias("_u"))
+    both = history.join(counting, [id_, "StartDate"], "full")
+    updated, known = F.col("_u").isNotNull(), F.col(of.key).isNotNull()
+    days = Window.partitionBy(id_).orderBy("StartDate")
+    whole = days.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    first_known = F.first(F.when(known, F.struct(*of.fixed)), ignorenulls=True).over(whole)
+    first_update = F.first(F.when(updated, F.struct(*[F.col("_u")[c].cast(types[c]).alias(c) for c in of.fixed])), ignorenulls=True).over(whole)
+    events = both.select(
+        id_, "StartDate", of.key, *[F.when(known, F.col(c)).otherwise(F.coalesce(first_known, first_update)[c]).alias(c) for c in of.fixed],
+        *[F.when(updated, F.col("_u")[c].cast(types[c])).otherwise(F.col(c)).alias(c) for c in of.tracked])
+    in_force = F.struct(*of.tracked)
+    changes = known | ~in_force.eqNullSafe(F.lag(in_force).over(days))
+    versions = events.withColumn("_changes", changes).filter("_changes")
+    following = F.lead("StartDate").over(days)
+    return versions.withColumns({
+        "EndDate": F.date_sub(following, 1), "IsCurrent": following.isNull().cast("tinyint"), "Version": F.row_number().over(days),
+    }).select(history.columns)

@@ -24,12 +24,13 @@ def mart(spark: SparkSession, folder: str) -> DataFrame:
     return mart_from_folder(spark, folder)
 
 
-def published_mart(rows: DataFrame) -> DataFrame:
+def published_mart(rows: DataFrame, years: list[str] | None = None) -> DataFrame:
     """Write a new build of the mart and put it in place of the older one, for this session's views and for later sessions.
 
+    With ``years``, ``rows`` replace only these (see ``write_mart``).
     Results that still read an older build stay valid, and a failed write leaves that build published.
     """
-    built = write_mart(rows, tables_path(rows.sparkSession, MART_TABLE))
+    built = write_mart(rows, tables_path(rows.sparkSession, MART_TABLE), years)
     built.createOrReplaceTempView("dm_sales")
     return built
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators.mart import read_mart
 from starmart.session import lasting_path
-from starmart.sources.tables import read_star
+from starmart.sources.tables import read_star, read_table
+from starmart.streaming import members
 from starmart.streaming.incremental import fact_stream, incremental_mart as start_incremental_mart
 
 
@@ -25,3 +26,13 @@ def incremental_mart(spark: SparkSession, folder: str) -> DataFrame:
     )
     query.awaitTermination()
     return read_mart(spark, f"{root}/dm_sales")
+
+
+def live_members(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer dimension after all member updates that have arrived, back-dated ones in their places.
+
+    With a folder for lasting tables set (see ``session.lasting_path``) later runs read only new updates and keep all keys.
+    """
+    waiting = f"{folder.rstrip('/')}/member_updates*.parquet"
+    arriving = spark.readStream.schema(read_table(spark, folder, "member_updates").schema).parquet(waiting)
+    return members.live_members(read_table(spark, folder, "dim_customer"), arriving, lasting_path(spark, "live_members"))

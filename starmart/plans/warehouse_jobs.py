@@ -6,16 +6,20 @@ results that read an older build stay valid.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.operators import facts, reports, scd, scd_apply
-from starmart.operators.mart import calendar_dim, sales_mart
+from starmart.operators.mart import calendar_dim, sales_mart, years_to_restate
 from starmart.plans.fact_jobs import build_fact_table
 from starmart.plans.load_jobs import load_star_tables
 from starmart.plans.reporting import published_mart
+from starmart.plans.stream_jobs import live_members
 from starmart.session import shared_path
 from starmart.sources import sinks
-from starmart.sources.tables import Star, read_table
+from starmart.sources.tables import Star, read_star, read_table
 
 
 def _written(df: DataFrame, path: str) -> DataFrame:
@@ -74,3 +78,21 @@ def star_repair(spark: SparkSession, folder: str) -> DataFrame:
         stored = read_table(spark, folder, name)
         dims[key] = (business_id, stored, _written(scd.mended_history(stored, business_id, key), f"{root}/{name}"))
     return _written(facts.repointed_sales(read_table(spark, folder, "fact_sales"), dims), f"{root}/fact_sales")
+
+
+def mart_restate(spark: SparkSession, folder: str) -> DataFrame:
+    """Correct the stored mart after customer histories have changed.
+
+    The mart is stored first. Then every sale is pointed at the customer
+    version valid on its day, and only years in which that changes anything
+    are written anew; the others keep their files.
+    """
+    star, calendar = read_star(spark, folder), calendar_dim(spark)
+    published_mart(sales_mart(star, calendar))
+    members = live_members(spark, folder)
+    dims = {"CustomerKey": ("CustomerID", star.dim_customer, members)}
+    sales = _written(facts.repointed_sales(star.fact_sales.withColumn("KeyBefore", F.col("CustomerKey")), dims),
+                     shared_path(spark, "restated", "fact_sales", unique=True))
+    years = years_to_restate(sales, "KeyBefore", star.dim_customer, members, calendar)
+    corrected = sales_mart(replace(star, fact_sales=sales, dim_customer=members), calendar)
+    return published_mart(corrected.filter(F.coalesce(F.col("Date_Year").cast("string"), F.lit("")).isin(years)), years)

@@ -14,7 +14,7 @@ from starmart.operators import scd, scd_apply
 from starmart.operators.keys import surrogate_keys
 from starmart.operators.mart import calendar_dim
 from starmart.operators.scd_sql import SCD_SQL
-from starmart.plans import dimension_jobs
+from starmart.plans import dimension_jobs, staging
 from starmart.sources.tables import read_table
 
 
@@ -127,3 +127,20 @@ def test_refused_updates_keep_their_columns(spark, odd):
                                "MembershipLevel", "City", "Province", "UpdatedAt", "OpenStartDate"]
     rows = refused.collect()
     assert rows and all(r.EffectiveDate <= r.OpenStartDate for r in rows)
+
+
+def test_store_histories_are_in_start_order(spark, odd):
+    found = {row[0]: [tuple(v) for v in row[1]] for row in dimension_jobs.scd2_history(spark, odd).collect()}
+    rows = read_table(spark, odd, "dim_store").collect()
+    assert {key: len(own) for key, own in found.items()} == Counter(row.StoreID for row in rows)
+    fields = dimension_jobs.scd2_history(spark, odd).schema["Versions"].dataType.elementType.names
+    for key, own in found.items():
+        starts = [version[fields.index("StartDate")] for version in own]
+        assert starts == sorted(starts, key=lambda start: (start is not None, start or dt.date.min))
+        assert sorted(own, key=str) == sorted((tuple(row[f] for f in fields) for row in rows if row.StoreID == key), key=str)
+
+
+def test_staged_sales_point_at_versions_of_their_day(spark, small):
+    sales = staging.staging_to_star_job(spark, small)
+    assert sales.count() == 5746 and sales.select("SalesID").distinct().count() == 4415
+    assert sales.agg(F.sum("TotalAmount")).first()[0] == 343_583_400

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from starmart.plans import load_jobs
-from starmart.schemas import DIM_STORE, FACT_SALES
+from starmart.schemas import DIM_STORE, FACT_SALES, Column, TableSpec
 from starmart.session import shared_path
 from starmart.sources import delimited, sinks
 from starmart.sources.tables import read_table
@@ -95,6 +97,57 @@ def test_a_long_quoted_field_is_too_long_and_a_header_alone_passes(spark):
     assert gate == {"a/dim_store.csv": (1, 1, 1.0, False), "b/dim_store.csv": (0, 0, 0.0, True)}
 
 
+def test_quotes_in_the_midst_of_a_field_belong_to_it(spark):
+    # Made-up lines of a store file with quotes in many places.
+    lines = ["header", 'a|N "x|y" z|"b""c|d"|""|"open|e', '"' * 20_000 + "|b", "|" * 3, ""]
+    rows = delimited.split_lines(_lines(spark, {"d/dim_store.csv": lines})).orderBy("LineNo").collect()
+    assert [row["_nf"] for row in rows] == [5, 2, 4, 1]
+    assert [rows[0][f"_f{i}"] for i in range(5)] == ["a", 'N "x|y" z', 'b"c|d', None, '"open|e']
+    assert (rows[1]["_f0"], rows[1]["_f1"]) == ('"' * 9_999, "b")
+
+
+@pytest.mark.parametrize("block_bytes", [7, 64, 100_000])
+def test_files_are_read_in_blocks_whatever_their_fields_hold(spark, block_bytes):
+    # Made-up texts that look like parts of a file.
+    texts = ["a\nb", 'c"\n"d|', "\r\n\r\n", " e ", "é\n" * 9, '"', "plain", "\n|\n", None, "f\r"] * 5
+    table = TableSpec("notes", (Column("id", "int"), Column("text", "string"), Column("more", "string")), "id")
+    source = spark.createDataFrame([(i, text, text) for i, text in enumerate(texts)], table.struct())
+    path = shared_path(spark, "test-files", unique=True) + "/notes.csv"
+    sinks.files_export(source.repartition(3), path, table.names)
+    before = {name: spark.conf.get(name) for name in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", block_bytes)
+        spark.conf.set("spark.sql.files.openCostInBytes", 1)
+        lines = delimited.delivered_lines(spark, path).collect()
+        loaded = delimited.csv_load(delimited.delivered_lines(spark, path), table).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sorted((r.id, r.text, r.more) for r in loaded) == [(i, text, text) for i, text in enumerate(texts)]
+    for file in {line.FilePath for line in lines}:
+        content = spark.read.format("binaryFile").load(file).first().content.decode()
+        numbers = sorted((line.LineNo, line.Line) for line in lines if line.FilePath == file)
+        assert [text for _, text in numbers] == re.findall(r'(?:[^"\n]|"[^"]*")+', content)
+        assert all(content.split("\n")[n - 1] == text.split("\n")[0] for n, text in numbers)
+
+
+def test_the_star_arrives_whole(spark, odd):
+    arrived = load_jobs.star_transfer(spark, odd)
+    for spec in (FACT_SALES, DIM_STORE):
+        values = [F.nullif(sinks.plain_text(F.col(c.name), c.type), F.lit("")) for c in spec.columns]
+        sent = read_table(spark, odd, spec.name).select(F.array(*values))
+        rows = arrived.filter(F.col("TableName") == spec.name).select("Fields")
+        assert sent.count() == rows.count() and sent.exceptAll(rows).count() == 0
+
+
+def test_created_tables_hold_the_star(spark, small):
+    counts = {(r.Database, r.TableName): r.RowCount for r in load_jobs.table_create(spark, small).collect()}
+    assert counts.pop(("star", "dim_date")) == 29_585 and counts.pop(("datamart", "dm_sales")) == 0
+    for (database, name), n in counts.items():
+        source = read_table(spark, small, name)
+        assert source.count() == n and spark.table(f"`{database}`.`{name}`").exceptAll(source).count() == 0
+
+
 def test_export_keeps_line_feeds_quotes_and_separators(spark):
     values = ["a\nb", "c|d", 'e"f', " g ", "", None, "é\rh"]
     path = shared_path(spark, "test_export", unique=True)

@@ -18,7 +18,7 @@ from starmart.operators.reports_sql import REPORT_SQL
 from starmart.plans import reporting
 from starmart.schemas import DIM_CUSTOMER, DIM_PRODUCT, DIM_STORE, FACT_SALES
 from starmart.session import shared_path
-from starmart.sources.builds import older_builds
+from starmart.sources.builds import unused_folders
 from starmart.sources.tables import Star
 
 #: Types of the reports' columns; all others are text.
@@ -206,7 +206,7 @@ def test_a_later_session_reads_the_last_finished_mart(spark, golden):
         # Made up: a build that fails while it writes.
         write_mart(golden.withColumn("Sales_SalesID", F.raise_error(F.lit("broken")).cast("bigint")), table)
     assert _rows(current_mart(spark.newSession(), table)) == _rows(golden)
-    assert len(older_builds(spark, table)) == 1
+    assert len(unused_folders(spark, table)) == 1
 
 
 def test_revenue_reports_add_up_to_the_total(spark, odd):
