@@ -122,6 +122,24 @@ def unresolved_from_resolved(resolved: DataFrame) -> DataFrame:
     return flags.filter(F.col("MissingCustomer") | F.col("MissingStore") | F.col("MissingProduct"))
 
 
+def retried_lines(resolved: DataFrame, dim_customer: DataFrame, dim_store: DataFrame, dim_product: DataFrame,
+                  guest: str = "C000000000") -> DataFrame:
+    """The lines that the facts drop, looked up once more with mended IDs.
+
+    IDs match without the spaces around them and without regard to case, on
+    both sides; a line without a customer is the walk-in ``guest``'s. Versions
+    whose IDs become equal count as one ID's.
+    """
+    def mended(rows: DataFrame, *ids: str) -> DataFrame:
+        return rows.withColumns({name: F.upper(F.trim(name)) for name in ids})
+
+    complete = F.col("TransactionTime").isNotNull() & F.col("c_CustomerKey").isNotNull() & F.col("s_StoreKey").isNotNull() & F.col(
+        "p_ProductKey").isNotNull()
+    dropped = resolved.filter(~complete).drop("_day", "c_CustomerKey", "s_StoreKey", "p_ProductKey", "p_Price")
+    lines = mended(dropped.fillna({"CustomerID": guest}), "CustomerID", "StoreID", "ProductID")
+    return resolve_lines(lines, mended(dim_customer, "CustomerID"), mended(dim_store, "StoreID"), mended(dim_product, "ProductID"))
+
+
 def fact_build(pos: DataFrame, dim_customer: DataFrame, dim_store: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Fact rows from POS lines: deduplicated, keyed to valid versions, priced, unresolved lines dropped."""
     return facts_from_resolved(resolve_lines(pos, dim_customer, dim_store, dim_product))

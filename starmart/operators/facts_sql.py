@@ -156,3 +156,12 @@ FACTS_SQL: dict[str, str] = {
     "fact_key_audit": FACT_KEY_AUDIT,
     "product_pairs": PRODUCT_PAIRS,
 }
+
+_MENDED = "WITH pos_transactions AS (WITH" + _DEDUP.replace("FROM pos_transactions", "FROM main.pos_transactions") + """
+    SELECT * REPLACE (upper(trim(StoreID)) AS StoreID, upper(trim(ProductID)) AS ProductID,
+                      upper(trim(COALESCE(CustomerID, 'C000000000'))) AS CustomerID) FROM lines),
+dim_customer AS (SELECT * REPLACE (upper(trim(CustomerID)) AS CustomerID) FROM main.dim_customer),
+dim_store AS (SELECT * REPLACE (upper(trim(StoreID)) AS StoreID) FROM main.dim_store),
+dim_product AS (SELECT * REPLACE (upper(trim(ProductID)) AS ProductID) FROM main.dim_product),"""
+
+SALES_RECOVERY = "SELECT * FROM (" + _MENDED + FACT_BUILD.removeprefix("WITH") + ")\nWHERE SalesID NOT IN (SELECT SalesID FROM (" + FACT_BUILD + "))"

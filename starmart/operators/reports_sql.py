@@ -273,10 +273,82 @@ SELECT m.* FROM mart m
 WHERE upper(trim(m.Store_StoreID)) IN (
     SELECT upper(trim(StoreID)) FROM branch_access WHERE UserName = 'hq.regional00' AND RevokedAt IS NULL)""")
 
+ROLLING_BUYERS = _WITH.rstrip() + """,
+visits AS (
+    SELECT DISTINCT unnest([Store_StoreID, '*']) AS StoreID, Date_FullDate AS Day, Customer_CustomerID AS Buyer FROM mart
+    WHERE Store_StoreID IS NOT NULL AND Date_FullDate IS NOT NULL AND Customer_CustomerID IS NOT NULL),
+days AS (
+    SELECT StoreID, CAST(unnest(generate_series(CAST(MIN(Day) AS TIMESTAMP), CAST(MAX(Day) AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS Day
+    FROM visits GROUP BY StoreID)
+SELECT d.StoreID, d.Day, COUNT(DISTINCT CASE WHEN v.Day = d.Day THEN Buyer END) AS Buyers1,
+       COUNT(DISTINCT CASE WHEN v.Day > d.Day - 7 THEN Buyer END) AS Buyers7,
+       COUNT(DISTINCT CASE WHEN v.Day > d.Day - 30 THEN Buyer END) AS Buyers30, COUNT(DISTINCT Buyer) AS BuyersToDate
+FROM days d JOIN visits v ON v.StoreID = d.StoreID AND v.Day <= d.Day GROUP BY d.StoreID, d.Day
+"""
+
+
+def _favourite(source: str, by: str, value: str, weight: str, name: str) -> str:
+    return f"""
+{name} AS (SELECT {by}, {value} AS {name} FROM {source} WHERE {value} IS NOT NULL GROUP BY {by}, {value}
+           QUALIFY ROW_NUMBER() OVER (PARTITION BY {by} ORDER BY {weight} DESC, {value}) = 1)"""
+
+
+CUSTOMER_PROFILE = _WITH.rstrip() + "," + ",".join([
+    _favourite("mart", "Customer_CustomerID", "Product_ProductName", "SUM(Sales_Quantity)", "TopProduct"),
+    _favourite("mart", "Customer_CustomerID", "Store_StoreID", "COUNT(*)", "TopStore"),
+    _favourite("mart", "Customer_CustomerID", "Sales_OrderChannel", "COUNT(*)", "TopChannel"),
+    _favourite("mart", "Customer_CustomerID", "CAST(hour(Sales_TransactionTime) AS INTEGER)", "COUNT(*)", "TopHour")]) + """,
+totals AS (SELECT Customer_CustomerID, COUNT(*) AS Orders, SUM(Sales_TotalAmount) AS Revenue,
+                  MIN(Date_FullDate) AS FirstPurchase, MAX(Date_FullDate) AS LastPurchase FROM mart GROUP BY Customer_CustomerID),
+newest AS (SELECT *, CustomerID AS Customer_CustomerID FROM dim_customer WHERE CustomerID IS NOT NULL
+           QUALIFY ROW_NUMBER() OVER (PARTITION BY CustomerID ORDER BY StartDate DESC NULLS LAST, CustomerKey DESC,
+               Nickname NULLS LAST, Gender NULLS LAST, BirthYear NULLS LAST, MembershipLevel NULLS LAST, City NULLS LAST,
+               Province NULLS LAST, EndDate NULLS LAST, IsCurrent NULLS LAST, Version NULLS LAST) = 1)
+SELECT CustomerID, Nickname, MembershipLevel, City, COALESCE(Orders, 0) AS Orders, COALESCE(Revenue, 0) AS Revenue,
+       FirstPurchase, LastPurchase, TopProduct, TopStore, TopChannel, TopHour
+FROM newest LEFT JOIN totals USING (Customer_CustomerID) LEFT JOIN TopProduct USING (Customer_CustomerID)
+LEFT JOIN TopStore USING (Customer_CustomerID) LEFT JOIN TopChannel USING (Customer_CustomerID)
+LEFT JOIN TopHour USING (Customer_CustomerID)
+"""
+
+BRANCH_DIGEST = _WITH.rstrip() + """,
+grants AS (SELECT DISTINCT UserName, upper(trim(StoreID)) AS Store FROM branch_access WHERE RevokedAt IS NULL),
+seen AS (SELECT UserName, m.* FROM grants JOIN mart m ON upper(trim(m.Store_StoreID)) = Store),""" + ",".join([
+    _favourite("seen", "UserName", "Product_ProductName", "SUM(Sales_Quantity)", "PopularItem"),
+    _favourite("seen", "UserName", "CAST(hour(Sales_TransactionTime) AS INTEGER)", "COUNT(*)", "PeakHour")]) + """,
+totals AS (SELECT UserName, SUM(Sales_TotalAmount) AS TotalSales, COUNT(*) AS TotalOrders,
+                  COUNT(DISTINCT Customer_CustomerID) AS Buyers FROM seen GROUP BY UserName),
+stores AS (SELECT UserName, COUNT(*) AS Stores FROM grants GROUP BY UserName)
+SELECT UserName, COALESCE(Stores, 0) AS Stores, COALESCE(TotalSales, 0) AS TotalSales, COALESCE(TotalOrders, 0) AS TotalOrders,
+       CAST(TotalSales AS DOUBLE) / TotalOrders AS AvgOrderValue, COALESCE(Buyers, 0) AS Buyers, PopularItem, PeakHour
+FROM (SELECT DISTINCT UserName FROM branch_access) LEFT JOIN stores USING (UserName) LEFT JOIN totals USING (UserName)
+LEFT JOIN PopularItem USING (UserName) LEFT JOIN PeakHour USING (UserName)
+"""
+
+LABEL_CLEANUP = """
+WITH texts AS (
+    SELECT 'fact_sales' AS TableName, unnest(['PaymentMethod', 'OrderChannel', 'OrderStatus']) AS ColumnName,
+           unnest([PaymentMethod, OrderChannel, OrderStatus]) AS Spelling FROM fact_sales
+    UNION ALL SELECT 'dim_customer', unnest(['Gender', 'MembershipLevel', 'City', 'Province']),
+           unnest([Gender, MembershipLevel, City, Province]) FROM dim_customer
+    UNION ALL SELECT 'dim_product', unnest(['Category', 'Size']), unnest([Category, Size]) FROM dim_product
+    UNION ALL SELECT 'dim_store', unnest(['City', 'Province']), unnest([City, Province]) FROM dim_store),
+standards AS (
+    SELECT ColumnName, lower(trim(Spelling)) AS Label, trim(Spelling) AS Standard FROM texts WHERE Spelling IS NOT NULL
+    GROUP BY ColumnName, lower(trim(Spelling)), trim(Spelling)
+    QUALIFY ROW_NUMBER() OVER (PARTITION BY ColumnName, lower(trim(Spelling)) ORDER BY COUNT(*) DESC, trim(Spelling)) = 1)
+SELECT TableName, t.ColumnName, Spelling, Standard, COUNT(*) AS Rows
+FROM texts t JOIN standards s ON s.ColumnName = t.ColumnName AND s.Label = lower(trim(Spelling)) GROUP BY ALL
+"""
+
 REPORT_SQL: dict[str, str] = {
     "sales_mart": SALES_MART,
     "top_customers": TOP_CUSTOMERS,
     "customer_cohorts": CUSTOMER_COHORTS,
+    "rolling_buyers": ROLLING_BUYERS,
+    "customer_profile": CUSTOMER_PROFILE,
+    "branch_digest": BRANCH_DIGEST,
+    "label_cleanup": LABEL_CLEANUP,
     "avg_order_value": AVG_ORDER_VALUE,
     "customer_gender": CUSTOMER_GENDER,
     "membership_revenue": MEMBERSHIP_REVENUE,

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.operators import facts
-from starmart.session import shared_path
+from starmart.session import shared_path, tables_path
+from starmart.sources.builds import read_build, write_build
 from starmart.sources.tables import read_table
 
 
@@ -41,6 +43,23 @@ def unresolved_sales(spark: SparkSession, folder: str) -> DataFrame:
     return facts.unresolved_sales(*_pos_and_dims(spark, folder))
 
 
+def sales_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales won back from the dropped till lines by mending their IDs, added to the fact table.
+
+    Every run builds the fact table anew, with an ``Origin`` that tells the
+    recovered sales apart, so each is in it once. The lines that still fail
+    are listed in a table beside it, with the failed lookups.
+    """
+    pos, *dims = _pos_and_dims(spark, folder)
+    resolved = facts.resolve_lines(pos, *dims).checkpoint(eager=True)
+    retried = facts.retried_lines(resolved, *dims).checkpoint(eager=True)
+    sales = facts.facts_from_resolved(resolved).withColumn("Origin", F.lit("till")).unionByName(
+        facts.facts_from_resolved(retried).withColumn("Origin", F.lit("recovered")))
+    write_build(facts.unresolved_from_resolved(retried), tables_path(spark, "star/lost_lines"))
+    parts = write_build(sales, tables_path(spark, "star/till_sales"), "Origin")
+    return read_build(spark, parts, sales.schema, "Origin").filter("Origin = 'recovered'").drop("Origin")
+
+
 def scd2_asof_join(spark: SparkSession, folder: str) -> DataFrame:
     return facts.scd2_asof_join(read_table(spark, folder, "pos_transactions"), read_table(spark, folder, "dim_customer"))
 

@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.operators import analytics, dashboards, filters, kpis, reports
+from starmart.operators import analytics, buyers, dashboards, filters, kpis, labels, profiles, reports
 from starmart.operators.mart import current_mart, mart_from_folder, write_mart
 from starmart.session import shared_path, tables_path
+from starmart.sources.builds import read_build, write_build
 from starmart.sources.tables import read_table
 
 #: The mart's folder among the lasting tables.
@@ -273,3 +274,32 @@ def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
 def dashboard_filtered(spark: SparkSession, folder: str) -> DataFrame:
     """All six dashboards over the sales that pass the global filters, so that widgets can be held against their reports."""
     return dashboards.all_dashboards(stored_mart(global_filter(spark, folder)))
+
+
+def rolling_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct buyers of every store in the last day, week and month, for every day.
+
+    The return visits behind the counts are stored beside the mart, where
+    ``buyers.buyers_between`` finds the exact buyers of any other period.
+    """
+    visits = buyers.return_visits(mart(spark, folder))
+    parts = write_build(visits, tables_path(spark, "datamart/return_visits"))
+    return buyers.rolling_buyers(read_build(spark, parts, visits.schema), days=(1, 7, 30))
+
+
+def customer_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.customer_profile(mart(spark, folder), read_table(spark, folder, "dim_customer"))
+
+
+def branch_digest(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.branch_digest(mart(spark, folder), read_table(spark, folder, "branch_access"))
+
+
+def label_cleanup(spark: SparkSession, folder: str) -> DataFrame:
+    """All spellings of the star's labels with their standard; the star is written with standard labels alone."""
+    tables = {name: read_table(spark, folder, name) for name in labels.LABELS}
+    found = labels.label_spellings(tables)
+    spellings = read_build(spark, write_build(found, tables_path(spark, "clean/spellings")), found.schema)
+    for name, rows in tables.items():
+        write_build(labels.with_standard_labels(rows, name, spellings), tables_path(spark, f"clean/{name}"))
+    return spellings

@@ -26,10 +26,11 @@ COLUMN_TYPES = {
     **dict.fromkeys(["TotalRevenue", "TotalSales", "LifetimeRevenue", "Revenue", "TotalDiscount", "BinStart", "Y2024", "Y2025"],
                     "decimal(28,2)"),
     **dict.fromkeys(["TotalOrders", "TotalCustomers", "CustomerCount", "UniqueCustomers", "Customers", "ActiveDays",
-                     "OrdersThisMonth", "UnitsSold", "CohortSize", "ActiveCustomers"], "bigint"),
+                     "OrdersThisMonth", "UnitsSold", "CohortSize", "ActiveCustomers", "Stores", "Buyers", "Orders", "Rows",
+                     "Buyers1", "Buyers7", "Buyers30", "BuyersToDate"], "bigint"),
     **dict.fromkeys(["AvgOrderValue", "SharePct", "RetentionPct"], "double"),
-    **dict.fromkeys(["HourOfDay", "Rank", "MonthsSince"], "int"),
-    **dict.fromkeys(["Period", "CohortMonth"], "date"),
+    **dict.fromkeys(["HourOfDay", "Rank", "MonthsSince", "TopHour", "PeakHour"], "int"),
+    **dict.fromkeys(["Period", "CohortMonth", "Day", "FirstPurchase", "LastPurchase"], "date"),
     "Date_Year": "smallint",
 }
 
