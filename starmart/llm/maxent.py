@@ -1,10 +1,13 @@
 """A hashed maximum-entropy language model over words.
 
-The probability of a word is that of its class after the words before it,
-times that of the word within its class. Classes are groups of frequent words
-with alike neighbours; one more class holds all other words. The class factor
-is a softmax over weights found by hashing the history: the last word, the
-last two classes, and skips to the second and third word back.
+All words are the leaves' contents of a tree of classes. The probability of a
+word is that of the branch taken at every level after the words before it,
+times that of the word within its leaf. Listed words share a branch at the
+top with words that have alike neighbours; further down, and for rarer words,
+the word's hash decides. Every branching is a softmax over weights found by
+hashing its place in the tree with the history: the last word, the last two
+classes, and skips to the second and third word back. The tree gets deeper
+and the table of weights longer as the vocabulary grows.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,13 +26,14 @@ from starmart.llm.words import NOT_SPACE, WordBlock, word_blocks
 
 #: A word that makes up at least this share of all words is looked up in memory: at most 2**20 words.
 LISTED_SHARE = 2.0**-20
-#: A word that makes up at least this share belongs to a learned class: at most 2**14 words.
-CLASSED_SHARE = 2.0**-14
-CLASSES = 32
+#: The classes at the top are learned from the words that make up at least this share: at most 2**14 words.
+FREQUENT_SHARE = 2.0**-14
+BRANCHES = 32
 NEIGHBOURS = 64
-FEATURE_ROWS = 1 << 14
-BATCH_WORDS = 8192
-STEP = 0.3
+BATCH_WORDS = 2048
+STEP = 0.6
+#: How many words must have met a weight before it moves at full speed.
+CAUTION = 4.0
 SMOOTHING = 0.1
 #: Stands for the end of a text.
 END = np.uint64(1)
@@ -49,13 +54,27 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return map_arrays(texts, count, {"word": "long", "n": "long"}).groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def tree_depth(distinct: int) -> int:
+    """Levels of the tree, so that it has at least as many leaves as the square root of the ``distinct`` words."""
+    depth = 2
+    while BRANCHES ** (2 * depth) < distinct:
+        depth += 1
+    return depth
+
+
+def table_rows(distinct: int) -> int:
+    """Rows of the weight table: they double when the vocabulary has grown eightfold."""
+    return 1 << max(12, int(np.ceil(np.log2(max(distinct, 1)) / 3)) + 9)
+
+
 @dataclass
 class Model:
-    """``words`` (sorted hashes) with their ``counts`` and ``classes``, and the softmax ``weights``.
+    """``words`` (sorted hashes) with their ``counts`` and top ``classes``, and the softmax ``weights``.
 
-    ``total`` and ``distinct`` count the words of all training texts;
-    ``class_mass`` is each class's smoothed number of words. The last row of
-    ``weights`` is used for every word, the others by hashed history.
+    ``total`` and ``distinct`` count the words of all training texts.
+    ``leaf_mass`` is each leaf's smoothed number of words, with a share for
+    words not seen in training; ``usual`` holds, for every branching of the
+    tree, the log shares that these give without a history.
     """
 
     words: np.ndarray
@@ -63,50 +82,92 @@ class Model:
     classes: np.ndarray
     total: int
     distinct: int
-    class_mass: np.ndarray
+    leaf_mass: np.ndarray
+    usual: np.ndarray
     weights: np.ndarray
 
     def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Place in ``words`` of each wanted word, and which of them are listed."""
+        """Counts of each wanted word (0 if it is not listed) and its class at the top of the tree (then 0)."""
         if not len(self.words):
-            return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+            return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), np.int64)
         at = np.minimum(np.searchsorted(self.words, wanted), len(self.words) - 1)
-        return at, self.words[at] == wanted
+        listed = self.words[at] == wanted
+        return np.where(listed, self.counts[at], 0), np.where(listed, self.classes[at], 0)
+
+
+def branches(classes: np.ndarray, words: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word's way down the tree: the branchings it meets, the branch taken at each, and its leaf.
+
+    Branchings are numbered level by level from the top.
+    """
+    taken = [classes] + [(words >> np.uint64(5 * level) & np.uint64(BRANCHES - 1)).astype(np.int64) for level in range(1, depth)]
+    met, place, first = [], np.zeros(len(words), np.int64), 0
+    for level, branch in enumerate(taken):
+        met.append(first + place)
+        place = place * BRANCHES + branch
+        first += BRANCHES**level
+    return np.column_stack(met), np.column_stack(taken), place
+
+
+def usual_shares(leaf_mass: np.ndarray) -> np.ndarray:
+    """The log share of every branch at every branching of the tree."""
+    levels = []
+    while len(leaf_mass) > 1:
+        leaf_mass = leaf_mass.reshape(-1, BRANCHES)
+        levels.append(np.log(leaf_mass / leaf_mass.sum(axis=1, keepdims=True)))
+        leaf_mass = leaf_mass.sum(axis=1)
+    return np.concatenate(levels[::-1]).astype(np.float32)
 
 
 def histories(classes: np.ndarray, words: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Rows of the weight table for each word: the last word, the second and third back, the last two classes.
+    """Keys of what stands before each word: the last word, the second and third back, the last two classes.
 
-    Words outside the learned classes look alike as history, and so do the places before a text.
+    The places before a text look all alike.
     """
     place = np.arange(len(words)) - np.repeat(first[:-1], np.diff(first))
-    seen = np.where(classes > 0, words, np.uint64(0))
 
     def back(values, steps):
         moved = np.roll(values, steps)
         moved[place < steps] = 2
         return moved.astype(np.uint64)
 
-    pair = back(classes, 1) * np.uint64(CLASSES + 1) + back(classes, 2)
-    keys = [back(seen, 1), back(seen, 2), back(seen, 3), pair]
-    rows = [(key + np.uint64(kind + 1)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40) for kind, key in enumerate(keys)]
-    return np.column_stack(rows).astype(np.int64) % FEATURE_ROWS
-
-
-def class_probabilities(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """The probability of every class after each history."""
-    scores = weights[rows[:, 0]]
-    for column in rows.T[1:]:
-        scores += weights[column]
-    scores += weights[-1]
-    scores -= scores.max(axis=1, keepdims=True)
-    np.exp(scores, out=scores)
-    scores /= scores.sum(axis=1, keepdims=True)
+    pair = back(classes, 1) * np.uint64(BRANCHES) + back(classes, 2)
+    return np.column_stack([back(words, 1), back(words, 2), back(words, 3), pair])
+
+
+def weight_rows(keys: np.ndarray, met: np.ndarray, size: int) -> np.ndarray:
+    """Rows of the weight table for histories at the branchings ``met``.
+
+    Below the top only the last word and the last two classes count.
+    """
+    if len(met) and met[0] > 0:
+        keys = keys[:, ::3]
+    kinds = np.arange(1, keys.shape[1] + 1, dtype=np.uint64)
+    mixed = (keys + kinds + met[:, None].astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)) * np.uint64(0x9E3779B97F4A7C15)
+    return (mixed >> np.uint64(32)).astype(np.int64) % size
+
+
+def branch_probabilities(model: Model, weights: np.ndarray, rows: np.ndarray, met: np.ndarray) -> np.ndarray:
+    """The probability of every branch at each branching met, after its history."""
+    scores = model.usual.take(met, axis=0)
+    for column in rows.T:
+        scores += weights.take(column, axis=0)
+    np.exp(np.clip(scores, -60, 60, out=scores), out=scores)
+    scores /= np.einsum("ij->i", scores)[:, None]
     return scores
 
 
-def group_words(neighbours: np.ndarray, groups: int, rounds: int = 12) -> np.ndarray:
-    """Put words, the most frequent first, into classes from 1 to ``groups`` by their neighbours (k-means)."""
+def nearest_class(neighbours: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The class, from 1, whose centre is most like each word's neighbours."""
+    shares = np.sqrt(neighbours / np.maximum(neighbours.sum(axis=1, keepdims=True), 1))
+    return np.argmin((centres**2).sum(axis=1) - 2 * shares @ centres.T, axis=1) + 1
+
+
+def group_words(neighbours: np.ndarray, groups: int, rounds: int = 12) -> tuple[np.ndarray, np.ndarray]:
+    """Put words, the most frequent first, into classes from 1 to ``groups`` by their neighbours (k-means).
+
+    Returns the classes and their centres.
+    """
     shares = np.sqrt(neighbours / np.maximum(neighbours.sum(axis=1, keepdims=True), 1))
     centres = [shares[0]]
     nearest = np.full(len(shares), np.inf)
@@ -115,91 +176,122 @@ def group_words(neighbours: np.ndarray, groups: int, rounds: int = 12) -> np.nda
         centres.append(shares[np.argmax(nearest * neighbours.sum(axis=1) ** 0.5)])
     centres = np.array(centres)
     for _ in range(rounds):
-        group = np.argmin((centres**2).sum(axis=1) - 2 * shares @ centres.T, axis=1)
+        group = nearest_class(neighbours, centres) - 1
         for number in np.unique(group):
             centres[number] = shares[group == number].mean(axis=0)
-    return group + 1
+    return nearest_class(neighbours, centres), centres
+
 
+def _word_classes(texts: DataFrame, listed: np.ndarray, frequent: int) -> np.ndarray:
+    """The top class of every listed word, the most frequent first, by the ``NEIGHBOURS`` most frequent words beside it.
 
-def _neighbour_counts(texts: DataFrame, frequent: np.ndarray) -> np.ndarray:
-    """How often each of the ``frequent`` words stands beside each of the first ``NEIGHBOURS`` of them."""
-    shared = texts.sparkSession.sparkContext.broadcast(frequent)
+    The first ``frequent`` words are grouped; all others join the group they are most like.
+    """
+    context = texts.sparkSession.sparkContext
+    shared = context.broadcast(listed)
 
     def count(rows):
-        frequent = shared.value
-        by_hash = np.argsort(frequent)
+        listed = shared.value
+        by_hash = np.argsort(listed)
+        ordered = listed[by_hash]
 
         def pairs():
             for block in word_blocks(rows, NOT_SPACE):
                 words, _ = tokens(block)
-                at = by_hash[np.minimum(np.searchsorted(frequent[by_hash], words), len(frequent) - 1)]
-                at = np.where(frequent[at] == words, at, -1)
+                at = np.minimum(np.searchsorted(ordered, words), len(listed) - 1)
+                at = np.where(ordered[at] == words, by_hash[at], -1)
                 for word, beside in ((at[1:], at[:-1]), (at[:-1], at[1:])):
                     both = (word >= 0) & (beside >= 0) & (beside < NEIGHBOURS)
                     yield word[both] * NEIGHBOURS + beside[both], np.ones(both.sum(), np.int64)
 
         yield from added_up(pairs())
 
-    sums = map_arrays(texts, count, {"pair": "long", "n": "long"}).groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
-    out = np.zeros(len(frequent) * NEIGHBOURS)
-    out[sums["pair"].to_numpy(np.int64)] = sums["n"]
-    return out.reshape(-1, NEIGHBOURS)
+    sums = stored(map_arrays(texts, count, {"pair": "long", "n": "long"}).groupBy("pair").agg(F.sum("n").alias("n")), "neighbours")
+    known = sums.filter(F.col("pair") < frequent * NEIGHBOURS).toPandas()
+    neighbours = np.zeros(frequent * NEIGHBOURS)
+    neighbours[known["pair"].to_numpy(np.int64)] = known["n"]
+    classes = np.ones(len(listed), np.int64)
+    classes[:frequent], centres = group_words(neighbours.reshape(-1, NEIGHBOURS), BRANCHES - 1)
 
+    def join_groups(rows):
+        for word, pairs, n in rows:
+            beside = np.zeros((1, NEIGHBOURS))
+            beside[0, np.array(pairs) % NEIGHBOURS] = n
+            yield word, int(nearest_class(beside, centres)[0])
 
-def _descend(model: Model, rows: Iterator[tuple]) -> tuple[np.ndarray, int]:
-    """Follow the gradient over a partition's texts, from the model's weights; return new weights and words seen."""
+    others = sums.filter(F.col("pair") >= frequent * NEIGHBOURS).groupBy(F.floor(F.col("pair") / NEIGHBOURS).alias("word")).agg(
+        F.collect_list("pair").alias("pairs"), F.collect_list("n").alias("n"))
+    found = map_rows(others, join_groups, {"word": "long", "class": "int"}, batch_rows=10_000).toPandas()
+    classes[found["word"].to_numpy(np.int64)] = found["class"]
+    return classes
+
+
+def _descend(model: Model, rows: Iterator[tuple]) -> tuple[np.ndarray, np.ndarray]:
+    """Follow the gradient over a partition's texts, from the model's weights; return new weights and how much each row has met."""
     weights = model.weights.copy()
-    steepness = np.full(len(weights), 1e-8, np.float32)
-    seen = 0
+    steepness = np.full(len(weights), (CAUTION / BATCH_WORDS) ** 2, np.float32)
     for block in word_blocks(rows, NOT_SPACE):
         words, first = tokens(block)
-        at, listed = model.find(words)
-        classes = np.where(listed, model.classes[at], 0) if len(model.words) else np.zeros(len(words), np.int64)
-        table = histories(classes, words, first)
+        classes = model.find(words)[1]
+        keys = histories(classes, words, first)
+        met, taken, _ = branches(classes, words, tree_depth(model.distinct))
         for start in range(0, len(words), BATCH_WORDS):
-            used, target = table[start:start + BATCH_WORDS], classes[start:start + BATCH_WORDS]
-            slope = class_probabilities(weights, used)
-            slope[np.arange(len(target)), target] -= 1
-            order = np.argsort(used, axis=None)
-            touched = used.ravel()[order]
-            begin = np.flatnonzero(np.concatenate([[True], touched[1:] != touched[:-1]]))
-            slopes = np.vstack([np.add.reduceat(slope[order // used.shape[1]], begin), slope.sum(axis=0)]) / len(target)
-            touched = np.append(touched[begin], len(weights) - 1)
-            steepness[touched] += (slopes**2).sum(axis=1)
-            weights[touched] -= STEP * slopes / np.sqrt(steepness[touched])[:, None]
-        seen += len(words)
-    return weights, seen
+            some = slice(start, start + BATCH_WORDS)
+            for at, target in zip(met[some].T, taken[some].T):
+                used = weight_rows(keys[some], at, len(weights))
+                slope = branch_probabilities(model, weights, used, at)
+                slope[np.arange(len(target)), target] -= 1
+                order = np.argsort(used.ravel().astype(np.uint16 if len(weights) <= 1 << 16 else np.int64), kind="stable")
+                touched = used.ravel()[order]
+                begin = np.flatnonzero(np.concatenate([[True], touched[1:] != touched[:-1]]))
+                slopes = np.add.reduceat(slope[order // used.shape[1]], begin) / np.float32(BATCH_WORDS)
+                touched = touched[begin]
+                steepness[touched] += (slopes**2).sum(axis=1)
+                weights[touched] -= STEP * slopes / np.sqrt(steepness[touched])[:, None]
+    return weights, steepness - np.float32((CAUTION / BATCH_WORDS) ** 2)
 
 
 def _train_round(texts: DataFrame, model: Model) -> np.ndarray:
-    """Let every partition update the weights on its own texts, and average them by the words each has seen.
+    """Let every partition update the weights on its own texts, and average each row by how much the partitions have met it.
 
-    Tasks send their weights in slices; each slice is added up as a stream, so
-    no task and no driver holds more than one set of weights.
+    Tasks send their weights in slices. These are added up as streams in two
+    steps, first within groups of partitions, so no task meets the weights of
+    all of them and none holds more than one set.
     """
     shared = texts.sparkSession.sparkContext.broadcast(model)
-    slices = 16
+    slices, groups = 16, 64
 
     def learn(rows):
-        weights, seen = _descend(shared.value, rows)
-        if seen:
-            for number, part in enumerate(np.array_split(weights, slices)):
-                yield number, (part * np.float32(seen)).tobytes(), seen
+        weights, met = _descend(shared.value, rows)
+        if met.any():
+            group = TaskContext.get().partitionId() % groups
+            for number, part in enumerate(np.array_split(np.column_stack([weights * met[:, None], met]), slices)):
+                yield number, group, part.astype(np.float32).tobytes()
 
     def add(rows):
-        sums: dict[int, tuple[np.ndarray, int]] = {}
-        for number, part, seen in rows:
-            before, words = sums.get(number, (0, 0))
-            sums[number] = before + np.frombuffer(part, np.float32).astype(np.float64), words + seen
-        for number, (part, words) in sums.items():
-            yield number, (part / words).tobytes(), words
-
-    columns = {"slice": "int", "weights": "binary", "words": "long"}
+        sums: dict[tuple[int, int], np.ndarray] = {}
+        for number, group, part in rows:
+            sums[number, group] = sums.get((number, group), 0) + np.frombuffer(part, np.float32).astype(np.float64)
+        for (number, group), part in sums.items():
+            yield number, group, part.astype(np.float32).tobytes()
+
+    columns = {"slice": "int", "group": "int", "part": "binary"}
     learned = map_rows(texts, learn, columns, batch_rows=slices)
-    parts = map_rows(learned.repartition(slices, "slice"), add, columns).orderBy("slice").collect()
+    grouped = map_rows(learned.repartition("slice", "group"), add, columns, batch_rows=slices).withColumn("group", F.lit(0))
+    parts = map_rows(grouped.repartition(slices, "slice"), add, columns, batch_rows=1).orderBy("slice").collect()
     if not parts:
         return model.weights
-    return np.concatenate([np.frombuffer(part.weights, np.float64) for part in parts]).reshape(model.weights.shape).astype(np.float32)
+    sums = np.concatenate([np.frombuffer(part.part, np.float32) for part in parts]).reshape(len(model.weights), BRANCHES + 1)
+    return sums[:, :-1] / np.maximum(sums[:, -1:], np.float32(1e-30))
+
+
+def new_model(words: np.ndarray, n: np.ndarray, classes: np.ndarray, total: int, distinct: int, rare_mass: np.ndarray) -> Model:
+    """A model that knows word frequencies only; ``rare_mass`` is what unlisted words add to each leaf."""
+    depth = tree_depth(distinct)
+    leaf_mass = rare_mass + np.bincount(branches(classes, words, depth)[2], n + SMOOTHING, BRANCHES**depth) + SMOOTHING
+    order = np.argsort(words)
+    return Model(words[order], n[order], classes[order], total, distinct, leaf_mass, usual_shares(leaf_mass),
+                 np.zeros((table_rows(distinct), BRANCHES), np.float32))
 
 
 def train(docs: DataFrame, rounds: int = 1, text_column: str = "text") -> tuple[Model, DataFrame]:
@@ -210,18 +302,18 @@ def train(docs: DataFrame, rounds: int = 1, text_column: str = "text") -> tuple[
     texts = docs.select(F.col(text_column))
     counts = stored(word_counts(texts), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    listed = counts.filter(F.col("n") >= total * LISTED_SHARE).orderBy(F.desc("n"), "word").toPandas()
+    is_listed = F.col("n") >= total * LISTED_SHARE
+    listed = counts.filter(is_listed).orderBy(F.desc("n"), "word").toPandas()
     words, n = listed["word"].to_numpy(np.int64).view(np.uint64), listed["n"].to_numpy(np.int64)
-    classes = np.zeros(len(words), np.int64)
-    frequent = words[n >= total * CLASSED_SHARE]
-    if len(frequent):
-        classes[:len(frequent)] = group_words(_neighbour_counts(texts, frequent), CLASSES)
-    mass = np.bincount(classes, n + SMOOTHING, CLASSES + 1).astype(np.float64)
-    mass[0] = total - n[classes > 0].sum() + SMOOTHING * (distinct - len(frequent) + 1)
-    order = np.argsort(words)
-    weights = np.zeros((FEATURE_ROWS + 1, CLASSES + 1), np.float32)
-    weights[-1] = np.log(np.maximum(mass, 1e-9) / mass.sum())
-    model = Model(words[order], n[order], classes[order], total, distinct, mass, weights)
+    frequent = int((n >= total * FREQUENT_SHARE).sum())
+    classes = _word_classes(texts, words, frequent) if frequent else np.zeros(len(words), np.int64)
+    # Unlisted words are in the first branch at the top; below it their hash tells the leaf, as in ``branches``.
+    depth = tree_depth(distinct)
+    leaf = sum(F.shiftright("word", 5 * level).bitwiseAND(BRANCHES - 1) * BRANCHES ** (depth - 1 - level) for level in range(1, depth))
+    rare = counts.filter(~is_listed).groupBy(leaf.alias("leaf")).agg((F.sum("n") + SMOOTHING * F.count("*")).alias("mass")).toPandas()
+    rare_mass = np.zeros(BRANCHES**depth)
+    rare_mass[rare["leaf"].to_numpy(np.int64)] = rare["mass"]
+    model = new_model(words, n, classes, total, distinct, rare_mass)
     for _ in range(rounds):
         model = replace(model, weights=_train_round(texts, model))
     return model, counts
@@ -230,16 +322,17 @@ def train(docs: DataFrame, rounds: int = 1, text_column: str = "text") -> tuple[
 def _score_block(model: Model, block: WordBlock) -> Iterator[tuple]:
     """For each text: words, words listed, both log probabilities without the unlisted words' own parts, and those words."""
     words, first = tokens(block)
-    at, listed = model.find(words)
-    counts = np.where(listed, model.counts[at], 0) if len(model.words) else np.zeros(len(words), np.int64)
-    classes = np.where(listed, model.classes[at], 0) if len(model.words) else counts
+    counts, classes = model.find(words)
+    listed = counts > 0
     own = np.where(listed, np.log10(counts + SMOOTHING), 0)
-    score = own - np.log10(model.class_mass)[classes]
-    table = histories(classes, words, first)
+    keys = histories(classes, words, first)
+    met, taken, leaf = branches(classes, words, tree_depth(model.distinct))
+    score = own - np.log10(model.leaf_mass)[leaf]
     for start in range(0, len(words), BATCH_WORDS):
         some = slice(start, start + BATCH_WORDS)
-        likely = class_probabilities(model.weights, table[some])
-        score[some] += np.log10(np.maximum(likely[np.arange(len(likely)), classes[some]], 1e-30))
+        for at, target in zip(met[some].T, taken[some].T):
+            likely = branch_probabilities(model, model.weights, weight_rows(keys[some], at, len(model.weights)), at)
+            score[some] += np.log10(np.maximum(likely[np.arange(len(likely)), target], 1e-30))
     base = own - np.log10(model.total + SMOOTHING * (model.distinct + 1))
     texts = zip(np.add.reduceat(listed, first[:-1], dtype=np.int64).tolist(), np.add.reduceat(base, first[:-1]).tolist(),
                 np.add.reduceat(score, first[:-1]).tolist(), first[:-1], first[1:])

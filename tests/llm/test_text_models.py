@@ -92,14 +92,37 @@ def test_base_scores_are_exact_and_the_model_beats_them(documents, labelled):
     assert maxent.scored(docs, empty, none).first().base_score == 0
 
 
-def test_class_probabilities_sum_to_one_and_histories_stay_inside_a_text():
-    rng = np.random.default_rng(0)
-    weights = rng.normal(size=(maxent.FEATURE_ROWS + 1, maxent.CLASSES + 1)).astype(np.float32)
-    words = rng.integers(1, 9, 12).astype(np.uint64)
-    classes = rng.integers(0, 4, 12)
+def test_probabilities_of_all_words_after_a_history_sum_to_one():
+    rng = np.random.default_rng(3)
+    words, n = rng.integers(10, 2**63, 400).astype(np.uint64), rng.integers(1, 50, 400)
+    classes = rng.integers(1, maxent.BRANCHES, 400)
+    model = maxent.new_model(words, n, classes, int(n.sum()), 400, np.zeros(maxent.BRANCHES**2))
+    model.weights[:] = rng.normal(size=model.weights.shape)
+    tops = np.arange(maxent.BRANCHES)
+    for text in (words[:4], words[7:9], words[:1]):  # what follows the words before the last one
+        key = maxent.histories(model.find(text)[1], text, np.array([0, len(text)]))[-1:]
+
+        def follow(met):
+            rows = maxent.weight_rows(np.repeat(key, len(met), axis=0), met, len(model.weights))
+            return maxent.branch_probabilities(model, model.weights, rows, met).astype(float)
+
+        leaves = (follow(np.zeros(1, np.int64)).T * follow(1 + tops)).ravel()
+        own = (n + maxent.SMOOTHING) / model.leaf_mass[maxent.branches(classes, words, 2)[2]]
+        seen = leaves[maxent.branches(classes, words, 2)[2]] * own
+        unseen = leaves * maxent.SMOOTHING / model.leaf_mass
+        assert seen.sum() + unseen.sum() == pytest.approx(1, abs=1e-5)
+
+
+def test_the_tree_and_its_weights_grow_with_the_vocabulary():
+    assert [maxent.tree_depth(distinct) for distinct in (0, 10**5, 10**7, 10**10)] == [2, 2, 3, 4]
+    assert maxent.table_rows(8 * 10**6) == 2 * maxent.table_rows(10**6)
+
+
+def test_histories_stop_at_the_start_of_a_text():
+    rng = np.random.default_rng(4)
+    words, classes = rng.integers(10, 2**63, 12).astype(np.uint64), rng.integers(0, 9, 12)
     together = maxent.histories(classes, words, np.array([0, 5, 12]))
     assert (together[5:] == maxent.histories(classes[5:], words[5:], np.array([0, 7]))).all()
-    assert maxent.class_probabilities(weights, together).sum(axis=1) == pytest.approx(1)
 
 
 def test_fingerprints_estimate_containment():
