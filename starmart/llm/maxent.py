@@ -32,6 +32,8 @@ BRANCHES = 32
 NEIGHBOURS = 64
 BATCH_WORDS = 2048
 STEP = 0.6
+#: A task learns from at least this many words for every row of weights that it sends, if there are as many.
+WORDS_PER_ROW = 32
 #: How many words must have met a weight before it moves at full speed.
 CAUTION = 4.0
 SMOOTHING = 0.1
@@ -276,7 +278,9 @@ def _train_round(texts: DataFrame, model: Model) -> np.ndarray:
             yield number, group, part.astype(np.float32).tobytes()
 
     columns = {"slice": "int", "group": "int", "part": "binary"}
-    learned = map_rows(texts, learn, columns, batch_rows=slices)
+    # Small partitions learn together, so the weights sent stay small beside the texts.
+    tasks = max(1, model.total // (WORDS_PER_ROW * len(model.weights)))
+    learned = map_rows(texts.coalesce(tasks), learn, columns, batch_rows=slices)
     grouped = map_rows(learned.repartition("slice", "group"), add, columns, batch_rows=slices).withColumn("group", F.lit(0))
     parts = map_rows(grouped.repartition(slices, "slice"), add, columns, batch_rows=1).orderBy("slice").collect()
     if not parts:
