@@ -51,7 +51,7 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def piece_encodings(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document as piece ids, with the scores of its two best segmentations."""
+    """The two best segmentations of every document into pieces, as ids and scores."""
     return pieces.encoded(read_table(spark, folder, "documents"), n=2)
 
 

@@ -8,11 +8,10 @@ As the forward scores are exact, paths come out best first.
 
 from __future__ import annotations
 
-import heapq
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from heapq import heappop, heappush, nsmallest
 from itertools import chain, count, islice
-from operator import itemgetter
 
 import numpy as np
 import sentencepiece
@@ -110,14 +109,15 @@ class PieceLattice:
         order = count()
         paths = [(-best[size], 0, size, 0.0, None)]
         while paths:
-            total, _, place, behind, path = heapq.heappop(paths)
+            total, _, place, behind, path = heappop(paths)
             while place:
                 onward = None
                 for start, score, own in arriving[place]:
-                    if onward is None and best[start] + score == best[place]:
+                    reached = best[start] + score
+                    if onward is None and reached == best[place]:
                         onward = start, behind + score, (own, path)
                     else:
-                        heapq.heappush(paths, (-(best[start] + score + behind), next(order), start, behind + score, (own, path)))
+                        heappush(paths, (-(reached + behind), next(order), start, behind + score, (own, path)))
                 place, behind, path = onward
             ids: list[int] = []
             while path:
@@ -126,59 +126,49 @@ class PieceLattice:
             yield -total, tuple(ids)
 
     def best_two(self, part: str) -> Part:
-        """The best segmentation of a part and its lead, remembered for the next time.
-
-        The second best is the best of all paths that leave the first, which
-        is what waits at the head of the queue once ``search`` has given that.
-        """
+        """The first segmentation that ``search`` finds for a part and its lead over the second, remembered for the next time."""
         if len(self.remembered) >= REMEMBERED:
             self.remembered.clear()
-        best, arriving = self.lattice(part)
-        place, behind, second = len(part), 0.0, float("-inf")
-        path: list[tuple[int, ...]] = []
-        while place:
-            onward = None
-            for arc in arriving[place]:
-                start, score, _ = arc
-                if onward is None and best[start] + score == best[place]:
-                    onward = arc
-                elif best[start] + score + behind > second:
-                    second = best[start] + score + behind
-            place, score, own = onward
-            behind += score
-            path.append(own)
-        self.remembered[part] = found = (tuple(chain.from_iterable(reversed(path))), best[-1], best[-1] - second)
-        return found
+        found = self.search(part)
+        best, ids = next(found)
+        second, _ = next(found, (float("-inf"), ()))
+        self.remembered[part] = choices = ids, best, best - second
+        return choices
 
-    def encode(self, text: str | None, n: int = 1) -> tuple[list[int], list[float]]:
-        """Ids of the best segmentation of a whole text, and the scores of the ``n`` best."""
-        parts, known = self.parts(text), self.remembered
-        options = [known.get(part) or self.best_two(part) for part in parts]
-        ids = list(chain.from_iterable(map(itemgetter(0), options)))
-        if n > 2:
-            return ids, [score for score, _ in self.ranked(parts, options, n)]
-        best, gap = sum(map(itemgetter(1), options)), min(map(itemgetter(2), options), default=float("inf"))
-        return ids, [best, best - gap][:n if gap < float("inf") else 1]
+    def encode(self, text: str | None, n: int = 1) -> tuple[list[list[int]], list[float]]:
+        """Ids and scores of the ``n`` best segmentations of a whole text, best first."""
+        found = self.n_best(text, n)
+        return [ids for _, ids in found], [score for score, _ in found]
 
     def n_best(self, text: str | None, n: int) -> list[tuple[float, list[int]]]:
         """Scores and ids of the ``n`` best segmentations of a whole text, best first."""
-        parts = self.parts(text)
-        options = [self.remembered.get(part) or self.best_two(part) for part in parts]
-        return [(score, list(chain.from_iterable(swaps.get(at, ids) for at, (ids, *_) in enumerate(options))))
-                for score, swaps in self.ranked(parts, options, n)]
+        parts, known = self.parts(text), self.remembered
+        if not parts:
+            return [(0.0, [])]
+        options = [option or known.get(part) or self.best_two(part) for part, option in zip(parts, map(known.get, parts))]
+        firsts, scores, gaps = zip(*options)
+        ids, found = list(chain.from_iterable(firsts)), []
+        for score, swaps in self.ranked(parts, scores, gaps, n):
+            swapped = ids
+            for at in sorted(swaps, reverse=True):
+                start = sum(map(len, firsts[:at]))
+                swapped = [*swapped[:start], *swaps[at], *swapped[start + len(firsts[at]):]]
+            found.append((score, swapped))
+        return found
 
-    def ranked(self, parts: list[str], options: list[Part], n: int) -> list[tuple[float, dict[int, tuple[int, ...]]]]:
+    def ranked(self, parts: list[str], scores: Sequence[float], gaps: Sequence[float],
+               n: int) -> list[tuple[float, dict[int, tuple[int, ...]]]]:
         """Scores of the ``n`` best segmentations of all parts together, and the parts where they swap the first choice.
 
         Parts do not depend on each other, so only the ``n - 1`` parts whose
         second choice is cheapest can be swapped in the ``n`` best.
         """
-        best = sum(map(itemgetter(1), options))
-        cheapest = heapq.nsmallest(n - 1, zip(map(itemgetter(2), options), count())) if n > 1 else []
+        best = sum(scores)
+        cheapest = nsmallest(n - 1, range(len(gaps)), key=gaps.__getitem__) if n > 1 else []
         found: list[tuple[float, tuple]] = [(0.0, ())]
-        for _, at in cheapest:
+        for at in cheapest:
             choices = list(islice(self.search(parts[at]), n))
-            found = heapq.nsmallest(n, ((loss + choices[0][0] - score, swaps + ((at, ids),) if rank else swaps)
+            found = nsmallest(n, ((loss + choices[0][0] - score, swaps + ((at, ids),) if rank else swaps)
                                         for loss, swaps in found for rank, (score, ids) in enumerate(choices)))
         return [(best - loss, dict(swaps)) for loss, swaps in found]
 
@@ -196,10 +186,11 @@ def encoded(docs: DataFrame, model_file: str | None = None, n: int = 2, id_colum
             text_column: str = "text") -> DataFrame:
     """Encode every whole text and decode it again.
 
-    Returns ``doc_id``, the best segmentation's ``piece_ids``, ``scores`` of
-    the ``n`` best segmentations (fewer if there are no more) and ``restored``:
-    whether the ids read back as the text. Null and empty texts have no
-    pieces. The special character that stands for spaces reads back as a space.
+    Returns ``doc_id``, the best segmentation's ``piece_ids``, those of the
+    next ones as ``piece_ids_2`` to ``piece_ids_<n>`` (null if there are no
+    more), the ``scores`` of all these, and ``restored``: whether the best ids
+    read back as the text. Null and empty texts have no pieces. The special
+    character that stands for spaces reads back as a space.
     """
     shared = docs.sparkSession.sparkContext.broadcast(PieceLattice(model_file or default_model()))
 
@@ -207,7 +198,8 @@ def encoded(docs: DataFrame, model_file: str | None = None, n: int = 2, id_colum
         lattice = shared.value
         for doc_id, text in rows:
             ids, scores = lattice.encode(text, n)
-            yield doc_id, ids, scores, lattice.decode(ids) == (text or "")
+            yield doc_id, *ids, *[None] * (n - len(ids)), scores, lattice.decode(ids[0]) == (text or "")
 
+    lists = {"piece_ids" if rank == 1 else f"piece_ids_{rank}": "array<int>" for rank in range(1, n + 1)}
     return map_rows(docs.select(F.col(id_column).cast("long"), F.col(text_column)), run,
-                    {"doc_id": "long", "piece_ids": "array<int>", "scores": "array<double>", "restored": "boolean"}, batch_rows=200)
+                    {"doc_id": "long", **lists, "scores": "array<double>", "restored": "boolean"}, batch_rows=200)

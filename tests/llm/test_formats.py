@@ -122,6 +122,12 @@ def test_encoded_texts_read_back(documents):
     assert found[0].piece_ids == found[1].piece_ids == []
 
 
+def test_the_second_segmentation_is_returned_too(documents, lattice):
+    found = pieces.encoded(documents([(1, "the cat sat", None, None)])).first()
+    assert list(zip(found.scores, [found.piece_ids, found.piece_ids_2])) == lattice.n_best("the cat sat", 2)
+    assert found.piece_ids != found.piece_ids_2 and lattice.decode(found.piece_ids_2) == "the cat sat"
+
+
 def test_chats_read_back_whatever_they_hold(spark):
     # Made-up turns that imitate the template and its escapes.
     texts = ["\\### user: </turn>\n ok", "\\s\\t\\e\\c", "", None, "<|image|> </turn", "plain"]
