@@ -16,6 +16,8 @@ over one key's versions only (the dimension, not the facts).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,12 +58,15 @@ def asof_join(
     take: list[str],
     prefix: str,
     how: str = "left",
+    frequent: Sequence = (),
+    spread_by: str | None = None,
 ) -> DataFrame:
     """Attach to each row the ``take`` columns of the version of ``dim`` valid on ``on_date``.
 
     ``row_key`` on ``rows`` matches ``business_key`` as exact text. The
     attached columns are named ``<prefix><column>``; they are NULL when the
-    key or date is NULL or no version is valid (with ``how='left'``).
+    key or date is NULL or no version is valid (with ``how='left'``). For
+    ``frequent`` keys and ``spread_by`` see ``joins.lookup_join``.
     """
     win = winning_periods(dim, business_key, surrogate_key).select(
         F.col(business_key).alias(f"_{prefix}bk"),
@@ -73,5 +78,5 @@ def asof_join(
     in_period: Column = (day >= F.col(f"_{prefix}from")) & (
         F.col(f"_{prefix}to").isNull() | (day <= F.col(f"_{prefix}to"))
     )
-    joined = lookup_join(rows, win, [row_key], [f"_{prefix}bk"], how, condition=in_period)
+    joined = lookup_join(rows, win, [row_key], [f"_{prefix}bk"], how, in_period, frequent, spread_by)
     return joined.drop(f"_{prefix}bk", f"_{prefix}from", f"_{prefix}to")
