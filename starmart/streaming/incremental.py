@@ -17,12 +17,21 @@ from starmart.operators.mart import calendar_dim, sales_mart
 from starmart.schemas import FACT_SALES
 from starmart.sources.tables import Star
 
+#: A stream's joins can't split the sales of one customer, so this bounds what one task reads, however much has arrived.
+BATCH_BYTES = 256 << 20
+
 
 def fact_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Fact rows arriving as Parquet files under ``source``, with the fact table's schema."""
+    """Fact rows arriving as Parquet files under ``source``, with the fact table's schema.
+
+    A micro-batch takes files of about ``BATCH_BYTES`` in all, or at most
+    ``max_files_per_trigger`` files; the rest follows in further ones.
+    """
     reader = spark.readStream.schema(FACT_SALES.struct())
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(BATCH_BYTES))
     return reader.parquet(source)
 
 

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from starmart.operators.facts import fact_build
 from starmart.operators.mart import calendar_dim, read_mart, sales_mart
+from starmart.schemas import FACT_SALES
 from starmart.session import shared_path
 from starmart.sources.tables import read_star, read_table
-from starmart.streaming import till
+from starmart.streaming import incremental, till
 from starmart.streaming.incremental import fact_stream, incremental_mart
 
 
@@ -97,3 +98,13 @@ def test_the_mart_job_goes_on_where_the_last_run_stopped(spark, odd):
         assert stream_jobs.incremental_mart(spark, folder).count() == want.count()
     finally:
         spark.conf.unset(TABLES_SETTING)
+
+
+def test_a_large_delivery_is_taken_in_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "BATCH_BYTES", 1)
+    sales = spark.range(20).select(*[F.lit(None).cast(c.type).alias(c.name) for c in FACT_SALES.columns])
+    sales.repartition(2).write.parquet(f"{tmp_path}/sales")
+    query = incremental.fact_stream(spark, f"{tmp_path}/sales").writeStream.format("noop").option(
+        "checkpointLocation", f"{tmp_path}/progress").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [10, 10]
