@@ -10,6 +10,7 @@ with the lookups that failed, by ``unresolved_sales``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -19,7 +20,7 @@ from starmart.functions.calendar import date_key
 from starmart.functions.pricing import sale_total
 from starmart.functions.time import ntz_micros
 from starmart.operators.asof import asof_join, winning_periods
-from starmart.operators.joins import lookup_join
+from starmart.operators.joins import frequent_values, lookup_join
 
 LINE_KEY = ["ReceiptID", "LineNo"]
 
@@ -65,18 +66,21 @@ def scd2_asof_join(pos: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Every POS line (copies included) with the customer version valid on its sale date."""
     lines = pos.select("ReceiptID", "LineNo", "CustomerID", F.to_date("TransactionTime").alias("SaleDate"))
     joined = asof_join(lines, dim_customer, "CustomerID", "SaleDate", "CustomerID", "CustomerKey",
-                       ["CustomerKey"], "c_")
+                       ["CustomerKey"], "c_", frequent=frequent_values(pos, "CustomerID"), spread_by="ReceiptID")
     return joined.select("ReceiptID", "LineNo", "CustomerID", "SaleDate", F.col("c_CustomerKey").alias("CustomerKey"))
 
 
 def resolve_lines(pos: DataFrame, dim_customer: DataFrame, dim_store: DataFrame, dim_product: DataFrame,
-                  product_columns: tuple[str, ...] = ()) -> DataFrame:
+                  product_columns: tuple[str, ...] = (), guests: Sequence[str] | None = None) -> DataFrame:
     """Deduplicated POS lines with the three resolved keys and the product version's price (NULL when unresolved).
 
     Further ``product_columns`` of that version are named ``p_<column>``.
+    The lines of frequent customers are dealt over many tasks; ``guests`` names these, else one pass over the lines finds them.
     """
+    frequent = frequent_values(pos, "CustomerID") if guests is None else guests
     lines = pos_dedup(pos).withColumn("_day", F.to_date("TransactionTime"))
-    lines = asof_join(lines, dim_customer, "CustomerID", "_day", "CustomerID", "CustomerKey", ["CustomerKey"], "c_")
+    lines = asof_join(lines, dim_customer, "CustomerID", "_day", "CustomerID", "CustomerKey", ["CustomerKey"], "c_",
+                      frequent=frequent, spread_by="ReceiptID")
     lines = asof_join(lines, dim_store, "StoreID", "_day", "StoreID", "StoreKey", ["StoreKey"], "s_")
     lines = asof_join(lines, dim_product, "ProductID", "_day", "ProductID", "ProductKey", ["ProductKey", "Price", *product_columns], "p_")
     # A sale needs a price, so a product version without one doesn't resolve its line.
@@ -137,7 +141,8 @@ def retried_lines(resolved: DataFrame, dim_customer: DataFrame, dim_store: DataF
         "p_ProductKey").isNotNull()
     dropped = resolved.filter(~complete).drop("_day", "c_CustomerKey", "s_StoreKey", "p_ProductKey", "p_Price")
     lines = mended(dropped.fillna({"CustomerID": guest}), "CustomerID", "StoreID", "ProductID")
-    return resolve_lines(lines, mended(dim_customer, "CustomerID"), mended(dim_store, "StoreID"), mended(dim_product, "ProductID"))
+    return resolve_lines(lines, mended(dim_customer, "CustomerID"), mended(dim_store, "StoreID"), mended(dim_product, "ProductID"),
+                         guests=[guest])
 
 
 def fact_build(pos: DataFrame, dim_customer: DataFrame, dim_store: DataFrame, dim_product: DataFrame) -> DataFrame:
