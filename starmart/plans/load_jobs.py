@@ -105,15 +105,17 @@ def table_create(spark: SparkSession, folder: str, buckets: int | None = 8) -> D
 
 
 def table_append(spark: SparkSession, folder: str) -> DataFrame:
-    """Append the mart twice to a new, empty mart table and read it back: every row appears twice."""
+    """Append the mart twice to a new, empty mart table and read it back: every row appears twice.
+
+    The second append takes the rows that the first has stored, so the star is joined once.
+    """
     root = shared_path(spark, "append", unique=True)
     sinks.create_namespace(spark, "datamart", f"{root}/datamart.db")
     table_name = f"dm_sales_{root.rsplit('-', 1)[-1]}"
     spec = DM_SALES.__class__(table_name, DM_SALES.columns, DM_SALES.key)
     sinks.table_create(spark, "datamart", spec, f"{root}/{table_name}")
-    mart = mart_from_folder(spark, folder)
-    sinks.table_append(mart, f"`datamart`.`{table_name}`")
-    sinks.table_append(mart, f"`datamart`.`{table_name}`")
+    sinks.table_append(mart_from_folder(spark, folder), f"`datamart`.`{table_name}`")
+    sinks.table_append(spark.table(f"`datamart`.`{table_name}`"), f"`datamart`.`{table_name}`")
     return spark.table(f"`datamart`.`{table_name}`")
 
 

@@ -157,3 +157,10 @@ def test_export_keeps_line_feeds_quotes_and_separators(spark):
     assert len(files) == 1
     text = files[0].content.decode()
     assert list(csv.reader(io.StringIO(text, newline=""), delimiter="|")) == [["id", "name"]] + [[str(i), v or ""] for i, v in enumerate(values)]
+
+
+def test_the_second_append_reads_the_stored_mart(spark, small, monkeypatch):
+    sources, append = [], sinks.table_append
+    monkeypatch.setattr(sinks, "table_append", lambda rows, table: (sources.append(str(rows.inputFiles())), append(rows, table)))
+    load_jobs.table_append(spark, small)
+    assert ["dim_customer" in files for files in sources] == [True, False]
