@@ -162,14 +162,20 @@ def repointed_sales(fact: DataFrame, dims: dict[str, tuple[str, DataFrame, DataF
     stored and the same dimension mended (``scd.mended_history``). A key that
     several IDs share stands for the smallest. A key stays as it is if it is
     unknown, the sale has no real date, or no version covers that date.
+
+    The stored keys meet the mended versions of their IDs before the sales do,
+    so the sales are shuffled once for each dimension.
     """
     sales = fact.withColumn("_day", F.try_to_date(F.col("DateKey").cast("string"), "yyyyMMdd"))
     for key, (business_id, stored, mended) in dims.items():
         owners = stored.filter(F.col(business_id).isNotNull() & F.col("StartDate").isNotNull()).groupBy(
             F.col(key).alias("_old")).agg(F.min(business_id).alias("_id"))
-        sales = lookup_join(sales, owners, [key], ["_old"])
-        sales = asof_join(sales, mended, "_id", "_day", business_id, key, [key], "valid_")
-        sales = sales.withColumn(key, F.coalesce(f"valid_{key}", key)).drop("_old", "_id", f"valid_{key}")
+        valid = winning_periods(mended, business_id, key).select(
+            F.col(business_id).alias("_id"), F.col(key).alias("_valid"), F.col("_win_from").alias("_from"), F.col("_win_to").alias("_to"))
+        periods = owners.join(valid, "_id").select("_old", "_valid", "_from", "_to")
+        in_period = (F.col("_day") >= F.col("_from")) & (F.col("_to").isNull() | (F.col("_day") <= F.col("_to")))
+        sales = lookup_join(sales, periods, [key], ["_old"], "left", in_period, frequent_values(fact, key), "SalesID")
+        sales = sales.withColumn(key, F.coalesce("_valid", key)).drop("_old", "_valid", "_from", "_to")
     return sales.select(fact.columns)
 
 
