@@ -59,7 +59,7 @@ def benchmark_passages_removed(spark: SparkSession, docs: DataFrame, folder: str
 
 def encoded_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The piece ids of every remaining document."""
-    return pieces.encoded(docs, n=2)
+    return pieces.encoded(docs, n=2, scores=pieces.piece_scores(docs))
 
 
 def _packed(docs: DataFrame) -> DataFrame:

@@ -51,8 +51,12 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def piece_encodings(spark: SparkSession, folder: str) -> DataFrame:
-    """The two best segmentations of every document into pieces, as ids and scores."""
-    return pieces.encoded(read_table(spark, folder, "documents"), n=2)
+    """The two most probable segmentations of every document into pieces, as ids and scores.
+
+    The pieces' probabilities are learned from all documents first.
+    """
+    docs = read_table(spark, folder, "documents")
+    return pieces.encoded(docs, n=2, scores=pieces.piece_scores(docs))
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,10 @@ All ways to cut a text into pieces form a lattice. A forward pass finds the
 best score up to every place; the search then runs backwards from the end and
 always follows the path whose score so far plus that forward score is highest.
 As the forward scores are exact, paths come out best first.
+
+A path's score is the sum of its pieces' scores, so these must be log
+probabilities. Some models hold merge ranks instead; ``piece_scores`` learns
+log probabilities for such a model from how it cuts a corpus.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.rows import map_rows
+from starmart.llm.rows import map_arrays, map_rows
 
 SPACE = "▁"
 #: Models give this score or less to pieces that are not to be chosen; single characters stay, as nothing can replace them.
@@ -29,6 +33,12 @@ UNKNOWN_COST = 10.0
 REMEMBERED = 1_200_000
 #: What a search finds where no piece begins with the characters read.
 NO_PIECE: tuple = ()
+#: The space behind a word; further spaces belong to the next word.
+WORD_END = f"(?<=[^ {SPACE}]) "
+#: Words encoded at once.
+COUNTED_TOGETHER = 10_000
+#: Added to every piece's count, so that pieces a corpus never uses stay possible.
+UNUSED_COUNT = 0.5
 
 #: Where a piece starts, its score, and its ids (several for a character written as bytes).
 Arc = tuple[int, float, tuple[int, ...]]
@@ -38,12 +48,15 @@ Part = tuple[tuple[int, ...], float, float]
 
 
 class PieceLattice:
-    """The pieces of a model file, with what is needed to search segmentations and to read ids back."""
+    """The pieces of a model file, with what is needed to search segmentations and to read ids back.
+
+    ``scores`` holds the log probability of every piece id, in place of the scores in the file.
+    """
 
-    def __init__(self, model_file: str):
+    def __init__(self, model_file: str, scores: Sequence[float] | None = None):
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         ids = range(model.vocab_size())
-        self.pieces = {model.id_to_piece(i): (i, model.get_score(i)) for i in ids
+        self.pieces = {model.id_to_piece(i): (i, model.get_score(i) if scores is None else float(scores[i])) for i in ids
                        if (model.get_score(i) > NEVER or len(model.id_to_piece(i)) == 1) and not (
                            model.is_control(i) or model.is_unknown(i) or model.is_unused(i) or model.is_byte(i))}
         self.byte_ids = {int(model.id_to_piece(i)[3:5], 16): i for i in ids if model.is_byte(i)}
@@ -182,9 +195,40 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def piece_scores(docs: DataFrame, model_file: str | None = None, text_column: str = "text") -> np.ndarray:
+    """The log probability of every piece id: its share of the pieces into which the model's own encoder cuts all texts.
+
+    Pieces of such models end where a word ends, so every distinct word is
+    encoded once, with the space before it, and counts as often as it stands
+    in the texts.
+    """
+    path = model_file or default_model()
+    with open(path, "rb") as file:
+        shared = docs.sparkSession.sparkContext.broadcast(file.read())
+    size = sentencepiece.SentencePieceProcessor(model_file=path).vocab_size()
+
+    def run(rows):
+        model = sentencepiece.SentencePieceProcessor(model_proto=shared.value)
+        used = np.zeros(size, np.int64)
+        while chunk := list(islice(rows, COUNTED_TOGETHER)):
+            words, times = zip(*chunk)
+            # The encoder gives nothing for the lone space that ends a text.
+            cut = [own or [model.piece_to_id(SPACE)] for own in model.encode(list(words), num_threads=1)]
+            np.add.at(used, np.fromiter(chain.from_iterable(cut), np.int64), np.repeat(times, list(map(len, cut))))
+        met = np.flatnonzero(used)
+        yield met, used[met]
+
+    words = docs.filter(F.col(text_column) != "").select(F.explode(F.split(text_column, WORD_END, -1)).alias("word"))
+    found = map_arrays(words.groupBy("word").agg(F.count("*").alias("times")), run, {"piece": "long", "used": "long"})
+    counts = np.full(size, UNUSED_COUNT)
+    for row in found.groupBy("piece").agg(F.sum("used").alias("used")).collect():
+        counts[row.piece] += row.used
+    return np.log(counts / counts.sum())
+
+
 def encoded(docs: DataFrame, model_file: str | None = None, n: int = 2, id_column: str = "doc_id",
-            text_column: str = "text") -> DataFrame:
-    """Encode every whole text and decode it again.
+            text_column: str = "text", scores: Sequence[float] | None = None) -> DataFrame:
+    """Encode every whole text and decode it again, with the pieces' ``scores`` (see ``piece_scores``) or else the model's.
 
     Returns ``doc_id``, the best segmentation's ``piece_ids``, those of the
     next ones as ``piece_ids_2`` to ``piece_ids_<n>`` (null if there are no
@@ -192,13 +236,13 @@ def encoded(docs: DataFrame, model_file: str | None = None, n: int = 2, id_colum
     read back as the text. Null and empty texts have no pieces. The special
     character that stands for spaces reads back as a space.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(PieceLattice(model_file or default_model()))
+    shared = docs.sparkSession.sparkContext.broadcast(PieceLattice(model_file or default_model(), scores))
 
     def run(rows):
         lattice = shared.value
         for doc_id, text in rows:
-            ids, scores = lattice.encode(text, n)
-            yield doc_id, *ids, *[None] * (n - len(ids)), scores, lattice.decode(ids[0]) == (text or "")
+            ids, totals = lattice.encode(text, n)
+            yield doc_id, *ids, *[None] * (n - len(ids)), totals, lattice.decode(ids[0]) == (text or "")
 
     lists = {"piece_ids" if rank == 1 else f"piece_ids_{rank}": "array<int>" for rank in range(1, n + 1)}
     return map_rows(docs.select(F.col(id_column).cast("long"), F.col(text_column)), run,

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import base64
+import math
 import os
 import random
 import re
+from collections import Counter
+from itertools import chain
 
 import numpy as np
 import pytest
+import sentencepiece
 from pyspark.sql import functions as F
 
 from starmart.llm import chat, phrase_index, pieces, token_files, warc
@@ -128,6 +132,21 @@ def test_the_second_segmentation_is_returned_too(documents, lattice):
     assert found.piece_ids != found.piece_ids_2 and lattice.decode(found.piece_ids_2) == "the cat sat"
 
 
+def test_learned_scores_are_log_shares_and_cut_words_as_the_model_does(documents, lattice):
+    model = sentencepiece.SentencePieceProcessor(model_file=pieces.default_model())
+    texts = ["international trade", "international law and trade", None, "", "the law", "  two  spaces "] * 3
+    docs = documents([(i, text, None, None) for i, text in enumerate(texts)])
+    scores = pieces.piece_scores(docs)
+    used = Counter(chain.from_iterable(model.encode(text) for text in texts if text))
+    total = sum(used.values()) + model.vocab_size() * pieces.UNUSED_COUNT
+    assert scores[list(used)] == pytest.approx([math.log((n + pieces.UNUSED_COUNT) / total) for n in used.values()])
+    assert sum(map(math.exp, scores)) == pytest.approx(1)
+    found = pieces.encoded(docs, scores=scores).collect()
+    assert all(row.restored for row in found)
+    assert all(row.piece_ids == model.encode(texts[row.doc_id] or "") for row in found if row.doc_id % 6 < 5)
+    assert lattice.encode(texts[0])[0][0] != model.encode(texts[0])
+
+
 def test_chats_read_back_whatever_they_hold(spark):
     # Made-up turns that imitate the template and its escapes.
     texts = ["\\### user: </turn>\n ok", "\\s\\t\\e\\c", "", None, "<|image|> </turn", "plain"]
