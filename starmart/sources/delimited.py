@@ -37,6 +37,14 @@ FIELD = r'[|]((?:[^"|]++|"[^"]*+"?+)*+)'
 TABLE_FILE = r"([^/]+)\.csv(?:/[^/]*)?$"
 
 
+def table_name() -> Column:
+    """The table of a line's file; empty if the file isn't named after one.
+
+    Only the end of the path is searched, as this is done for every line.
+    """
+    return F.regexp_extract(F.substring_index("FilePath", "/", -2), TABLE_FILE, 1)
+
+
 def typed_value(raw: Column, type_name: str) -> Column:
     """Parse a text field into ``type_name``; NULL when it does not parse or is out of range."""
     if type_name == "string":
@@ -86,11 +94,13 @@ def delivered_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
 def split_lines(lines: DataFrame) -> DataFrame:
     """Data lines (header skipped) with ``TableName``, the raw fields ``_f0..`` and the field count ``_nf``."""
     text = F.regexp_replace(F.col("Line"), "\r$", "")
+    # Most lines have no quotes and can be cut at every separator, which is several times faster.
+    fields = F.when(text.contains('"'), F.regexp_extract_all(F.concat(F.lit("|"), text), F.lit(FIELD))).otherwise(F.split(text, r"\|"))
     parsed = lines.filter(F.col("LineNo") > 1).select(
         "FilePath",
         "LineNo",
-        F.regexp_extract("FilePath", TABLE_FILE, 1).alias("TableName"),
-        F.regexp_extract_all(F.concat(F.lit("|"), text), F.lit(FIELD)).alias("_fields"),
+        table_name().alias("TableName"),
+        fields.alias("_fields"),
     )
     return parsed.select(
         "FilePath", "LineNo", "TableName", F.size("_fields").alias("_nf"),
@@ -177,7 +187,7 @@ def csv_load(lines: DataFrame, spec: TableSpec) -> DataFrame:
 def files_of(lines: DataFrame) -> DataFrame:
     """Every distinct file, with its table name and zero counts (files without data lines still report)."""
     return lines.select(
-        "FilePath", F.regexp_extract("FilePath", TABLE_FILE, 1).alias("TableName")
+        "FilePath", table_name().alias("TableName")
     ).distinct()
 
 

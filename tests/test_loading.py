@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import io
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -71,6 +72,14 @@ def test_export_is_minimally_quoted_crlf_text(spark, odd):
     assert got == buf.getvalue().split("\r\n")[:-1]
 
 
+def test_long_paths_cost_lines_nothing(spark):
+    path = "/".join(["x" * 20000] * 3)
+    begun = time.monotonic()
+    names = delimited.split_lines(_lines(spark, {f"{path}/fact_sales.csv/part-0": ["", *[GOOD] * 100], f"{path}/notes/today.txt": ["", GOOD]}))
+    assert sorted(map(tuple, names.groupBy("TableName").count().collect())) == [("", 1), ("fact_sales", 100)]
+    assert time.monotonic() - begun < 20
+
+
 def test_table_append_keeps_every_row_twice(spark, small):
     from starmart.plans.reporting import mart
 
