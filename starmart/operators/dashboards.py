@@ -52,7 +52,14 @@ class Widget:
 
 
 def _grouped(mart: DataFrame, widgets: list[Widget]) -> DataFrame:
-    """``widget``, its groups as text in ``keys``, and their sums, in one pass over the mart."""
+    """``widget``, its groups as text in ``keys``, and their sums, in one pass over the mart.
+
+    Groups of single customers are nearly as many as the sales. A task keeps
+    all those of its rows in memory, so the sales are first dealt into parts
+    of bounded size; stored files can give a task many times more.
+    """
+    if any("Customer_CustomerID" in widget.columns for widget in widgets):
+        mart = mart.hint("rebalance", "Sales_SalesID")
     # Reports by hour and by discount group by values that the mart does not store.
     rows = mart.withColumns({"_hour": F.hour("Sales_TransactionTime"), "_discounted": discounted()})
     columns = sorted(set().union(*(widget.columns for widget in widgets)))

@@ -12,7 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from compare import assert_same
-from starmart.operators import dashboards, kpis, reports
+from starmart.operators import dashboards, joins, kpis, reports
 from starmart.operators.mart import calendar_dim, current_mart, sales_mart, write_mart
 from starmart.operators.reports_sql import REPORT_SQL
 from starmart.plans import reporting
@@ -174,6 +174,15 @@ def test_dashboard_widgets_equal_their_reports(spark, odd, board):
     assert found == expected
 
 
+def test_groups_of_customers_take_bounded_memory(spark, small, monkeypatch):
+    def plan():
+        return reporting.dashboard_store(spark, small)._jdf.queryExecution().executedPlan().toString()
+
+    assert "REBALANCE_PARTITIONS" in plan() and "SortMergeJoin" not in plan()
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
+    assert "SortMergeJoin" in plan()
+
+
 def test_dashboards_read_the_sales_once(spark, small):
     for name in ("executive", "customer", "product", "store", "time", "promotions"):
         plan = getattr(reporting, f"dashboard_{name}")(spark, small)._jdf.queryExecution().executedPlan().toString()
