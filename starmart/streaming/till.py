@@ -29,33 +29,37 @@ from starmart.operators.facts import facts_from_resolved, pos_dedup, resolve_lin
 #: How long after the start of its hour a line may arrive and still count.
 GRACE = dt.timedelta(hours=3)
 
+#: Receipts are remembered in blocks of 2 to this power. Each block that a batch touches costs one call and one
+#: rewrite of its state. A stream's checkpoint holds for one size of blocks only.
+BLOCK_BITS = 12
+
 STORE_HOURS = "StoreID string, WindowStart timestamp, Lines bigint, Units bigint"
 SALES_TOTALS = "Year int, Hour int, ProductName string, TotalSales decimal(28,2), TotalOrders bigint, Units bigint"
 
 
 def _mark_block(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Flag the rows whose line came in an earlier batch; remember the lines of this one."""
-    seen = np.array(state.get[0] if state.exists else [], dtype=np.int64)
+    seen = np.frombuffer(state.get[0] if state.exists else b"", dtype=np.int64)
     met = [seen]
     for part in parts:
-        lines = (part["ReceiptID"].to_numpy(np.int64) & 255) << 32 | part["LineNo"].to_numpy(np.int64)
+        lines = (part["ReceiptID"].to_numpy(np.int64) & ((1 << BLOCK_BITS) - 1)) << 32 | part["LineNo"].to_numpy(np.int64)
         met.append(lines)
         yield part.drop(columns="_block").assign(Resent=np.isin(lines, seen))
-    state.update((np.unique(np.concatenate(met)).tolist(),))
+    state.update((np.unique(np.concatenate(met)).tobytes(),))
 
 
 def resent_marked(feed: DataFrame) -> DataFrame:
     """The feed with a flag ``Resent`` on copies of lines that came in an earlier micro-batch.
 
     Copies within one batch are left to ``pos_dedup``. The state holds eight
-    bytes a line, in blocks of 256 receipts; it is kept for good, as a copy may
+    bytes a line, in blocks of 4096 receipts; it is kept for good, as a copy may
     come at any time.
     """
     # Arrival times cross to Python as numbers: a session's time zone can't shift them.
     numbered = feed.withColumn("ReceivedAt", F.unix_micros("ReceivedAt"))
     schema = StructType(numbered.schema.fields).add("Resent", BooleanType())
-    marked = numbered.withColumn("_block", F.shiftright("ReceiptID", 8)).groupBy("_block").applyInPandasWithState(
-        _mark_block, schema, "lines array<bigint>", "append", GroupStateTimeout.NoTimeout)
+    marked = numbered.withColumn("_block", F.shiftright("ReceiptID", BLOCK_BITS)).groupBy("_block").applyInPandasWithState(
+        _mark_block, schema, "lines binary", "append", GroupStateTimeout.NoTimeout)
     return marked.withColumn("ReceivedAt", F.timestamp_micros("ReceivedAt"))
 
 

@@ -59,6 +59,22 @@ def test_store_hours_are_emitted_once_when_final(spark):
     assert seen == [({}, {("S1", 10): (1, 2)}), ({}, ten), (ten, {("S1", 13): (1, 1)}), (ten, {("S1", 13): (1, 1)})]
 
 
+def test_the_feed_remembers_lines_in_few_blocks(spark):
+    # Made-up receipts with one line each; all are sent again in the second part.
+    feed = spark.range(5000).selectExpr("id AS ReceiptID", "1 AS LineNo", "TIMESTAMP'2024-01-01 10:00:00' AS ReceivedAt")
+    root = shared_path(spark, "test_blocks", unique=True)
+    flags = []
+    for _ in range(2):
+        feed.write.mode("append").parquet(f"{root}/landing")
+        query = till.resent_marked(spark.readStream.schema(feed.schema).parquet(f"{root}/landing")).writeStream.foreachBatch(
+            lambda rows, batch: flags.append(sorted(map(tuple, rows.groupBy("Resent").count().collect())))).option(
+            "checkpointLocation", f"{root}/progress").trigger(availableNow=True).start()
+        query.awaitTermination()
+        blocks = [operator["numRowsTotal"] for progress in query.recentProgress for operator in progress["stateOperators"]]
+        assert max(blocks) == 2
+    assert [counts for counts in flags if counts] == [[(False, 5000)], [(True, 5000)]]
+
+
 def test_headline_figures_follow_the_feed(spark, odd):
     pos = read_table(spark, odd, "pos_transactions")
     dims = [read_table(spark, odd, n) for n in ("dim_customer", "dim_store", "dim_product")]
