@@ -138,7 +138,7 @@ def histories(classes: np.ndarray, words: np.ndarray, first: np.ndarray) -> np.n
 
 
 def weight_rows(keys: np.ndarray, met: np.ndarray, size: int) -> np.ndarray:
-    """Rows of the weight table for histories at the branchings ``met``.
+    """Rows of the weight table, whose ``size`` is a power of two, for histories at the branchings ``met``.
 
     Below the top only the last word and the last two classes count.
     """
@@ -146,7 +146,7 @@ def weight_rows(keys: np.ndarray, met: np.ndarray, size: int) -> np.ndarray:
         keys = keys[:, ::3]
     kinds = np.arange(1, keys.shape[1] + 1, dtype=np.uint64)
     mixed = (keys + kinds + met[:, None].astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)) * np.uint64(0x9E3779B97F4A7C15)
-    return (mixed >> np.uint64(32)).astype(np.int64) % size
+    return (mixed >> np.uint64(32) & np.uint64(size - 1)).view(np.int64)
 
 
 def branch_probabilities(model: Model, weights: np.ndarray, rows: np.ndarray, met: np.ndarray) -> np.ndarray:
@@ -228,6 +228,27 @@ def _word_classes(texts: DataFrame, listed: np.ndarray, frequent: int) -> np.nda
     return classes
 
 
+def sums_of_groups(rows: np.ndarray, order: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    """The sum of each group of ``rows``: ``order`` lists their places group by group, and groups start at ``begin``.
+
+    Most groups are small, and ``np.add.reduceat`` takes long over each group
+    whatever its size. So each group's first rows are added for all groups at
+    once, and only what is left of the larger ones is reduced.
+    """
+    sizes = np.diff(begin, append=len(order))
+    sums = rows.take(order.take(begin), axis=0)
+    larger = np.flatnonzero(sizes > 1)
+    for done in (1, 2):
+        sums[larger] += rows.take(order.take(begin.take(larger) + done), axis=0)
+        larger = larger[sizes.take(larger) > done + 1]
+    if len(larger):
+        left = sizes.take(larger) - 3
+        first = np.cumsum(left) - left
+        places = np.repeat(begin.take(larger) + 3 - first, left) + np.arange(left.sum())
+        sums[larger] += np.add.reduceat(rows.take(order.take(places), axis=0), first)
+    return sums
+
+
 def _descend(model: Model, rows: Iterator[tuple]) -> tuple[np.ndarray, np.ndarray]:
     """Follow the gradient over a partition's texts, from the model's weights; return new weights and how much each row has met."""
     weights = model.weights.copy()
@@ -246,10 +267,12 @@ def _descend(model: Model, rows: Iterator[tuple]) -> tuple[np.ndarray, np.ndarra
                 order = np.argsort(used.ravel().astype(np.uint16 if len(weights) <= 1 << 16 else np.int64), kind="stable")
                 touched = used.ravel()[order]
                 begin = np.flatnonzero(np.concatenate([[True], touched[1:] != touched[:-1]]))
-                slopes = np.add.reduceat(slope[order // used.shape[1]], begin) / np.float32(BATCH_WORDS)
+                slopes = sums_of_groups(slope, order // used.shape[1], begin) / np.float32(BATCH_WORDS)
                 touched = touched[begin]
-                steepness[touched] += (slopes**2).sum(axis=1)
-                weights[touched] -= STEP * slopes / np.sqrt(steepness[touched])[:, None]
+                steep = steepness.take(touched) + np.einsum("ij,ij->i", slopes, slopes)
+                steepness[touched] = steep
+                slopes *= (STEP / np.sqrt(steep))[:, None]
+                weights[touched] = weights.take(touched, axis=0) - slopes
     return weights, steepness - np.float32((CAUTION / BATCH_WORDS) ** 2)
 
 

@@ -118,6 +118,15 @@ def test_the_tree_and_its_weights_grow_with_the_vocabulary():
     assert maxent.table_rows(8 * 10**6) == 2 * maxent.table_rows(10**6)
 
 
+def test_groups_of_any_size_are_added_up():
+    rng = np.random.default_rng(5)
+    rows = rng.normal(size=(50, 4)).astype(np.float32)
+    for sizes in ([1], [1, 1], [2, 1, 3], [4, 1, 300, 2, 5, 3]):
+        order, begin = rng.integers(0, 50, sum(sizes)), np.cumsum([0, *sizes[:-1]])
+        expected = [rows[part].sum(axis=0) for part in np.split(order, begin[1:])]
+        assert maxent.sums_of_groups(rows, order, begin) == pytest.approx(np.array(expected), abs=1e-4)
+
+
 def test_histories_stop_at_the_start_of_a_text():
     rng = np.random.default_rng(4)
     words, classes = rng.integers(10, 2**63, 12).astype(np.uint64), rng.integers(0, 9, 12)
