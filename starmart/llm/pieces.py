@@ -31,8 +31,6 @@ NEVER = -1e8
 UNKNOWN_COST = 10.0
 #: Segmentations kept for parts of texts that come again; emptied when full.
 REMEMBERED = 1_200_000
-#: What a search finds where no piece begins with the characters read.
-NO_PIECE: tuple = ()
 #: The space behind a word; further spaces belong to the next word.
 WORD_END = f"(?<=[^ {SPACE}]) "
 #: Words encoded at once.
@@ -66,16 +64,21 @@ class PieceLattice:
             self.bytes_of[i] = piece.replace(SPACE, " ").encode()
         for byte, i in self.byte_ids.items():
             self.bytes_of[i] = bytes([byte])
-        #: Every beginning of a piece; None where it is no piece itself.
-        self.beginnings: dict[str, tuple[float, tuple[int, ...]] | None] = {}
+        self.longest = max(map(len, self.pieces))
+        #: All pieces as a tree: a character leads to the score and ids of the piece that ends with it (None if there is
+        #: none) and to the characters that may follow. Spaces are plain ones here and in parts of texts: texts in Latin
+        #: letters then take one byte a character and are cut faster.
+        self.tree: dict[str, tuple[float, tuple[int, ...] | None, dict]] = {}
         for piece, (i, score) in self.pieces.items():
-            for end in range(1, len(piece)):
-                self.beginnings.setdefault(piece[:end], None)
-            self.beginnings[piece] = score, (i,)
+            *start, last = piece.replace(SPACE, " ")
+            onward = self.tree
+            for char in start:
+                onward = onward.setdefault(char, (0.0, None, {}))[2]
+            onward[last] = score, (i,), onward[last][2] if last in onward else {}
         # Marks character pairs that stand inside a piece. Texts can be cut between all others.
         self.joined = np.zeros(1 << 22, bool)
         for piece in self.pieces:
-            codes = np.frombuffer(piece.encode("utf-32-le"), np.uint32)
+            codes = np.frombuffer(piece.replace(SPACE, " ").encode("utf-32-le"), np.uint32)
             self.joined[self._pair(codes)] = True
         self.remembered: dict[str, Part] = {}
 
@@ -87,35 +90,38 @@ class PieceLattice:
         """Cut a text where no piece can reach across, so that parts are segmented one by one."""
         if not text:
             return []
-        text = SPACE + text.replace(" ", SPACE)
+        text = " " + text.replace(SPACE, " ")
         codes = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
         cuts = (np.flatnonzero(~self.joined[self._pair(codes)]) + 1).tolist()
         return [text[a:b] for a, b in zip([0, *cuts], [*cuts, len(text)])]
 
     def lattice(self, part: str) -> tuple[list[float], list[list[Arc]]]:
         """The best score up to every place in ``part``, and the pieces that end there."""
-        size, beginnings = len(part), self.beginnings
+        size, tree, longest = len(part), self.tree, self.longest
         best = [0.0] + [float("-inf")] * size
         arriving: list[list[Arc]] = [[] for _ in best]
         for start in range(size):
-            reached = best[start]
-            if beginnings.get(part[start]) is None:
-                unknown = tuple(self.byte_ids.get(byte, 0) for byte in part[start].encode())
-                arriving[start + 1].append((start, self.unknown_score, unknown))
-                best[start + 1] = max(best[start + 1], reached + self.unknown_score)
-            for end in range(start + 1, size + 1):
-                found = beginnings.get(part[start:end], NO_PIECE)
-                if found:
-                    score, own = found
+            reached, onward = best[start], tree
+            for end, char in enumerate(part[start:start + longest], start + 1):
+                if char not in onward:
+                    break
+                score, own, onward = onward[char]
+                if own:
                     arriving[end].append((start, score, own))
                     if reached + score > best[end]:
                         best[end] = reached + score
-                elif found is NO_PIECE:
-                    break
+            char = part[start]
+            if char not in tree or not tree[char][1]:
+                unknown = tuple(self.byte_ids.get(byte, 0) for byte in char.encode())
+                arriving[start + 1].append((start, self.unknown_score, unknown))
+                best[start + 1] = max(best[start + 1], reached + self.unknown_score)
         return best, arriving
 
-    def search(self, part: str) -> Iterator[tuple[float, tuple[int, ...]]]:
-        """Scores and piece ids of all segmentations of ``part``, best first."""
+    def search(self, part: str) -> Iterator[tuple[float, tuple[int, ...], float]]:
+        """Scores and piece ids of all segmentations of ``part``, best first, each with the score of the one after it.
+
+        That score is known before its path is followed, as forward scores are exact.
+        """
         best, arriving = self.lattice(part)
         size = len(part)
         # A path waits with its part behind ``place``; what lies before is always continued the best way.
@@ -136,15 +142,13 @@ class PieceLattice:
             while path:
                 ids.extend(path[0])
                 path = path[1]
-            yield -total, tuple(ids)
+            yield -total, tuple(ids), -paths[0][0] if paths else float("-inf")
 
     def best_two(self, part: str) -> Part:
         """The first segmentation that ``search`` finds for a part and its lead over the second, remembered for the next time."""
         if len(self.remembered) >= REMEMBERED:
             self.remembered.clear()
-        found = self.search(part)
-        best, ids = next(found)
-        second, _ = next(found, (float("-inf"), ()))
+        best, ids, second = next(self.search(part))
         self.remembered[part] = choices = ids, best, best - second
         return choices
 
@@ -177,12 +181,12 @@ class PieceLattice:
         second choice is cheapest can be swapped in the ``n`` best.
         """
         best = sum(scores)
-        cheapest = nsmallest(n - 1, range(len(gaps)), key=gaps.__getitem__) if n > 1 else []
+        cheapest = [gaps.index(min(gaps))] if n == 2 else nsmallest(n - 1, range(len(gaps)), key=gaps.__getitem__)
         found: list[tuple[float, tuple]] = [(0.0, ())]
         for at in cheapest:
             choices = list(islice(self.search(parts[at]), n))
             found = nsmallest(n, ((loss + choices[0][0] - score, swaps + ((at, ids),) if rank else swaps)
-                                        for loss, swaps in found for rank, (score, ids) in enumerate(choices)))
+                                        for loss, swaps in found for rank, (score, ids, _) in enumerate(choices)))
         return [(best - loss, dict(swaps)) for loss, swaps in found]
 
     def decode(self, ids: list[int]) -> str:

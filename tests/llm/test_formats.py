@@ -8,7 +8,7 @@ import os
 import random
 import re
 from collections import Counter
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pytest
@@ -119,6 +119,14 @@ def test_segmentations_come_best_first(lattice, text):
     assert lattice.encode(text, 2)[1] == pytest.approx([score for score, _ in found[:2]])
 
 
+def test_a_search_tells_the_next_score_before_it_follows_that_path(lattice):
+    for part in (" international", " é", "x", " \U0001f600"):
+        found = list(islice(lattice.search(part), 20))
+        assert [after for *_, after in found[:-1]] == [score for score, *_ in found[1:]]
+        assert len(found) == 20 or found[-1][2] == float("-inf")
+        assert lattice.best_two(part) == (found[0][1], found[0][0], found[0][0] - found[0][2])
+
+
 def test_encoded_texts_read_back(documents):
     texts = [None, "", " ", "a" * 30_000, "tabs\tand\r\nlines \U0001f600", "Straße " * 500]
     found = {r.doc_id: r for r in pieces.encoded(documents([(i, t, None, None) for i, t in enumerate(texts)])).collect()}
